@@ -39,7 +39,7 @@ def is_missing(field: Column) -> Column:
 
 def money_text(field: Column) -> Column:
     """Money text normalised for parsing: '$', ',' and ')' deleted, '(' to '-', trimmed."""
-    return F.trim(F.translate(field, "$,)(", "-"))
+    return F.trim(F.translate(field, "($,)", "-"))
 
 
 def parses_as_number(text: Column) -> Column:
