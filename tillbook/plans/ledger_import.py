@@ -23,26 +23,20 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, importing
 from tillbook.session import new_run_dir
-from tillbook.sources.tables import IMPORT_LOG_DDL, read_table
+from tillbook.sources.tables import IMPORT_LOG_DDL, read_or_empty, read_table
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], ddl)
+APPENDED_LEDGER_DDL = (
+    "id BIGINT, date TIMESTAMP_NTZ, amount DECIMAL(18,2), category STRING, subcategory STRING, "
+    "description STRING, store_location STRING, payment_method STRING, created_at TIMESTAMP_NTZ, "
+    "updated_at TIMESTAMP_NTZ, file_id BIGINT, line_no INT, import_hash STRING, import_run STRING"
+)
 
 
 def done_hashes(spark: SparkSession, log: DataFrame, target_dir: str) -> DataFrame:
     """Hashes imported before: the given log, the target's own log and its appended rows."""
-    own_log = _read_or_empty(spark, f"{target_dir}/import_log", IMPORT_LOG_DDL)
-    appended = _read_or_empty(spark, f"{target_dir}/ledger_entries", "import_hash string")
+    own_log = read_or_empty(spark, f"{target_dir}/import_log", IMPORT_LOG_DDL)
+    appended = read_or_empty(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL)
     parts = [
         importing.imported_hashes(log),
         importing.imported_hashes(own_log),
@@ -91,7 +85,7 @@ def import_ledger_files(
     )
     ledger_path = f"{target_dir}/ledger_entries"
     rows.write.mode("append").partitionBy("import_run").parquet(ledger_path)
-    appended = spark.read.parquet(ledger_path).where(F.col("import_run") == run_id)
+    appended = read_or_empty(spark, ledger_path, APPENDED_LEDGER_DDL).where(F.col("import_run") == run_id)
 
     cleaned = appended.select("file_id", *importing.LEDGER_ROW_COLUMNS)
     cleaned.write.mode("overwrite").partitionBy("file_id").option("header", True).csv(

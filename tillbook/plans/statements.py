@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import statements as ops
 from tillbook.session import new_run_dir
-from tillbook.sources.tables import INCOME_STATEMENT_DDL, read_table
+from tillbook.sources.tables import INCOME_STATEMENT_DDL, read_or_empty, read_table
 
 SUMMARY_AS_OF = dt.date(2024, 8, 15)
 
@@ -51,10 +51,7 @@ def workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.workbook_table(_cells(spark, data_dir))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+LOADED_DDL = INCOME_STATEMENT_DDL + ", load_run STRING"
 
 
 def load_statements(
@@ -74,14 +71,12 @@ def load_statements(
         f"{target_dir}/rejects"
     )
     table_path = f"{target_dir}/income_statement"
-    existing = income
-    if _exists(spark, table_path):
-        existing = income.unionByName(spark.read.parquet(table_path).drop("load_run"))
+    existing = income.unionByName(read_or_empty(spark, table_path, LOADED_DDL).drop("load_run"))
     new_rows = ops.new_statement_rows(facts, existing).select(
         "pc_number", "statement_date", "category", "account", "amount", F.lit(run_id).alias("load_run")
     )
     new_rows.write.mode("append").partitionBy("load_run").parquet(table_path)
-    inserted = spark.read.parquet(table_path).where(F.col("load_run") == run_id).drop("load_run")
+    inserted = read_or_empty(spark, table_path, LOADED_DDL).where(F.col("load_run") == run_id).drop("load_run")
     report = facts.agg(F.count(F.lit(1)).alias("facts")).select(
         F.lit(run_id).alias("run_id"), "facts"
     ).join(inserted.agg(F.count(F.lit(1)).alias("inserted")).withColumn("run_id", F.lit(run_id)), "run_id")
@@ -101,10 +96,6 @@ def statement_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def empty_income_statement(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], INCOME_STATEMENT_DDL)
-
-
 STATEMENT_SUMMARY_SQL = """
 SELECT pc_number, category, account,
   CAST(coalesce(sum(CASE WHEN statement_date BETWEEN DATE '2024-01-01' AND DATE '2024-08-15' THEN amount END), 0) AS DECIMAL(38,2)) AS ytd,
