@@ -64,55 +64,59 @@ def is_plain_number(field: Column) -> Column:
     return parses_as_number(F.trim(field))
 
 
-def _layout_parse(text: Column, layout: str) -> Column:
-    if layout == "yyyy-MM-dd HH:mm:ss":
-        rx = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-        y, m, d, hh, mi, ss = (F.regexp_extract(text, rx, i) for i in range(1, 7))
-    elif layout == "yyyy-MM-dd":
-        rx = r"^(\d{4})-(\d{2})-(\d{2})$"
-        y, m, d = (F.regexp_extract(text, rx, i) for i in range(1, 4))
-        hh = mi = ss = F.lit("0")
-    elif layout == "M/d/yyyy":
-        rx = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-        m, d, y = (F.regexp_extract(text, rx, i) for i in range(1, 4))
-        hh = mi = ss = F.lit("0")
-    elif layout == "MM/dd/yy":
-        rx = r"^(\d{2})/(\d{2})/(\d{2})$"
-        m, d, yy = (F.regexp_extract(text, rx, i) for i in range(1, 4))
-        y = (F.lit(2000) + yy.cast("int")).cast("string")
-        hh = mi = ss = F.lit("0")
-    else:
-        raise ValueError(f"unsupported date layout {layout!r}")
-    made = F.try_make_timestamp_ntz(
-        y.cast("int"), m.cast("int"), d.cast("int"), hh.cast("int"), mi.cast("int"), ss.cast("int")
-    )
-    return F.when(text.rlike(rx), made)
-
-
-def _layout_fits(text: Column, layout: str) -> Column:
-    patterns = {
-        "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
-        "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
-        "M/d/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
-        "MM/dd/yy": r"^\d{2}/\d{2}/\d{2}$",
-    }
-    return text.rlike(patterns[layout])
-
-
-def parse_date_text(field: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
-    """Trimmed text to TIMESTAMP_NTZ by the first layout that fits; impossible dates give NULL."""
+# Full-string patterns of the accepted layouts, in DATE_LAYOUTS order.
+_LAYOUT_PATTERNS = {
+    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
+    "M/d/yyyy": r"^(\d{1,2})/(\d{1,2})/(\d{4})$",
+    "MM/dd/yy": r"^(\d{2})/(\d{2})/(\d{2})$",
+}
+
+# Each layout rewritten to 'y-M-d h:m:s'; the layouts are mutually exclusive,
+# so at most one rewrite applies to a given text.
+_LAYOUT_REWRITES = {
+    "yyyy-MM-dd HH:mm:ss": None,
+    "yyyy-MM-dd": "$0 00:00:00",
+    "M/d/yyyy": "$3-$1-$2 00:00:00",
+    "MM/dd/yy": "20$3-$1-$2 00:00:00",
+}
+
+
+def parse_date_text(
+    field: Column, layouts: Sequence[str] = DATE_LAYOUTS, year_range: tuple[int, int] | None = None
+) -> Column:
+    """Trimmed text to TIMESTAMP_NTZ by the layout it fits; impossible dates give NULL.
+
+    The text is rewritten to one canonical 'y-M-d h:m:s' form with a regex per
+    layout and split once; ``try_make_timestamp_ntz`` then rejects dates such
+    as February 30 without any time-zone conversion.  The split parts are
+    bound to a lambda variable, so the rewrites run once per value rather than
+    once per timestamp part.  With ``year_range``, other years give NULL.
+    """
     t = F.trim(field)
-    expr = F.lit(None).cast("timestamp_ntz")
-    for layout in reversed(list(layouts)):
-        expr = F.when(_layout_fits(t, layout), _layout_parse(t, layout)).otherwise(expr)
-    return expr
+    fits = F.lit(False)
+    canonical = t
+    for layout in layouts:
+        if layout not in _LAYOUT_PATTERNS:
+            raise ValueError(f"unsupported date layout {layout!r}")
+        fits = fits | t.rlike(_LAYOUT_PATTERNS[layout])
+        if _LAYOUT_REWRITES[layout] is not None:
+            canonical = F.regexp_replace(canonical, _LAYOUT_PATTERNS[layout], _LAYOUT_REWRITES[layout])
+
+    def build(parts: Column) -> Column:
+        y, m, d, hh, mi, ss = (parts[i].cast("int") for i in range(6))
+        made = F.try_make_timestamp_ntz(y, m, d, hh, mi, ss)
+        if year_range is not None:
+            made = F.when(y.between(*year_range), made)
+        return made
+
+    parsed = F.element_at(F.transform(F.array(F.split(canonical, "[- :]")), build), 1)
+    return F.when(fits, parsed)
 
 
 def clean_date(field: Column, year_range: tuple[int, int] = DEFAULT_YEAR_RANGE) -> Column:
     """Parse a date field; missing tokens, failures and years outside the range give NULL."""
-    parsed = parse_date_text(field)
-    lo, hi = year_range
-    return F.when(~is_missing(field) & F.year(parsed).between(lo, hi), parsed)
+    return F.when(~is_missing(field), parse_date_text(field, DATE_LAYOUTS, year_range))
 
 
 def parses_as_date(field: Column) -> Column:

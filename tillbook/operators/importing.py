@@ -1,13 +1,13 @@
 """The ledger import rules as DataFrame transformations.
 
 ``accept_files`` decides which landed files may be imported, ``clean_lines``
-turns their lines into ledger rows, and ``file_decisions`` explains every
-file's outcome.  Writing and logging live in :mod:`tillbook.plans.ledger_import`.
+parses and groups their lines, ``kept_rows`` keeps the ledger rows, and
+``file_decisions`` explains every file's outcome.  Writing and logging live in :mod:`tillbook.plans.ledger_import`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import OPTIONAL_TEXT_COLUMNS, clean_date, is_missing, parse_money
@@ -57,32 +57,75 @@ def accept_files(files: DataFrame, done_hashes: DataFrame, max_bytes: int = MAX_
 
 
 def _parsed_fields(rows: DataFrame) -> DataFrame:
-    date = clean_date(field_at("date_pos"))
-    amount = parse_money(field_at("amount_pos"))
-    cols: list[Column] = [date.alias("date"), amount.alias("amount")]
-    dropped: Column = date.isNull() | amount.isNull()
+    """Typed fields per line, then a drop flag that reads the typed columns.
+
+    The flag is a second projection, so each field is parsed once (Catalyst
+    does not inline a costly expression into several consumers).
+    """
+    cols: list[Column] = [
+        clean_date(field_at("date_pos")).alias("date"),
+        parse_money(field_at("amount_pos")).alias("amount"),
+    ]
+    present: list[Column] = []
+    for c in OPTIONAL_TEXT_COLUMNS:
+        cols.append(field_at(f"{c}_pos").alias(c))
+        present.append(F.col(f"{c}_pos").isNotNull().alias(f"_has_{c}"))
+    typed = rows.select("file_id", "line_no", *cols, *present)
+    dropped: Column = F.col("date").isNull() | F.col("amount").isNull()
     for c in OPTIONAL_TEXT_COLUMNS:
-        f = field_at(f"{c}_pos")
-        cols.append(f.alias(c))
-        dropped = dropped | (F.col(f"{c}_pos").isNotNull() & is_missing(f))
-    return rows.select("file_id", "line_no", *cols, dropped.alias("_drop"))
+        dropped = dropped | (F.col(f"_has_{c}") & is_missing(F.col(c)))
+    return typed.select("file_id", "line_no", *LEDGER_ROW_COLUMNS, dropped.alias("_drop"))
 
 
-def clean_lines(accepted: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ledger rows of accepted files, and the per-file money decision.
+def clean_lines(accepted: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per (file, distinct cleaned line) of the accepted files.
 
-    Returns ``(kept, money)``: ``kept`` has one row per distinct cleaned line of
-    each file whose amounts mostly parse (line_no of its first copy);
-    ``money`` has (file_id, lines, parsed, converted).
+    Columns: file_id, line_no (first copy), the ledger columns, ``_drop`` (a
+    field is missing) and the file's ``file_lines`` and ``file_parsed`` counts.
+    Lines are hash-partitioned by file once; removing stored copies, grouping
+    equal cleaned lines and the per-file money counts all reuse that
+    partitioning.  An accepted file is at most 100 MiB, so one file's lines
+    never outgrow a task.
     """
-    rows = unique_lines(lines).join(accepted, "file_id")
+    ids = accepted.select("file_id")
+    rows = (
+        lines.join(ids, "file_id", "left_semi")
+        .repartition("file_id")
+        .dropDuplicates(["file_id", "line_no"])
+        .join(accepted, "file_id")
+    )
     parsed = _parsed_fields(rows)
-    money = parsed.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count("amount").alias("parsed")
+    grouped = parsed.groupBy("file_id", *LEDGER_ROW_COLUMNS, "_drop").agg(
+        F.min("line_no").alias("line_no"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.count("amount").alias("_parsed"),
+    )
+    per_file = Window.partitionBy("file_id")
+    return grouped.select(
+        "file_id",
+        "line_no",
+        *LEDGER_ROW_COLUMNS,
+        "_drop",
+        F.sum("_lines").over(per_file).alias("file_lines"),
+        F.sum("_parsed").over(per_file).alias("file_parsed"),
+    )
+
+
+def converted(cleaned: DataFrame) -> Column:
+    """A file's amounts convert when strictly more than half of its lines parse."""
+    return cleaned["file_parsed"] * 2 > cleaned["file_lines"]
+
+
+def kept_rows(cleaned: DataFrame) -> DataFrame:
+    """Ledger rows: lines without a missing field, of files whose amounts convert."""
+    return cleaned.where(~F.col("_drop") & converted(cleaned)).select("file_id", "line_no", *LEDGER_ROW_COLUMNS)
+
+
+def money_decisions(cleaned: DataFrame) -> DataFrame:
+    """Per accepted file with lines: (file_id, lines, parsed, converted)."""
+    return cleaned.groupBy("file_id").agg(
+        F.max("file_lines").alias("lines"), F.max("file_parsed").alias("parsed")
     ).withColumn("converted", F.col("parsed") * 2 > F.col("lines"))
-    good = parsed.where(~F.col("_drop")).join(money.where("converted").select("file_id"), "file_id", "left_semi")
-    kept = good.groupBy("file_id", *LEDGER_ROW_COLUMNS).agg(F.min("line_no").alias("line_no"))
-    return kept.select("file_id", "line_no", *LEDGER_ROW_COLUMNS), money
 
 
 def file_decisions(files: DataFrame, done_hashes: DataFrame, accepted: DataFrame, money: DataFrame) -> DataFrame:

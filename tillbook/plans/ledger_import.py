@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,16 +60,26 @@ def import_ledger_files(
     log: DataFrame,
     target_dir: str,
     now: dt.datetime | None = None,
+    decide_for: DataFrame | None = None,
 ) -> DataFrame:
-    """Import every acceptable landed file not imported before; returns the rows appended now."""
+    """Import every acceptable landed file not imported before; returns the rows appended now.
+
+    ``decide_for`` (a frame of file_id) limits the recorded decisions to those
+    files; by default every landed file gets one.
+    """
     now = now or dt.datetime.now().replace(microsecond=0)
     run_id = uuid.uuid4().hex[:12]
-    done = done_hashes(spark, log, target_dir).cache()
-    accepted = importing.accept_files(files, done)
-    kept, money = importing.clean_lines(accepted, lines)
+    done = done_hashes(spark, log, target_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = importing.accept_files(files, done).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsed once, read by the decisions and by the rows below; lost blocks are rebuilt from lineage.
+    cleaned = importing.clean_lines(accepted, lines).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = importing.kept_rows(cleaned)
+    money = importing.money_decisions(cleaned)
 
     # Decisions first: they are small and explain every file of this run.
     decisions = importing.file_decisions(files, done, accepted, money)
+    if decide_for is not None:
+        decisions = decisions.join(decide_for.select("file_id").distinct(), "file_id", "left_semi")
     decisions.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{target_dir}/rejects")
 
     stamp = F.lit(now).cast("timestamp_ntz")
@@ -87,8 +98,9 @@ def import_ledger_files(
     rows.write.mode("append").partitionBy("import_run").parquet(ledger_path)
     appended = read_or_empty(spark, ledger_path, APPENDED_LEDGER_DDL).where(F.col("import_run") == run_id)
 
-    cleaned = appended.select("file_id", *importing.LEDGER_ROW_COLUMNS)
-    cleaned.write.mode("overwrite").partitionBy("file_id").option("header", True).csv(
+    # One task per imported file writes its cleaned copy (files are at most 100 MiB).
+    copies = appended.select("file_id", *importing.LEDGER_ROW_COLUMNS).repartition("file_id")
+    copies.write.mode("overwrite").partitionBy("file_id").option("header", True).csv(
         f"{target_dir}/cleaned/run={run_id}"
     )
 
@@ -102,7 +114,8 @@ def import_ledger_files(
         F.lit("completed").alias("status"),
     )
     log_rows.write.mode("append").parquet(f"{target_dir}/import_log")
-    done.unpersist()
+    for cached in (cleaned, accepted, done):
+        cached.unpersist()
     return appended.select("file_id", *importing.LEDGER_ROW_COLUMNS)
 
 
@@ -125,19 +138,15 @@ def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     files, lines, log = _inputs(spark, data_dir)
     done = importing.imported_hashes(log)
     accepted = importing.accept_files(files, done)
-    kept, money = importing.clean_lines(accepted, lines)
-    converted = money.where("converted").select("file_id")
-    rows_in = cleaning.unique_lines(lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_in"))
-    rows_out = kept.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_out"))
-    return (
-        converted.join(rows_in, "file_id")
-        .join(rows_out, "file_id", "left")
-        .select(
-            "file_id",
-            "rows_in",
-            F.coalesce(F.col("rows_out"), F.lit(0)).alias("rows_out"),
-        )
-        .withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
+    cleaned = importing.clean_lines(accepted, lines)
+    keep = ~F.col("_drop") & importing.converted(cleaned)
+    per_file = cleaned.groupBy("file_id").agg(
+        F.max("file_lines").alias("rows_in"),
+        F.count_if(keep).alias("rows_out"),
+        F.max(importing.converted(cleaned).cast("int")).alias("_converted"),
+    )
+    return per_file.where(F.col("_converted") == 1).select(
+        "file_id", "rows_in", "rows_out", (F.col("rows_in") - F.col("rows_out")).alias("rows_removed")
     )
 
 

@@ -25,6 +25,9 @@ from tillbook.plans.statements import LOADED_DDL, load_statements
 from tillbook.sources.tables import read_or_empty, read_table, table_path
 
 
+STAGED_LINES_DDL = "file_id BIGINT, line_no INT, fields ARRAY<STRING>, batch BIGINT"
+
+
 def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -58,7 +61,7 @@ def stream_ledger_import(
         touched = batch.select("file_id").distinct()
         ready = _complete_files(staged.join(touched, "file_id", "left_semi"))
         lines = staged.join(ready, "file_id", "left_semi")
-        import_ledger_files(spark, files, lines, log, target_dir)
+        import_ledger_files(spark, files, lines, log, target_dir, decide_for=ready)
 
     query = (
         _stream(spark, lines_path, schema, max_files_per_trigger)
@@ -68,9 +71,14 @@ def stream_ledger_import(
         .start()
     )
     query.awaitTermination()
-    # Everything has arrived: files with gaps in their line numbers are loaded as they are.
-    staged = spark.read.parquet(staged_path).drop("batch")
-    import_ledger_files(spark, files, staged, log, target_dir)
+    # Everything has arrived: files still without a decision (gaps in their line
+    # numbers) are loaded as they are.
+    staged = read_or_empty(spark, staged_path, STAGED_LINES_DDL).drop("batch")
+    decided = read_or_empty(spark, f"{target_dir}/rejects", "file_id BIGINT")
+    pending = staged.select("file_id").distinct().join(decided, "file_id", "left_anti")
+    if pending.take(1):
+        lines = staged.join(pending, "file_id", "left_semi")
+        import_ledger_files(spark, files, lines, log, target_dir, decide_for=pending)
     return read_or_empty(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL).select(
         "file_id", "date", "amount", "category", "subcategory", "description", "store_location", "payment_method"
     )
