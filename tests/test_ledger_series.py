@@ -100,3 +100,25 @@ def test_every_series_job_runs(spark, small_dir):
                  "decomposition_strength", "risk_metrics", "risk_rating", "stationarity_adf", "series_report"):
         df = getattr(ledger_series, name)(spark, small_dir)
         df.collect()
+
+
+def test_moving_average_signal_matches_moving_stats(spark, sf_dir):
+    stats = ledger_series.moving_stats(spark, sf_dir).collect()
+    by_store = {}
+    for r in stats:
+        by_store.setdefault(r["store_location"], []).append(r)
+    got = {(r["store_location"], r["window"]): r for r in ledger_series.moving_average_signal(spark, sf_dir).collect()}
+    for store, rows in by_store.items():
+        rows.sort(key=lambda r: r["day"])
+        for n in (7, 30, 90):
+            if len(rows) < n:
+                assert (store, n) not in got
+                continue
+            r = got[(store, n)]
+            assert math.isclose(r["current_ma"], rows[-1][f"ma_{n}"], rel_tol=1e-9)
+            prev = rows[-2][f"ma_{n}"] if len(rows) > 1 else None
+            assert (r["previous_ma"] is None) == (prev is None)
+            if prev is not None:
+                assert math.isclose(r["previous_ma"], prev, rel_tol=1e-9)
+                want = "up" if rows[-1][f"ma_{n}"] > prev else "down" if rows[-1][f"ma_{n}"] < prev else "flat"
+                assert r["ma_trend"] == want

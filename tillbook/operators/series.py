@@ -405,28 +405,36 @@ def trend_significance(points: DataFrame, store: str = STORE) -> DataFrame:
 
 
 def moving_average_signal(points: DataFrame, windows: Sequence[int] = (7, 30, 90), store: str = STORE) -> DataFrame:
-    """Latest moving average per store and window, its change and direction, latest deviation."""
+    """Latest moving average per store and window, its change and direction, latest deviation.
+
+    One window pass: every ma_N and its previous value are computed together,
+    the last point of each store is kept, and the windows are unpivoted to rows.
+    """
     ms = moving_stats(points, windows, store)
     w = _w(store)
-    n = F.count(F.lit(1)).over(_whole(store))
-    last = F.row_number().over(Window.partitionBy(store).orderBy(F.col("day").desc()))
-    parts = []
+    cols = [store, F.count(F.lit(1)).over(_whole(store)).alias("_n"),
+            F.row_number().over(Window.partitionBy(store).orderBy(F.col("day").desc())).alias("_last")]
     for size in windows:
-        cur = F.col(f"ma_{size}")
-        parts.append(
-            ms.select(
-                store,
-                F.lit(size).alias("window"),
-                cur.alias("current_ma"),
-                F.lag(cur).over(w).alias("previous_ma"),
-                F.col(f"ma_{size}_std").alias("volatility"),
-                n.alias("_n"),
-                last.alias("_last"),
-            ).where((F.col("_last") == 1) & (F.col("_n") >= size))
+        cols += [
+            F.col(f"ma_{size}").alias(f"cur_{size}"),
+            F.lag(f"ma_{size}").over(w).alias(f"prev_{size}"),
+            F.col(f"ma_{size}_std").alias(f"vol_{size}"),
+        ]
+    last = ms.select(*cols).where(F.col("_last") == 1)
+    per_window = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(size).alias("window"),
+                    F.col(f"cur_{size}").alias("current_ma"),
+                    F.col(f"prev_{size}").alias("previous_ma"),
+                    F.col(f"vol_{size}").alias("volatility"),
+                )
+                for size in windows
+            ]
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    )
+    out = last.select(store, "_n", per_window.alias("_w")).select(store, "_n", "_w.*").where(F.col("_n") >= F.col("window"))
     change = F.col("current_ma") - F.col("previous_ma")
     trend = F.when(change > 0, F.lit("up")).when(change < 0, F.lit("down")).otherwise(F.lit("flat"))
     return out.select(store, "window", "current_ma", "previous_ma", change.alias("ma_change"), trend.alias("ma_trend"), "volatility")
