@@ -1,10 +1,10 @@
 """Income-statement workbooks as cell grids, reshaped into long facts.
 
 A workbook arrives as sparse cells ``(source_file, sheet_idx, row_idx,
-col_idx, text, number, cell_type)``.  Everything here is a join or a window
-partitioned by workbook, so a workbook's grid (a few hundred cells) is the
-largest unit ever held together, and any number of workbooks is processed in
-one job.
+col_idx, text, number, cell_type)``.  The reader partitions cells by
+workbook once and works with windows inside each workbook, so a workbook's
+grid (a few hundred cells) is the largest unit ever held together and any
+number of workbooks is processed in one job.
 """
 
 from __future__ import annotations
@@ -58,50 +58,52 @@ def first_sheet(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("sheet_idx") == 0)
 
 
-def header_rows(cells: DataFrame) -> DataFrame:
-    """Per workbook: the lowest row in 0..9 with at least five month-like cells."""
+def annotated_cells(cells: DataFrame) -> DataFrame:
+    """Cells of each workbook's first sheet with the workbook's header row, the cell's
+    column month, its row label and the section category in force.
+
+    The cells are hash-partitioned by workbook once; every step after that is a
+    window inside a workbook (by row, by column, or along the rows), so no
+    further shuffle happens and a workbook's grid is the largest unit held
+    together.
+    """
+    sheet = first_sheet(cells).repartition("source_file")
+    by_row = Window.partitionBy("source_file", "row_idx")
+    by_col = Window.partitionBy("source_file", "col_idx")
+    by_file = Window.partitionBy("source_file")
+    down = by_file.orderBy("row_idx").rangeBetween(Window.unboundedPreceding, 0)
+
     month_like = F.coalesce(F.col("text").rlike(_MONTH_RX), F.lit(False)) | (F.col("cell_type") == "date")
-    per_row = (
-        first_sheet(cells)
-        .where(F.col("row_idx") < HEADER_SEARCH_ROWS)
-        .groupBy("source_file", "row_idx")
-        .agg(F.count_if(month_like).alias("_months"))
+    rows = sheet.select(
+        "*",
+        F.count_if(month_like).over(by_row).alias("_row_months"),
+        F.max(F.when(F.col("col_idx") == 1, F.trim(F.col("text")))).over(by_row).alias("label"),
     )
-    return per_row.where(F.col("_months") >= HEADER_MIN_MONTHS).groupBy("source_file").agg(
-        F.min("row_idx").alias("header_row")
+    is_header_candidate = (F.col("row_idx") < HEADER_SEARCH_ROWS) & (F.col("_row_months") >= HEADER_MIN_MONTHS)
+    with_header = rows.withColumn(
+        "header_row", F.min(F.when(is_header_candidate, F.col("row_idx"))).over(by_file)
     )
 
-
-def month_columns(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """(source_file, col_idx, statement_date) of the header's month columns."""
-    head = first_sheet(cells).join(headers, "source_file").where(F.col("row_idx") == F.col("header_row"))
     text_month = F.when(
         F.coalesce(F.trim(F.col("text")).rlike("^" + _MONTH_RX), F.lit(False))
         & ~F.coalesce(F.lower(F.col("text")).contains("total"), F.lit(False)),
         month_from_text(F.col("text")),
     )
-    date_cell = F.when(F.col("cell_type") == "date", excel_day(F.col("number")))
-    month = F.when(F.col("cell_type") == "date", date_cell).otherwise(text_month)
-    return head.select("source_file", "col_idx", month.alias("statement_date")).where(F.col("statement_date").isNotNull())
-
-
-def labelled_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """Rows below the header with their trimmed label (col 1), section category and row kind."""
-    labels = (
-        first_sheet(cells)
-        .where(F.col("col_idx") == 1)
-        .join(headers, "source_file")
-        .where(F.col("row_idx") > F.col("header_row"))
-        .select("source_file", "row_idx", F.trim(F.col("text")).alias("label"))
-    )
-    is_section = F.col("label").isin(*SECTION_LABELS)
-    w = Window.partitionBy("source_file").orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return labels.select(
+    cell_month = F.when(F.col("cell_type") == "date", excel_day(F.col("number"))).otherwise(text_month)
+    in_header = F.col("row_idx") == F.col("header_row")
+    is_section = (F.col("row_idx") > F.col("header_row")) & F.col("label").isin(*SECTION_LABELS)
+    return with_header.select(
         "source_file",
         "row_idx",
+        "col_idx",
+        "text",
+        "number",
+        "cell_type",
+        "header_row",
+        F.max(F.when(in_header, cell_month)).over(by_col).alias("statement_date"),
         "label",
         is_section.alias("is_section"),
-        F.last(F.when(is_section, F.col("label")), ignorenulls=True).over(w).alias("category"),
+        F.last(F.when(is_section, F.col("label")), ignorenulls=True).over(down).alias("category"),
     )
 
 
@@ -113,33 +115,25 @@ def cell_amount(cell_type: Column, number: Column, text: Column) -> Column:
     )
 
 
-def stores_of(cells: DataFrame, store_map: DataFrame) -> DataFrame:
-    """Per workbook: store key from the file name and the store's pc_number (NULL when unknown)."""
-    files = cells.select("source_file").distinct().withColumn("store_key", store_key(F.col("source_file")))
-    return files.join(store_map.select("store_key", "pc_number"), "store_key", "left")
+def _store_lookup(store_map: DataFrame) -> DataFrame:
+    # store_map is a fixed lookup of a few hundred stores: small enough to send to every task.
+    return F.broadcast(store_map.select("store_key", "pc_number"))
 
 
 def statement_facts(cells: DataFrame, store_map: DataFrame) -> DataFrame:
     """One fact per workbook row, month and account with a non-zero amount."""
-    stores = stores_of(cells, store_map).where(F.col("pc_number").isNotNull())
-    headers = header_rows(cells)
-    months = month_columns(cells, headers)
-    rows = labelled_rows(cells, headers).where(
-        ~F.col("is_section")
+    a = annotated_cells(cells)
+    amount = cell_amount(F.col("cell_type"), F.col("number"), F.col("text"))
+    body = a.where(
+        (F.col("row_idx") > F.col("header_row"))
+        & F.col("statement_date").isNotNull()
+        & ~F.col("is_section")
         & F.col("category").isNotNull()
         & F.col("label").isNotNull()
         & (F.col("label") != "")
         & (F.lower(F.col("label")) != "total")
-    )
-    body = first_sheet(cells).select(
-        "source_file", "row_idx", "col_idx", cell_amount(F.col("cell_type"), F.col("number"), F.col("text")).alias("_amt")
-    )
-    facts = (
-        body.join(months, ["source_file", "col_idx"])
-        .join(rows, ["source_file", "row_idx"])
-        .join(stores.select("source_file", "pc_number"), "source_file")
-        .where(F.col("_amt").isNotNull() & (F.col("_amt") != 0))
-    )
+    ).select("*", amount.alias("_amt"), store_key(F.col("source_file")).alias("store_key"))
+    facts = body.where(F.col("_amt").isNotNull() & (F.col("_amt") != 0)).join(_store_lookup(store_map), "store_key")
     return facts.select(
         "source_file",
         F.col("row_idx").cast("int").alias("row_idx"),
@@ -155,13 +149,16 @@ def statement_facts(cells: DataFrame, store_map: DataFrame) -> DataFrame:
 def statement_rejects(cells: DataFrame, store_map: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Workbooks that yield no fact, with the first failing check."""
     facts = facts if facts is not None else statement_facts(cells, store_map)
-    per_file = cells.groupBy("source_file").agg(
-        F.count_if(F.col("cell_type") != "error").alias("_readable")
+    per_file = cells.groupBy("source_file").agg(F.count_if(F.col("cell_type") != "error").alias("_readable"))
+    headers = first_sheet(cells).groupBy("source_file", "row_idx").agg(
+        F.count_if(F.coalesce(F.col("text").rlike(_MONTH_RX), F.lit(False)) | (F.col("cell_type") == "date")).alias("_m")
+    ).where((F.col("row_idx") < HEADER_SEARCH_ROWS) & (F.col("_m") >= HEADER_MIN_MONTHS)).select("source_file").distinct()
+    with_facts = facts.select("source_file").distinct()
+    keyed = per_file.withColumn("store_key", store_key(F.col("source_file"))).join(
+        _store_lookup(store_map), "store_key", "left"
     )
-    stores = stores_of(cells, store_map)
-    headers = header_rows(cells).select("source_file", F.lit(True).alias("_has_header"))
-    with_facts = facts.select("source_file").distinct().withColumn("_has_facts", F.lit(True))
-    j = per_file.join(stores, "source_file").join(headers, "source_file", "left").join(with_facts, "source_file", "left")
+    missing = keyed.join(with_facts, "source_file", "left_anti")
+    j = missing.join(headers.withColumn("_has_header", F.lit(True)), "source_file", "left")
     reason = (
         F.when(F.col("_readable") == 0, "unreadable")
         .when(F.col("store_key").isNull(), "no_store_key")
@@ -169,7 +166,7 @@ def statement_rejects(cells: DataFrame, store_map: DataFrame, facts: DataFrame |
         .when(F.col("_has_header").isNull(), "no_header")
         .otherwise("no_facts")
     )
-    return j.where(F.col("_has_facts").isNull()).select("source_file", reason.alias("reason"))
+    return j.select("source_file", reason.alias("reason"))
 
 
 STATEMENT_KEY = ("pc_number", "statement_date", "account")
