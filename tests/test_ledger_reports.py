@@ -26,3 +26,28 @@ def test_every_report_runs_on_smallest_tables(spark, small_dir):
                  "approx_store_quantiles", "approx_categorical_profile"):
         rows = getattr(ledger_reports, name)(spark, small_dir).collect()
         assert rows, name
+
+
+def test_approximate_answers_stay_within_their_bounds(spark, sf_dir):
+    from tests.conftest import duck_rows
+
+    _, exact = duck_rows(sf_dir, """SELECT 'category', count(DISTINCT category) FROM ledger_entries
+        UNION ALL SELECT 'subcategory', count(DISTINCT subcategory) FROM ledger_entries
+        UNION ALL SELECT 'description', count(DISTINCT description) FROM ledger_entries
+        UNION ALL SELECT 'store_location', count(DISTINCT store_location) FROM ledger_entries
+        UNION ALL SELECT 'payment_method', count(DISTINCT payment_method) FROM ledger_entries""")
+    est = {r["column_name"]: r["approx_distinct"] for r in ledger_reports.approx_categorical_profile(spark, sf_dir).collect()}
+    for col, n in exact:
+        assert abs(est[col] - n) <= 0.05 * n, (col, est[col], n)
+
+    _, amounts = duck_rows(sf_dir, "SELECT store_location, amount FROM ledger_entries WHERE store_location IS NOT NULL")
+    by_store = {}
+    for s, a in amounts:
+        by_store.setdefault(s, []).append(a)
+    for r in ledger_reports.approx_store_quantiles(spark, sf_dir).collect():
+        vals = sorted(by_store[r["store_location"]])
+        n = len(vals)
+        below = sum(1 for v in vals if v < r["value"])
+        at_most = sum(1 for v in vals if v <= r["value"])
+        target = r["q"] * n
+        assert below - 0.01 * n - 1 <= target <= at_most + 0.01 * n + 1, (r, n)
