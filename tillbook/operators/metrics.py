@@ -235,7 +235,7 @@ def period_comparison(
     d = F.col(date)
     in1 = whole_day_bounds(d, *period1)
     in2 = whole_day_bounds(d, *period2)
-    tagged = ledger.select(
+    tagged = ledger.where(in1 | in2).select(
         F.explode(
             F.array_compact(F.array(F.when(in1, F.lit(1)), F.when(in2, F.lit(2))))
         ).alias("_p"),

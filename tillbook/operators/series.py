@@ -49,6 +49,25 @@ def revenue_points(ledger: DataFrame, store: str = STORE, date: str = "date", am
     return rows.groupBy(store, day_of(date).alias("day")).agg(money_sum(amount).alias("v"))
 
 
+def daily_book(ledger: DataFrame, store: str = STORE, date: str = "date", amount: str = "amount") -> DataFrame:
+    """Per known store and day, in one pass: ``v`` (signed sum), ``n`` (rows) and ``rv`` (sum of
+    positive amounts, NULL on a day without one).  Both series below derive from it."""
+    a = F.col(amount)
+    return known_stores(ledger, store).groupBy(store, day_of(date).alias("day")).agg(
+        money_sum(amount).alias("v"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(a > 0, a)).cast("decimal(38,2)").alias("rv"),
+    )
+
+
+def points_of(book: DataFrame, store: str = STORE) -> DataFrame:
+    return book.select(store, "day", "v")
+
+
+def revenue_of(book: DataFrame, store: str = STORE) -> DataFrame:
+    return book.where(F.col("rv").isNotNull()).select(store, "day", F.col("rv").alias("v"))
+
+
 def with_returns(points: DataFrame, store: str = STORE) -> DataFrame:
     """Adds r = v/previous v - 1 (NULL at the first point or on a zero base)."""
     prev = F.lag("v").over(_w(store))

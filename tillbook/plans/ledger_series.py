@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import metrics, series, spectral
+from tillbook.session import ensure_checkpoint_dir
 from tillbook.sources.tables import ledger
 
 STORE = "store_location"
@@ -24,6 +25,18 @@ ret AS (SELECT *, CASE WHEN lag(v) OVER (PARTITION BY store_location ORDER BY da
                        ELSE CAST(v AS DOUBLE) / CAST(lag(v) OVER (PARTITION BY store_location ORDER BY day) AS DOUBLE) - 1 END AS returns FROM rev)"""
 
 
+def _daily_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-store daily table, computed in one scan of the ledger and checkpointed.
+
+    Jobs that combine several series results read this materialised table
+    instead of scanning and aggregating the ledger once per part.  It holds at
+    most stores x calendar days rows, and is written to the session's
+    checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
+    return series.daily_book(ledger(spark, data_dir)).checkpoint(eager=True)
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_points(ledger(spark, data_dir))
 
@@ -200,13 +213,12 @@ def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend direction and fit, mean monthly growth and mean revenue volatility per store."""
-    rows = ledger(spark, data_dir)
-    points = series.daily_points(rows)
-    trend = series.trend_linear(points).select(STORE, "direction", "strength", "r_squared")
-    growth_mean = metrics.monthly_growth(rows, by=[STORE]).groupBy(STORE).agg(
+    book = _daily_book(spark, data_dir)
+    trend = series.trend_linear(series.points_of(book)).select(STORE, "direction", "strength", "r_squared")
+    growth_mean = metrics.monthly_growth(ledger(spark, data_dir), by=[STORE]).groupBy(STORE).agg(
         F.avg("amount_growth_rate").alias("mean_monthly_growth")
     )
-    vol_mean = series.volatility(series.revenue_points(rows), 30).groupBy(STORE).agg(
+    vol_mean = series.volatility(series.revenue_of(book), 30).groupBy(STORE).agg(
         F.avg("volatility").alias("mean_volatility")
     )
     return trend.join(growth_mean, STORE, "left").join(vol_mean, STORE, "left")
@@ -249,11 +261,11 @@ def decomposition_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.risk_metrics(_revenue(spark, data_dir))
+    return series.risk_metrics(series.revenue_of(_daily_book(spark, data_dir)))
 
 
 def risk_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.risk_rating(series.risk_metrics(_revenue(spark, data_dir)))
+    return series.risk_rating(series.risk_metrics(series.revenue_of(_daily_book(spark, data_dir))))
 
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,9 +295,9 @@ def periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per store with at least 3 daily points, joining the series results."""
-    rows = ledger(spark, data_dir)
-    points = series.daily_points(rows)
-    revenue = series.revenue_points(rows)
+    book = _daily_book(spark, data_dir)
+    points = series.points_of(book)
+    revenue = series.revenue_of(book)
     span = points.groupBy(STORE).agg(
         F.count(F.lit(1)).alias("_n"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     ).where(F.col("_n") >= 3)
