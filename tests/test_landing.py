@@ -156,3 +156,17 @@ def test_rerun_imports_nothing_twice(spark, small_dir, tmp_path):
     imported = spark.read.parquet(f"{target}/import_log")
     assert imported.count() == imported.select("file_hash").distinct().count()
     assert pd.Series([r[0] for r in imported.select("status").collect()]).eq("completed").all()
+
+
+def test_audit_and_rejects_agree_with_the_import(spark, sf_dir):
+    audit = ledger_import.import_audit(spark, sf_dir).collect()
+    decisions = ledger_import.import_rejects(spark, sf_dir).collect()
+    imported = [r for r in decisions if r["imported"]]
+    assert len(audit) == len(imported)
+    assert all(r["reason"] is None for r in imported)
+    assert all(r["reason"] is not None for r in decisions if not r["imported"])
+    rows = ledger_import.ledger_import(spark, sf_dir).collect()
+    assert sum(r["rows_imported"] for r in audit) == len(rows)
+    assert {r["status"] for r in audit} == {"completed"}
+    _, files = duck_rows(sf_dir, "SELECT count(*) FROM import_files")
+    assert len(decisions) == files[0][0]

@@ -104,13 +104,15 @@ def import_ledger_files(
         f"{target_dir}/cleaned/run={run_id}"
     )
 
-    per_file = appended.groupBy("file_id", "import_hash").agg(F.count(F.lit(1)).alias("rows_imported"))
-    log_rows = per_file.join(meta.withColumnRenamed("sha256", "import_hash"), ["file_id", "import_hash"]).select(
-        _positive_hash(F.col("import_hash"), F.lit(run_id)).alias("id"),
+    # Every imported file is logged, also one whose lines were all dropped (rows_imported 0).
+    imported = money.where("converted").select("file_id").join(meta, "file_id")
+    per_file = appended.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_imported"))
+    log_rows = imported.join(per_file, "file_id", "left").select(
+        _positive_hash(F.col("sha256"), F.lit(run_id)).alias("id"),
         F.col("file_name").alias("filename"),
-        F.col("import_hash").alias("file_hash"),
+        F.col("sha256").alias("file_hash"),
         stamp.alias("import_date"),
-        "rows_imported",
+        F.coalesce(F.col("rows_imported"), F.lit(0)).cast("long").alias("rows_imported"),
         F.lit("completed").alias("status"),
     )
     log_rows.write.mode("append").parquet(f"{target_dir}/import_log")
@@ -133,6 +135,24 @@ def ledger_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_ledger_files(spark, files, lines, log, new_run_dir(spark, "ledger_import"))
 
 
+def import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The import_log rows one import of ``data_dir`` appends: file name, hash, rows, status."""
+    files, lines, log = _inputs(spark, data_dir)
+    target = new_run_dir(spark, "import_audit")
+    import_ledger_files(spark, files, lines, log, target)
+    return read_or_empty(spark, f"{target}/import_log", IMPORT_LOG_DDL).select(
+        "filename", "file_hash", "rows_imported", "status"
+    )
+
+
+def import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with the import's decision: imported, or the first reason it was refused."""
+    files, lines, log = _inputs(spark, data_dir)
+    target = new_run_dir(spark, "import_rejects")
+    import_ledger_files(spark, files, lines, log, target)
+    return spark.read.parquet(f"{target}/rejects").select("file_id", "file_name", "imported", "reason")
+
+
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per imported file: lines in, lines kept, lines removed (nothing is written)."""
     files, lines, log = _inputs(spark, data_dir)
