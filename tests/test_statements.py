@@ -160,3 +160,26 @@ def test_second_load_inserts_nothing(spark, sf_dir, tmp_path):
     assert keys.join(income, ["pc_number", "statement_date", "account"], "left_semi").count() == 0
     second = statements.load_statements(spark, cells, stores, income, target)
     assert second.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_load_inserts_the_first_fact_of_each_new_key(spark, tmp_path, folder):
+    from tillbook.sources.tables import read_table
+
+    data_dir = os.path.join(data_root(), folder)
+    _, present = duck_rows(data_dir, "SELECT DISTINCT pc_number, statement_date, account FROM income_statement")
+    taken = {tuple(r) for r in present}
+    want = []
+    for f, r, pc, d, cat, label, amt, _sub in sorted(brute_force_facts(data_dir), key=lambda x: (x[0], x[1], x[3])):
+        if (pc, d, label) in taken:
+            continue
+        taken.add((pc, d, label))
+        want.append((pc, d, cat, label, amt))
+    got = statements.load_statements(
+        spark,
+        read_table(spark, data_dir, "statement_cells"),
+        read_table(spark, data_dir, "store_map"),
+        read_table(spark, data_dir, "income_statement"),
+        str(tmp_path / "load"),
+    ).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted(want, key=repr)

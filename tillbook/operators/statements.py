@@ -176,16 +176,18 @@ def new_statement_rows(facts: DataFrame, existing: DataFrame) -> DataFrame:
     """Facts whose key is neither in ``existing`` nor taken by an earlier fact.
 
     Facts are ordered by (source_file, row_idx, statement_date); the first fact
-    of each key wins.  ``category`` is not part of the key; a NULL key never
-    matches.
+    of each key wins, chosen with a grouped ``min_by`` that is combined
+    map-side, so a key repeated across many workbooks never gathers in one
+    task.  ``category`` is not part of the key; a NULL key never matches.
     """
     key = list(STATEMENT_KEY)
-    w = Window.partitionBy(*key).orderBy("source_file", "row_idx", "statement_date")
+    order = F.struct("source_file", "row_idx", "statement_date")
+    payload = F.struct("source_file", "row_idx", "category", "amount", "is_subtotal")
     firsts = (
         facts.where(F.col("pc_number").isNotNull() & F.col("statement_date").isNotNull() & F.col("account").isNotNull())
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
+        .groupBy(*key)
+        .agg(F.min_by(payload, order).alias("_first"))
+        .select(*key, "_first.*")
     )
     present = existing.select(*key).where(
         F.col("pc_number").isNotNull() & F.col("statement_date").isNotNull() & F.col("account").isNotNull()
