@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.sources.tables import table_path
 
@@ -101,6 +102,34 @@ def snapshot(df: DataFrame, path: str, name: str) -> DataFrame:
     )
 
 
+def conform_ledger(df: DataFrame) -> DataFrame:
+    """Select the ledger's columns in order and types; absent optional columns are NULL.
+
+    A NULL ``date`` or ``amount`` fails the job (``raise_error``) instead of being
+    written; an unknown column fails before anything runs.
+    """
+    from tillbook.sources.tables import LEDGER_SCHEMA_DDL
+
+    schema = T.StructType.fromDDL(LEDGER_SCHEMA_DDL)
+    unknown = [c for c in df.columns if c not in schema.names]
+    if unknown:
+        raise ValueError(f"columns not in the ledger: {unknown}")
+    cols = []
+    for field in schema.fields:
+        value = F.col(field.name).cast(field.dataType) if field.name in df.columns else F.lit(None).cast(field.dataType)
+        if field.name in ("date", "amount"):
+            value = F.when(value.isNull(), F.raise_error(F.lit(f"ledger rows need a {field.name}"))).otherwise(value)
+        cols.append(value.alias(field.name))
+    return df.select(*cols)
+
+
+def write_ledger(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Write ledger rows with the ledger schema; ``mode`` is append, overwrite or errorifexists."""
+    if mode not in ("append", "overwrite", "errorifexists"):
+        raise ValueError(f"unknown mode {mode!r}")
+    conform_ledger(df).write.mode(mode).parquet(path)
+
+
 def _stored_bytes(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
