@@ -18,7 +18,6 @@ from tillbook.operators.cleaning import (
     file_layout,
     file_name,
     file_suffix,
-    unique_lines,
 )
 
 LEDGER_ROW_COLUMNS = ("date", "amount", *OPTIONAL_TEXT_COLUMNS)

@@ -64,7 +64,8 @@ def load_statements(
     """
     run_id = uuid.uuid4().hex[:12]
     facts = ops.statement_facts(cells, store_map).cache()
-    facts.write.mode("append").partitionBy("pc_number").option("header", True).csv(
+    # One task per store writes its facts file.
+    facts.repartition("pc_number").write.mode("append").partitionBy("pc_number").option("header", True).csv(
         f"{target_dir}/facts_by_store/run={run_id}"
     )
     ops.statement_rejects(cells, store_map, facts).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
