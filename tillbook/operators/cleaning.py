@@ -101,7 +101,8 @@ def file_layout(files: DataFrame, names: Sequence[str] = LEDGER_FIELD_COLUMNS) -
     """Per file: the 0-based position of each known column (NULL when absent),
     the header length and whether any other column is present."""
     cols = header_columns(files)
-    known = F.col("column_name").isin(*names)
+    # A blank header cell has no name and counts as an unknown column.
+    known = F.coalesce(F.col("column_name").isin(*names), F.lit(False))
     return cols.groupBy("file_id").agg(
         *[F.max(F.when(F.col("column_name") == n, F.col("position"))).alias(f"{n}_pos") for n in names],
         F.count(F.lit(1)).alias("n_columns"),
