@@ -39,3 +39,18 @@ def test_stream_statement_load_equals_batch_load(spark, sf_dir, tmp_path):
     assert _rows(streamed) == _rows(batch)
     again = stream_statement_load(spark, landing, stores, income, target, max_files_per_trigger=1)
     assert again.count() == streamed.count()
+
+
+def test_stream_import_waits_for_files_arriving_in_parts(spark, sf_dir, tmp_path):
+    files = read_table(spark, sf_dir, "import_files")
+    lines = read_table(spark, sf_dir, "ledger_lines")
+    log = read_table(spark, sf_dir, "import_log")
+    landing = str(tmp_path / "landing")
+    # Every file's early lines land first and its later lines in a second delivery.
+    lines.where("line_no <= 20").coalesce(1).write.parquet(f"{landing}/part=1")
+    lines.where("line_no > 20").coalesce(1).write.parquet(f"{landing}/part=2")
+    arrived = spark.read.parquet(landing).drop("part")
+    assert arrived.count() == lines.count()
+    streamed = stream_ledger_import(spark, landing, files, log, str(tmp_path / "stream"), max_files_per_trigger=1)
+    batch = import_ledger_files(spark, files, lines, log, str(tmp_path / "batch"))
+    assert _rows(streamed) == _rows(batch)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, importing
 from tillbook.session import new_run_dir
-from tillbook.sources.tables import IMPORT_LOG_DDL, read_or_empty, read_table
+from tillbook.sources.tables import IMPORT_LOG_DDL, read_runs, read_table
 
 
 APPENDED_LEDGER_DDL = (
@@ -32,12 +32,14 @@ APPENDED_LEDGER_DDL = (
     "description STRING, store_location STRING, payment_method STRING, created_at TIMESTAMP_NTZ, "
     "updated_at TIMESTAMP_NTZ, file_id BIGINT, line_no INT, import_hash STRING, import_run STRING"
 )
+RUN_LOG_DDL = IMPORT_LOG_DDL + ", run STRING"
+DECISIONS_DDL = "file_id BIGINT, file_name STRING, sha256 STRING, reason STRING, imported BOOLEAN, run STRING"
 
 
 def done_hashes(spark: SparkSession, log: DataFrame, target_dir: str) -> DataFrame:
     """Hashes imported before: the given log, the target's own log and its appended rows."""
-    own_log = read_or_empty(spark, f"{target_dir}/import_log", IMPORT_LOG_DDL)
-    appended = read_or_empty(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL)
+    own_log = read_runs(spark, f"{target_dir}/import_log", RUN_LOG_DDL)
+    appended = read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL)
     parts = [
         importing.imported_hashes(log),
         importing.imported_hashes(own_log),
@@ -80,7 +82,7 @@ def import_ledger_files(
     decisions = importing.file_decisions(files, done, accepted, money)
     if decide_for is not None:
         decisions = decisions.join(decide_for.select("file_id").distinct(), "file_id", "left_semi")
-    decisions.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{target_dir}/rejects")
+    decisions.write.mode("errorifexists").parquet(f"{target_dir}/rejects/run={run_id}")
 
     stamp = F.lit(now).cast("timestamp_ntz")
     meta = accepted.select("file_id", "sha256", "file_name")
@@ -96,7 +98,7 @@ def import_ledger_files(
     )
     ledger_path = f"{target_dir}/ledger_entries"
     rows.write.mode("append").partitionBy("import_run").parquet(ledger_path)
-    appended = read_or_empty(spark, ledger_path, APPENDED_LEDGER_DDL).where(F.col("import_run") == run_id)
+    appended = read_runs(spark, ledger_path, APPENDED_LEDGER_DDL).where(F.col("import_run") == run_id)
 
     # One task per imported file writes its cleaned copy (files are at most 100 MiB).
     copies = appended.select("file_id", *importing.LEDGER_ROW_COLUMNS).repartition("file_id")
@@ -115,7 +117,7 @@ def import_ledger_files(
         F.coalesce(F.col("rows_imported"), F.lit(0)).cast("long").alias("rows_imported"),
         F.lit("completed").alias("status"),
     )
-    log_rows.write.mode("append").parquet(f"{target_dir}/import_log")
+    log_rows.write.mode("errorifexists").parquet(f"{target_dir}/import_log/run={run_id}")
     for cached in (cleaned, accepted, done):
         cached.unpersist()
     return appended.select("file_id", *importing.LEDGER_ROW_COLUMNS)
@@ -140,7 +142,7 @@ def import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     files, lines, log = _inputs(spark, data_dir)
     target = new_run_dir(spark, "import_audit")
     import_ledger_files(spark, files, lines, log, target)
-    return read_or_empty(spark, f"{target}/import_log", IMPORT_LOG_DDL).select(
+    return read_runs(spark, f"{target}/import_log", RUN_LOG_DDL).select(
         "filename", "file_hash", "rows_imported", "status"
     )
 
@@ -150,7 +152,7 @@ def import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     files, lines, log = _inputs(spark, data_dir)
     target = new_run_dir(spark, "import_rejects")
     import_ledger_files(spark, files, lines, log, target)
-    return spark.read.parquet(f"{target}/rejects").select("file_id", "file_name", "imported", "reason")
+    return read_runs(spark, f"{target}/rejects", DECISIONS_DDL).select("file_id", "file_name", "imported", "reason")
 
 
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:

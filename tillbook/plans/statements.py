@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import statements as ops
 from tillbook.session import new_run_dir
-from tillbook.sources.tables import INCOME_STATEMENT_DDL, read_or_empty, read_table
+from tillbook.sources.tables import INCOME_STATEMENT_DDL, read_runs, read_table
 
 SUMMARY_AS_OF = dt.date(2024, 8, 15)
 
@@ -68,20 +68,20 @@ def load_statements(
     facts.repartition("pc_number").write.mode("append").partitionBy("pc_number").option("header", True).csv(
         f"{target_dir}/facts_by_store/run={run_id}"
     )
-    ops.statement_rejects(cells, store_map, facts).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
-        f"{target_dir}/rejects"
-    )
+    ops.statement_rejects(cells, store_map, facts).write.mode("errorifexists").parquet(f"{target_dir}/rejects/run={run_id}")
     table_path = f"{target_dir}/income_statement"
-    existing = income.unionByName(read_or_empty(spark, table_path, LOADED_DDL).drop("load_run"))
+    existing = income.unionByName(read_runs(spark, table_path, LOADED_DDL).drop("load_run"))
     new_rows = ops.new_statement_rows(facts, existing).select(
         "pc_number", "statement_date", "category", "account", "amount", F.lit(run_id).alias("load_run")
     )
     new_rows.write.mode("append").partitionBy("load_run").parquet(table_path)
-    inserted = read_or_empty(spark, table_path, LOADED_DDL).where(F.col("load_run") == run_id).drop("load_run")
+    inserted = read_runs(spark, table_path, LOADED_DDL).where(F.col("load_run") == run_id).drop("load_run")
     report = facts.agg(F.count(F.lit(1)).alias("facts")).select(
         F.lit(run_id).alias("run_id"), "facts"
     ).join(inserted.agg(F.count(F.lit(1)).alias("inserted")).withColumn("run_id", F.lit(run_id)), "run_id")
-    report.withColumn("skipped", F.col("facts") - F.col("inserted")).write.mode("append").parquet(f"{target_dir}/load_report")
+    report.withColumn("skipped", F.col("facts") - F.col("inserted")).write.mode("errorifexists").parquet(
+        f"{target_dir}/load_report/run={run_id}"
+    )
     facts.unpersist()
     return inserted
 

@@ -61,14 +61,28 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_entries")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def run_folders(spark: SparkSession, root: str) -> list[str]:
+    """Sub-folders of ``root`` (one per run), listed fresh from the file system."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The Parquet dataset at ``path`` read with the schema ``ddl``; empty when nothing was written yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(ddl).parquet(path)
-    return spark.createDataFrame([], ddl)
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and "=" in st.getPath().getName()
+    )
+
+
+def read_runs(spark: SparkSession, root: str, ddl: str) -> DataFrame:
+    """Every run folder written under ``root`` (``root/<key>=<run>/``), with the run key as a column.
+
+    Jobs append by adding a new folder per run and never rewrite one, so the
+    folders are listed afresh here (a session caches the listing of a path it
+    has read) and read as explicit paths, which are stable once written.
+    """
+    folders = run_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).option("basePath", root).parquet(*folders)

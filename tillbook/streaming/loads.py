@@ -2,27 +2,31 @@
 
 Both loads run the batch rules inside ``foreachBatch``:
 
-1. the micro-batch is staged under ``staged/batch=<id>`` with overwrite, so a
+1. the micro-batch is staged under ``staged_*/batch=<id>`` with overwrite, so a
    batch replayed after a failure replaces its own staging instead of adding
    to it;
-2. the files (or workbooks) the batch touched are loaded from the staged rows
-   with the batch code, which skips everything the target already holds.
+2. a file (or workbook) is loaded once it has stopped growing: it received
+   nothing in the current micro-batch and has not been loaded before.  Its
+   rows are taken from the staging and passed to the batch code, which skips
+   everything the target already holds.
 
 Progress is tracked in a checkpoint folder under the target, so a restarted
 query resumes after its last committed batch without losing or repeating
 rows.  With ``trigger(availableNow=True)`` a run consumes what has landed and
-stops; a final pass then loads files whose lines looked incomplete during the
-stream, so the end state equals the batch load over the same inputs.
+stops; a final pass then loads everything still waiting, so the end state
+equals the batch load over the same inputs even when a file's lines arrive
+over several micro-batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.plans.ledger_import import APPENDED_LEDGER_DDL, import_ledger_files
+from tillbook.plans.ledger_import import APPENDED_LEDGER_DDL, DECISIONS_DDL, import_ledger_files
 from tillbook.plans.statements import LOADED_DDL, load_statements
-from tillbook.sources.tables import read_or_empty, read_table, table_path
+from tillbook.sources.tables import read_runs, read_table, table_path
 
 
 STAGED_LINES_DDL = "file_id BIGINT, line_no INT, fields ARRAY<STRING>, batch BIGINT"
@@ -35,14 +39,6 @@ def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
     return reader.parquet(path)
 
 
-def _complete_files(staged: DataFrame) -> DataFrame:
-    """Files whose staged lines number 1..max without a gap."""
-    per_file = staged.groupBy("file_id").agg(
-        F.count_distinct("line_no").alias("_n"), F.max("line_no").alias("_max"), F.min("line_no").alias("_min")
-    )
-    return per_file.where((F.col("_n") == F.col("_max")) & (F.col("_min") == 1)).select("file_id")
-
-
 def stream_ledger_import(
     spark: SparkSession,
     lines_path: str,
@@ -53,15 +49,25 @@ def stream_ledger_import(
 ) -> DataFrame:
     """Import landed lines as they arrive; returns every row the target ledger received."""
     staged_path = f"{target_dir}/staged_lines"
+    decided_path = f"{target_dir}/rejects"
     schema = spark.read.parquet(lines_path).schema
 
+    def waiting_files(touched: DataFrame | None) -> DataFrame:
+        staged = read_runs(spark, staged_path, STAGED_LINES_DDL)
+        waiting = staged.select("file_id").distinct().join(
+            read_runs(spark, decided_path, DECISIONS_DDL).select("file_id"), "file_id", "left_anti"
+        )
+        return waiting if touched is None else waiting.join(touched, "file_id", "left_anti")
+
+    def load(ready: DataFrame) -> None:
+        if ready.take(1):
+            staged = read_runs(spark, staged_path, STAGED_LINES_DDL).drop("batch")
+            lines = staged.join(ready, "file_id", "left_semi")
+            import_ledger_files(spark, files, lines, log, target_dir, decide_for=ready)
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged_path}/batch={batch_id}")
-        staged = spark.read.parquet(staged_path).drop("batch")
-        touched = batch.select("file_id").distinct()
-        ready = _complete_files(staged.join(touched, "file_id", "left_semi"))
-        lines = staged.join(ready, "file_id", "left_semi")
-        import_ledger_files(spark, files, lines, log, target_dir, decide_for=ready)
+        load(waiting_files(batch.select("file_id").distinct()))
 
     query = (
         _stream(spark, lines_path, schema, max_files_per_trigger)
@@ -71,15 +77,9 @@ def stream_ledger_import(
         .start()
     )
     query.awaitTermination()
-    # Everything has arrived: files still without a decision (gaps in their line
-    # numbers) are loaded as they are.
-    staged = read_or_empty(spark, staged_path, STAGED_LINES_DDL).drop("batch")
-    decided = read_or_empty(spark, f"{target_dir}/rejects", "file_id BIGINT")
-    pending = staged.select("file_id").distinct().join(decided, "file_id", "left_anti")
-    if pending.take(1):
-        lines = staged.join(pending, "file_id", "left_semi")
-        import_ledger_files(spark, files, lines, log, target_dir, decide_for=pending)
-    return read_or_empty(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL).select(
+    # Everything that has landed is staged: load the files still waiting.
+    load(waiting_files(None))
+    return read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL).select(
         "file_id", "date", "amount", "category", "subcategory", "description", "store_location", "payment_method"
     )
 
@@ -94,14 +94,29 @@ def stream_statement_load(
 ) -> DataFrame:
     """Load statement workbooks as their cells arrive; returns every row inserted into the target."""
     staged_path = f"{target_dir}/staged_cells"
+    done_path = f"{target_dir}/loaded_workbooks"
     schema = spark.read.parquet(cells_path).schema
+    staged_ddl = schema.simpleString()[len("struct<"):-1].replace(":", " ") + ", batch BIGINT"
+
+    def waiting_workbooks(touched: DataFrame | None) -> DataFrame:
+        staged = read_runs(spark, staged_path, staged_ddl)
+        waiting = staged.select("source_file").distinct().join(
+            read_runs(spark, done_path, "source_file STRING, step STRING").select("source_file"), "source_file", "left_anti"
+        )
+        return waiting if touched is None else waiting.join(touched, "source_file", "left_anti")
+
+    def load(ready: DataFrame, tag: str) -> None:
+        ready = ready.cache()
+        if ready.take(1):
+            staged = read_runs(spark, staged_path, staged_ddl).drop("batch")
+            cells = staged.join(ready, "source_file", "left_semi")
+            load_statements(spark, cells, store_map, income, target_dir)
+            ready.write.mode("overwrite").parquet(f"{done_path}/step={tag}")
+        ready.unpersist()
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged_path}/batch={batch_id}")
-        staged = spark.read.parquet(staged_path).drop("batch")
-        touched = batch.select("source_file").distinct()
-        cells = staged.join(touched, "source_file", "left_semi")
-        load_statements(spark, cells, store_map, income, target_dir)
+        load(waiting_workbooks(batch.select("source_file").distinct()), f"batch-{batch_id}")
 
     query = (
         _stream(spark, cells_path, schema, max_files_per_trigger)
@@ -111,7 +126,8 @@ def stream_statement_load(
         .start()
     )
     query.awaitTermination()
-    return read_or_empty(spark, f"{target_dir}/income_statement", LOADED_DDL).select(
+    load(waiting_workbooks(None), f"final-{uuid.uuid4().hex[:8]}")
+    return read_runs(spark, f"{target_dir}/income_statement", LOADED_DDL).select(
         "pc_number", "statement_date", "category", "account", "amount"
     )
 
