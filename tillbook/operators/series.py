@@ -93,29 +93,64 @@ def calendar_fill(ledger: DataFrame, store: str = STORE, date: str = "date", amo
     )
 
 
+def _trailing(points: DataFrame, sizes: Sequence[int], store: str = STORE) -> DataFrame:
+    """Adds, per N in ``sizes``, the count, sum and sum of squares of v over the last N points.
+
+    Running totals of v and v^2 are exact decimals; a trailing window is the
+    running total minus the total N points back, so each point costs O(1)
+    whatever N is, and a constant series has exactly zero variance.
+    """
+    w = _w(store)
+    run = _running(store)
+    v = F.col("v")
+    base = points.select(
+        store,
+        "day",
+        "v",
+        F.row_number().over(w).alias("_pos"),
+        F.count(F.lit(1)).over(_whole(store)).alias("_n"),
+        F.sum(v).over(run).alias("_s"),
+        F.sum(v * v).over(run).alias("_q"),
+    )
+    cols = []
+    for size in sizes:
+        cols += [
+            F.least(F.col("_pos"), F.lit(size)).alias(f"_k{size}"),
+            (F.col("_s") - F.coalesce(F.lag("_s", size).over(w), F.lit(0))).alias(f"_s{size}"),
+            (F.col("_q") - F.coalesce(F.lag("_q", size).over(w), F.lit(0))).alias(f"_q{size}"),
+        ]
+    return base.select("*", *cols)
+
+
+def _trailing_mean(size: int) -> Column:
+    return (F.col(f"_s{size}") / F.col(f"_k{size}")).cast("double")
+
+
+def _trailing_std(size: int) -> Column:
+    k = F.col(f"_k{size}")
+    var = (F.col(f"_q{size}") - F.col(f"_s{size}") * F.col(f"_s{size}") / k) / (k - 1)
+    return F.when(k > 1, F.sqrt(F.greatest(var.cast("double"), F.lit(0.0))))
+
+
 def moving_stats(points: DataFrame, windows: Sequence[int] = (7, 30, 90), store: str = STORE) -> DataFrame:
     """Trailing means and sample deviations over N points, partial frames allowed.
 
     Both are NULL on every point of a series shorter than N, so the schema is stable.
     """
-    n = F.count(F.lit(1)).over(_whole(store))
+    t = _trailing(points, windows, store)
     cols = []
-    v = F.col("v").cast("double")
     for size in windows:
-        long_enough = n >= size
-        cols.append(F.when(long_enough, F.avg(v).over(_last(size, store))).alias(f"ma_{size}"))
-        cols.append(F.when(long_enough, F.stddev_samp(v).over(_last(size, store))).alias(f"ma_{size}_std"))
-    return points.select(store, "day", "v", *cols)
+        long_enough = F.col("_n") >= size
+        cols.append(F.when(long_enough, _trailing_mean(size)).alias(f"ma_{size}"))
+        cols.append(F.when(long_enough, _trailing_std(size)).alias(f"ma_{size}_std"))
+    return t.select(store, "day", "v", *cols)
 
 
 def moving_average_full(points: DataFrame, windows: Sequence[int] = (7, 14, 30), store: str = STORE) -> DataFrame:
     """Trailing means over N points, NULL until the frame is full."""
-    v = F.col("v").cast("double")
-    cols = [
-        F.when(F.count(v).over(_last(size, store)) == size, F.avg(v).over(_last(size, store))).alias(f"ma_{size}")
-        for size in windows
-    ]
-    return points.select(store, "day", "v", *cols)
+    t = _trailing(points, windows, store)
+    cols = [F.when(F.col(f"_k{size}") == size, _trailing_mean(size)).alias(f"ma_{size}") for size in windows]
+    return t.select(store, "day", "v", *cols)
 
 
 def volatility(revenue: DataFrame, window: int = 30, store: str = STORE) -> DataFrame:
