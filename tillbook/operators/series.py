@@ -335,20 +335,13 @@ def seasonality_flag(points: DataFrame, store: str = STORE) -> DataFrame:
     """Seasonal when at least 3 months of year occur and the variance of the monthly means
     exceeds a tenth of the variance of the series."""
     v = F.col("v").cast("double")
-    monthly = points.groupBy(store, F.month("day").alias("_m")).agg(
-        F.avg(v).alias("_mean"), F.sum(v).alias("_s"), F.sum(v * v).alias("_ss"), F.count(F.lit(1)).alias("_n")
-    )
-    # var_samp(v) from the monthly partial sums, so the series is scanned once.
-    total_n = F.sum("_n")
-    total_s = F.sum("_s")
-    var_v = F.try_divide(F.sum("_ss") - total_s * total_s / total_n, total_n - 1)
+    monthly = points.groupBy(store, F.month("day").alias("_m")).agg(F.avg(v).alias("_mean"))
     per_store = monthly.groupBy(store).agg(
-        F.count(F.lit(1)).cast("int").alias("months"),
-        F.var_samp("_mean").alias("_var_means"),
-        var_v.alias("_var_v"),
+        F.count(F.lit(1)).cast("int").alias("months"), F.var_samp("_mean").alias("_var_means")
     )
+    spread = points.groupBy(store).agg(F.var_samp(v).alias("_var_v"))
     seasonal = (F.col("months") >= 3) & F.coalesce(F.col("_var_means") > 0.1 * F.col("_var_v"), F.lit(False))
-    return per_store.select(store, "months", seasonal.alias("seasonal"))
+    return per_store.join(spread, store).select(store, "months", seasonal.alias("seasonal"))
 
 
 def _classify(slope: Column, sigma: Column) -> tuple[Column, Column]:
