@@ -20,6 +20,7 @@ def weekday_number(ts: Column | str) -> Column:
 
 
 def weekday_name(ts: Column | str) -> Column:
+    """English weekday name, Monday first."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     return F.element_at(names, weekday_number(ts) + F.lit(1))
 

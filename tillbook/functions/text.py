@@ -43,6 +43,7 @@ def money_text(field: Column) -> Column:
 
 
 def parses_as_number(text: Column) -> Column:
+    """True when the text is a decimal number, optionally signed, with an optional exponent."""
     return F.coalesce(text.rlike(_NUMBER_RE), F.lit(False))
 
 
@@ -120,4 +121,5 @@ def clean_date(field: Column, year_range: tuple[int, int] = DEFAULT_YEAR_RANGE)
 
 
 def parses_as_date(field: Column) -> Column:
+    """True when the text fits one of the accepted date layouts and is a real date."""
     return parse_date_text(field).isNotNull()

@@ -34,6 +34,7 @@ LEDGER_FIELD_COLUMNS = ("date", "amount", *OPTIONAL_TEXT_COLUMNS)
 
 
 def file_name(path: Column) -> Column:
+    """The text after the last '/' of a path."""
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
@@ -64,6 +65,7 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_profile(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per landed file: name, suffix, size, distinct data lines and its header as written."""
     counts = lines.groupBy("file_id").agg(F.count_distinct("line_no").alias("row_count"))
     m = manifest(files).select("file_id", "file_name", "suffix", "size_bytes")
     return (
@@ -125,6 +127,7 @@ def lines_with_layout(files: DataFrame, lines: DataFrame, need: Sequence[str]) -
 
 
 def coerce_dates(files: DataFrame, lines: DataFrame, year_range: tuple[int, int] = (2000, 2030)) -> DataFrame:
+    """Per line of files with a date column: the field as stored and its cleaned timestamp."""
     rows = lines_with_layout(files, lines, ["date"])
     text = field_at("date_pos")
     return rows.select("file_id", "line_no", text.alias("date_text"), clean_date(text, year_range).alias("date"))
@@ -138,6 +141,7 @@ def _money_majority(rows: DataFrame, parsed: str) -> DataFrame:
 
 
 def coerce_money(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per line of files with an amount column: the field, its money value and the file's conversion decision."""
     rows = lines_with_layout(files, lines, ["amount"])
     text = field_at("amount_pos")
     parsed = rows.select("file_id", "line_no", text.alias("amount_text"), parse_money(text).alias("_parsed"))
@@ -159,6 +163,7 @@ def deduplicate_lines(lines: DataFrame) -> DataFrame:
 
 
 def missing_fill_mean(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per line of files with an amount column: the parsed amount, or the file's mean when missing."""
     rows = lines_with_layout(files, lines, ["amount"]).select(
         "file_id", "line_no", parse_number(field_at("amount_pos")).alias("_v")
     )
@@ -167,6 +172,7 @@ def missing_fill_mean(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def missing_fill_median(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per line of files with an amount column: the parsed amount, or the file's exact median when missing."""
     from tillbook.functions.stats import exact_quantiles
 
     rows = lines_with_layout(files, lines, ["amount"]).select(
@@ -177,6 +183,7 @@ def missing_fill_median(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def missing_fill_zero(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per line of files with date and amount: typed fields with missing amounts 0 and missing text '0'."""
     rows = lines_with_layout(files, lines, ["date", "amount"])
     amount = parse_money(field_at("amount_pos"))
     texts = []

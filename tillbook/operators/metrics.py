@@ -107,6 +107,7 @@ def category_metrics(ledger: DataFrame, category: str = "category", amount: str
 
 
 def ratios(ledger: DataFrame, amount: str = "amount") -> DataFrame:
+    """One row: revenue-to-expense ratio, mean inflow and outflow, variance, deviation and coefficient of variation."""
     a = F.col(amount)
     pos_sum = F.sum(F.when(a > 0, a))
     neg_sum = F.sum(F.when(a < 0, a))
@@ -346,6 +347,7 @@ def dimension_totals(
 
 
 def store_details(ledger: DataFrame, store: str = "store_location", date: str = "date", amount: str = "amount") -> DataFrame:
+    """Per store: total, count, mean, sample deviation, first and last date."""
     return (
         ledger.where(F.col(store).isNotNull())
         .groupBy(store)
@@ -399,6 +401,7 @@ def distinct_members(ledger: DataFrame, dimensions: Sequence[str] = ("category",
 
 
 def value_bounds(ledger: DataFrame, date: str = "date", amount: str = "amount") -> DataFrame:
+    """One row: smallest and largest amount and date."""
     return ledger.agg(
         F.min(amount).alias("min_amount"),
         F.max(amount).alias("max_amount"),
@@ -444,6 +447,7 @@ def store_month_heatmap(ledger: DataFrame, store: str = "store_location", date:
 
 
 def monthly_summary(ledger: DataFrame, date: str = "date", amount: str = "amount") -> DataFrame:
+    """One row: mean monthly revenue, expenses and net, best and worst month by revenue (ties to the earlier)."""
     monthly = monthly_pnl(ledger, date)
     return monthly.agg(
         F.avg(F.col("total_revenue").cast("double")).alias("mean_revenue"),
@@ -484,6 +488,7 @@ def monthly_growth(ledger: DataFrame, by: Sequence[str] = (), date: str = "date"
 
 
 def growth_summary(ledger: DataFrame, date: str = "date", amount: str = "amount") -> DataFrame:
+    """One row: mean monthly growth of amount and count, best and worst growth month (ties to the earlier)."""
     g = monthly_growth(ledger, (), date, amount)
     growth = F.col("amount_growth_rate")
     return g.agg(
@@ -495,6 +500,7 @@ def growth_summary(ledger: DataFrame, date: str = "date", amount: str = "amount"
 
 
 def seasonal_extremes(ledger: DataFrame, date: str = "date", amount: str = "amount") -> DataFrame:
+    """One row: best and worst month, month spread, best quarter, best and worst weekday by pooled sum."""
     base = (
         _calendar_parts(ledger, date)
         .groupBy("_month", "_wd")
@@ -532,6 +538,7 @@ def daily_totals(ledger: DataFrame, date: str = "date", amount: str = "amount")
 
 
 def weekend_effect(ledger: DataFrame, date: str = "date", amount: str = "amount") -> DataFrame:
+    """One row: mean daily total on weekends and on weekdays, their ratio and whether it is notable."""
     daily = daily_totals(ledger, date, amount)
     weekend = weekday_number(F.col("day")) >= 5
     t = F.col("total").cast("double")
@@ -550,6 +557,7 @@ def weekend_effect(ledger: DataFrame, date: str = "date", amount: str = "amount"
 
 
 def month_effect(ledger: DataFrame, date: str = "date", amount: str = "amount") -> DataFrame:
+    """One row: best and worst month of year by mean daily total and the spread of those means."""
     daily = daily_totals(ledger, date, amount)
     means = daily.groupBy(F.month("day").alias("_m")).agg(F.avg(F.col("total").cast("double")).alias("_mean"))
     mean_of_means = F.avg("_mean")

@@ -61,10 +61,12 @@ def daily_book(ledger: DataFrame, store: str = STORE, date: str = "date", amount
 
 
 def points_of(book: DataFrame, store: str = STORE) -> DataFrame:
+    """The signed daily series (store, day, v) of a daily book."""
     return book.select(store, "day", "v")
 
 
 def revenue_of(book: DataFrame, store: str = STORE) -> DataFrame:
+    """The daily revenue series (store, day, v) of a daily book, days with revenue only."""
     return book.where(F.col("rv").isNotNull()).select(store, "day", F.col("rv").alias("v"))
 
 
@@ -169,6 +171,7 @@ def volatility(revenue: DataFrame, window: int = 30, store: str = STORE) -> Data
 
 
 def rolling_volatility_full(revenue: DataFrame, window: int = 7, store: str = STORE) -> DataFrame:
+    """Returns and their trailing sample deviation over full windows of ``window`` points."""
     r = with_returns(revenue, store)
     frame = _last(window, store)
     return r.select(
@@ -228,6 +231,7 @@ def anomalies_iqr(points: DataFrame, threshold: float = 1.5, store: str = STORE)
 
 
 def anomalies_zscore(points: DataFrame, threshold: float = 1.5, store: str = STORE) -> DataFrame:
+    """Every point with its z-score and flag (above the threshold); no flags when the deviation is 0."""
     v = F.col("v").cast("double")
     stats = points.groupBy(store).agg(F.avg(v).alias("_m"), F.stddev_samp(v).alias("_s"))
     j = points.join(stats, store)
@@ -370,10 +374,12 @@ def _trend_card(fit: DataFrame, season: DataFrame, store: str) -> DataFrame:
 
 
 def trend_linear(points: DataFrame, store: str = STORE) -> DataFrame:
+    """Per store: direction, strength, slope, fit and seasonality of a least-squares line."""
     return _trend_card(linear_fit(points, store), seasonality_flag(points, store), store)
 
 
 def trend_quadratic(points: DataFrame, store: str = STORE) -> DataFrame:
+    """Per store: the same trend card from a least-squares quadratic."""
     return _trend_card(quadratic_fit(points, store), seasonality_flag(points, store), store)
 
 
@@ -395,6 +401,7 @@ def forecast_linear(points: DataFrame, periods: int = 30, store: str = STORE) ->
 
 
 def forecast_accuracy(points: DataFrame, periods: int = 30, store: str = STORE) -> DataFrame:
+    """Per store: in-sample MAE and RMSE, the 95% band and the forecast's mean, total and direction."""
     fit = linear_fit(points, store).where(F.col("n") >= 3)
     fc = forecast_linear(points, periods, store).groupBy(store).agg(
         F.avg("v_forecast").alias("forecast_mean"), F.sum("v_forecast").alias("forecast_total")
@@ -439,6 +446,7 @@ def student_t_two_sided(t: Column, dof: Column) -> Column:
 
 
 def trend_significance(points: DataFrame, store: str = STORE) -> DataFrame:
+    """Per store with at least 3 points: t statistic and two-sided p-value of the slope."""
     fit = linear_fit(points, store).where(F.col("n") >= 3)
     sxx = F.col("_var_x") * F.col("n")
     se = F.sqrt(F.col("ss_res") / (F.col("n") - 2) / sxx)
@@ -508,6 +516,7 @@ def seasonal_decomposition(filled: DataFrame, period: int = 7, min_days: int = 3
 
 
 def decomposition_strength(decomposed: DataFrame, store: str = STORE) -> DataFrame:
+    """Per store: trend and seasonal strength over the decomposed days, and the seasonal range."""
     used = decomposed.where(F.col("residual").isNotNull())
     strength = used.groupBy(store).agg(
         (1.0 - F.try_divide(F.var_pop("residual"), F.var_pop("v"))).alias("trend_strength"),
@@ -542,6 +551,7 @@ def risk_metrics(revenue: DataFrame, store: str = STORE) -> DataFrame:
 
 
 def risk_rating(metrics: DataFrame, store: str = STORE) -> DataFrame:
+    """Per store: risk, volatility and downside labels and warning flags."""
     av, dv, md = F.col("annual_vol"), F.col("daily_vol"), F.abs(F.col("max_drawdown"))
     return metrics.select(
         store,

@@ -28,6 +28,7 @@ _EXCEL_EPOCH = "1899-12-30"
 
 
 def base_name(path: Column) -> Column:
+    """The file name after the last '/'."""
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
@@ -55,6 +56,7 @@ def month_from_text(text: Column) -> Column:
 
 
 def first_sheet(cells: DataFrame) -> DataFrame:
+    """The cells of each workbook's first sheet."""
     return cells.where(F.col("sheet_idx") == 0)
 
 
@@ -230,6 +232,7 @@ def statement_summary(
 
 
 def sheet_listing(cells: DataFrame) -> DataFrame:
+    """One row per workbook and sheet position with the sheet's name."""
     return cells.select("source_file", "sheet_idx", "sheet").distinct()
 
 

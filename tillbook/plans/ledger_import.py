@@ -173,53 +173,64 @@ def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files with their suffix and whether the importer accepts them by type and size."""
     return cleaning.manifest(read_table(spark, data_dir, "import_files"))
 
 
 def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files with size, suffix, data line count and columns."""
     files, lines, _ = _inputs(spark, data_dir)
     return cleaning.file_profile(files, lines)
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safe column names for every header position of every landed file."""
     return cleaning.header_columns(read_table(spark, data_dir, "import_files"))
 
 
 def infer_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each column of each landed file holds dates."""
     files, lines, _ = _inputs(spark, data_dir)
     return cleaning.infer_date_columns(files, lines)
 
 
 def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date field of every landed line, parsed; failures and out-of-range years are NULL."""
     files, lines, _ = _inputs(spark, data_dir)
     return cleaning.coerce_dates(files, lines)
 
 
 def coerce_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amount field of every landed line as money, converted only where most of a file parses."""
     files, lines, _ = _inputs(spark, data_dir)
     return cleaning.coerce_money(files, lines)
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines without repeats within their file, keeping the first copy."""
     return cleaning.deduplicate_lines(read_table(spark, data_dir, "ledger_lines"))
 
 
 def missing_fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts of landed lines with missing ones filled by their file's mean."""
     files, lines, _ = _inputs(spark, data_dir)
     return cleaning.missing_fill_mean(files, lines)
 
 
 def missing_fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts of landed lines with missing ones filled by their file's exact median."""
     files, lines, _ = _inputs(spark, data_dir)
     return cleaning.missing_fill_median(files, lines)
 
 
 def missing_fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines with missing values replaced by zero, '0' for text, dates left missing."""
     files, lines, _ = _inputs(spark, data_dir)
     return cleaning.missing_fill_zero(files, lines)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: missing cells, duplicate lines, missing required columns and a score."""
     files, lines, _ = _inputs(spark, data_dir)
     return cleaning.quality_report(files, lines)
 

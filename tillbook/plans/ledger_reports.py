@@ -56,6 +56,7 @@ FROM ledger_entries GROUP BY 1
 
 
 def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: signed total, count, mean, extremes and share of the grand total (uncategorised rows included in it)."""
     return metrics.category_metrics(_ledger(spark, data_dir))
 
 
@@ -72,6 +73,7 @@ FROM g, t WHERE category IS NOT NULL
 
 
 def ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger-wide revenue-to-expense ratio, mean inflow and outflow, variance, deviation and coefficient of variation."""
     return metrics.ratios(_ledger(spark, data_dir))
 
 
@@ -88,6 +90,7 @@ FROM ledger_entries
 
 
 def seasonal_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, count and mean of amount by month of year, quarter and weekday, pooled over years."""
     return metrics.seasonal_metrics(_ledger(spark, data_dir))
 
 
@@ -101,6 +104,7 @@ SELECT 'day_of_week', dayname(date), CAST(sum(amount) AS DECIMAL(38,2)), count(*
 
 
 def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly revenue, mean monthly count and mean transaction against the default targets."""
     return metrics.target_attainment(_ledger(spark, data_dir))
 
 
@@ -117,6 +121,7 @@ SELECT metric, actual, target, actual - target AS variance, 100.0 * actual / tar
 
 
 def cycle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, deviation and count of amounts by hour (when the ledger has times), weekday, month and quarter."""
     return metrics.cycle_profile(_ledger(spark, data_dir))
 
 
@@ -155,6 +160,7 @@ FROM w
 
 
 def resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, count and mean per day, week, month and quarter, labelled by period start."""
     return metrics.resample(_ledger(spark, data_dir))
 
 
@@ -170,6 +176,7 @@ FROM u GROUP BY unit, period_start
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed total, count and mean for each known store and calendar day with rows."""
     return metrics.daily_series(_ledger(spark, data_dir))
 
 
@@ -181,6 +188,7 @@ FROM ledger_entries WHERE store_location IS NOT NULL AND store_location <> '' GR
 
 
 def dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net total, count, mean and share of the ledger total by category, store and payment method."""
     return metrics.dimension_totals(_ledger(spark, data_dir))
 
 
@@ -197,6 +205,7 @@ FROM g, t
 
 
 def store_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: total, count, mean and deviation of amounts with the first and last transaction."""
     return metrics.store_details(_ledger(spark, data_dir))
 
 
@@ -208,6 +217,7 @@ FROM ledger_entries WHERE store_location IS NOT NULL GROUP BY 1
 
 
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row comparison of stores: leader, count, mean total, efficiency, most active, highest mean and spread."""
     return metrics.store_scorecard(_ledger(spark, data_dir))
 
 
@@ -225,6 +235,7 @@ FROM s
 
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct categories and stores, as offered to filter choices."""
     return metrics.distinct_members(_ledger(spark, data_dir))
 
 
@@ -236,6 +247,7 @@ SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY
 
 
 def value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest amount and date of the ledger."""
     return metrics.value_bounds(_ledger(spark, data_dir))
 
 
@@ -245,6 +257,7 @@ SELECT min(amount) AS min_amount, max(amount) AS max_amount, min(date) AS min_da
 
 
 def top_store_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of the five stores with the largest net sum, zero on their inactive days."""
     return metrics.top_store_series(_ledger(spark, data_dir))
 
 
@@ -258,6 +271,7 @@ FROM days CROSS JOIN top LEFT JOIN d ON d.day = days.day AND d.store_location =
 
 
 def store_month_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net amount for every store and month of the ledger, zero where a store had no rows."""
     return metrics.store_month_heatmap(_ledger(spark, data_dir))
 
 
@@ -271,6 +285,7 @@ FROM s CROSS JOIN m LEFT JOIN t ON t.store_location = s.store_location AND t.mon
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly revenue, expenses and net income with the best and worst month by revenue."""
     return metrics.monthly_summary(_ledger(spark, data_dir))
 
 
@@ -285,6 +300,7 @@ FROM m
 
 
 def growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean month-over-month growth of amount and count with the best and worst growth months."""
     return metrics.growth_summary(_ledger(spark, data_dir))
 
 
@@ -302,6 +318,7 @@ FROM g
 
 
 def seasonal_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best and worst month, best quarter and best and worst weekday by pooled total."""
     return metrics.seasonal_extremes(_ledger(spark, data_dir))
 
 
@@ -320,6 +337,7 @@ SELECT CAST((SELECT k FROM m ORDER BY s DESC, k LIMIT 1) AS INTEGER) AS best_mon
 
 
 def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily total on weekends against weekdays, with their ratio."""
     return metrics.weekend_effect(_ledger(spark, data_dir))
 
 
@@ -335,6 +353,7 @@ FROM m
 
 
 def month_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily total per month of year, its best and worst month, and whether seasonality is strong."""
     return metrics.month_effect(_ledger(spark, data_dir))
 
 
@@ -350,10 +369,12 @@ FROM c
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of profit and loss, growth, store and category counts, concentration and revenue per day."""
     return metrics.executive_summary(_ledger(spark, data_dir))
 
 
 def top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten categories and stores by total, by count and by mean amount."""
     return metrics.top_groups(_ledger(spark, data_dir))
 
 
@@ -371,6 +392,7 @@ SELECT * FROM r WHERE rank <= 10
 
 
 def top_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the five largest categories in the total of categorised rows."""
     return metrics.top_concentration(_ledger(spark, data_dir))
 
 
@@ -403,6 +425,7 @@ WHERE date >= TIMESTAMP '2023-03-01' AND date < TIMESTAMP '2023-06-01'
 
 
 def ledger_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows of Harbor Point and Ash Hollow in the Fuel and Merchandise categories."""
     return filters.members(_ledger(spark, data_dir), stores=MEMBER_STORES, categories=MEMBER_CATEGORIES).select(*LEDGER_COLUMNS)
 
 
@@ -413,6 +436,7 @@ WHERE store_location IN ('Harbor Point', 'Ash Hollow') AND category IN ('Fuel',
 
 
 def ledger_amount_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel and Payroll rows with a signed amount between -500 and 500."""
     return filters.amount_range(_ledger(spark, data_dir), AMOUNT_CATEGORIES, AMOUNT_RANGE).select(*LEDGER_COLUMNS)
 
 
@@ -423,6 +447,7 @@ WHERE category IN ('Fuel', 'Payroll') AND amount BETWEEN -500.00 AND 500.00
 
 
 def known_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-quarter 2024 rows whose store is known (neither NULL nor empty)."""
     return filters.known_store_rows(_ledger(spark, data_dir), *KNOWN_STORE_RANGE).select(*LEDGER_COLUMNS)
 
 
@@ -433,6 +458,7 @@ WHERE date >= TIMESTAMP '2024-01-01' AND date < TIMESTAMP '2024-04-01' AND store
 
 
 def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 newest transactions, ranked newest first."""
     return filters.latest_transactions(_ledger(spark, data_dir), 1000)
 
 
@@ -445,10 +471,12 @@ FROM ledger_entries ORDER BY date DESC, id DESC LIMIT 1000
 # --- profiles ---------------------------------------------------------------
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count and share for each ledger column that has any."""
     return profiling.missing_profile(_ledger(spark, data_dir))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, sum, mean, deviation, extremes and exact quartiles of amounts."""
     return profiling.numeric_profile(_ledger(spark, data_dir))
 
 
@@ -462,6 +490,7 @@ FROM ledger_entries
 
 
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most frequent values and the exact distinct count of each ledger dimension."""
     return profiling.categorical_profile(_ledger(spark, data_dir))
 
 
@@ -478,10 +507,12 @@ SELECT r.dimension, rank, value, count, distinct_count FROM r JOIN d USING (dime
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of amount and of log10 of positive amounts."""
     return profiling.amount_histogram(_ledger(spark, data_dir))
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of amount per store: quartiles, whiskers and outlier count."""
     return profiling.box_summary(_ledger(spark, data_dir))
 
 
@@ -498,6 +529,7 @@ FROM ledger_entries e JOIN f ON e.store_location = f.store_location GROUP BY f.s
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger-wide IQR fences and the count, share and range of amounts outside them."""
     return profiling.outlier_summary(_ledger(spark, data_dir))
 
 
@@ -516,6 +548,7 @@ FROM o
 
 
 def top_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten IQR outliers with the largest signed amount."""
     out = profiling.top_outliers(_ledger(spark, data_dir), 10)
     return out.select("rank", "id", "date", "amount", "category", "store_location")
 
@@ -529,10 +562,12 @@ FROM o ORDER BY amount DESC, id LIMIT 10
 
 
 def calendar_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among amount and calendar parts of the date, ranked against amount."""
     return profiling.calendar_correlation(_ledger(spark, data_dir))
 
 
 def ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empirical cumulative distribution of amounts, one row per distinct amount."""
     return profiling.ecdf(_ledger(spark, data_dir))
 
 
@@ -543,9 +578,11 @@ SELECT amount, count, CAST(sum(count) OVER (ORDER BY amount) AS DOUBLE) / (SELEC
 
 
 def approx_store_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based amount quantiles per store, for stores too large for exact ones."""
     return profiling.approx_quantiles(_ledger(spark, data_dir))
 
 
 def approx_categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct counts of the ledger's text columns."""
     return profiling.approx_distinct_profile(_ledger(spark, data_dir))
 

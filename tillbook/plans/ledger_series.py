@@ -46,6 +46,7 @@ def _revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store daily series with every calendar day between the store's first and last day."""
     return series.calendar_fill(ledger(spark, data_dir))
 
 
@@ -79,6 +80,7 @@ FROM m WINDOW w AS (PARTITION BY store_location ORDER BY period)
 
 
 def moving_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store daily series with trailing means and deviations over 7, 30 and 90 points."""
     return series.moving_stats(_points(spark, data_dir), (7, 30, 90))
 
 
@@ -97,6 +99,7 @@ FROM p
 
 
 def moving_average_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store daily series with 7-, 14- and 30-point means where the window is full."""
     return series.moving_average_full(_points(spark, data_dir), (7, 14, 30))
 
 
@@ -111,6 +114,7 @@ FROM points
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store daily revenue returns with 30-point rolling volatility, variance and their running mean."""
     return series.volatility(_revenue(spark, data_dir), 30)
 
 
@@ -124,6 +128,7 @@ SELECT *, avg(volatility) OVER (PARTITION BY store_location ORDER BY day ROWS BE
 
 
 def rolling_volatility_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store 7-point deviation of daily revenue returns over full windows."""
     return series.rolling_volatility_full(_revenue(spark, data_dir), 7)
 
 
@@ -137,6 +142,7 @@ FROM ret
 
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store drawdown of daily revenue from its running peak."""
     return series.drawdown(_revenue(spark, data_dir))
 
 
@@ -151,10 +157,12 @@ SELECT store_location, day, idx AS "index", peak, (idx - peak) / peak AS drawdow
 
 
 def rolling_trend_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store 7-point correlation of the daily total with time."""
     return series.rolling_trend_correlation(_points(spark, data_dir), 7, 11)
 
 
 def anomalies_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store day with its interquartile anomaly flag and score."""
     return series.anomalies_iqr(_points(spark, data_dir))
 
 
@@ -171,6 +179,7 @@ FROM j
 
 
 def anomalies_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store day with its z-score anomaly flag and score."""
     return series.anomalies_zscore(_points(spark, data_dir))
 
 
@@ -183,18 +192,22 @@ SELECT store_location, day, v, coalesce(s <> 0 AND score > 1.5, false) AS is_ano
 
 
 def normal_vs_anomalous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: normal against anomalous days, with anomaly counts by weekday."""
     return series.normal_vs_anomalous(series.anomalies_iqr(_points(spark, data_dir)))
 
 
 def trend_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: least-squares line on scaled time, its direction, strength and fit."""
     return series.trend_linear(_points(spark, data_dir))
 
 
 def trend_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: least-squares quadratic, classified by its gradient at the start."""
     return series.trend_quadratic(_points(spark, data_dir))
 
 
 def seasonality_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: whether monthly means vary enough to call the series seasonal."""
     return series.seasonality_flag(_points(spark, data_dir))
 
 
@@ -208,6 +221,7 @@ SELECT store_location, months, coalesce(months >= 3 AND vm > 0.1 * vv, false) AS
 
 
 def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: the fitted line extended 30 calendar days past the last day."""
     return series.forecast_linear(_points(spark, data_dir), 30)
 
 
@@ -225,18 +239,22 @@ def trend_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: t-test of the linear slope with its two-sided p-value."""
     return series.trend_significance(_points(spark, data_dir))
 
 
 def moving_average_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and window: latest moving average, its change, direction and deviation."""
     return series.moving_average_signal(_points(spark, data_dir), (7, 30, 90))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: in-sample error of the line and a 95% band and summary of its forecast."""
     return series.forecast_accuracy(_points(spark, data_dir), 30)
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: weekly additive decomposition of the gap-filled daily series."""
     return series.seasonal_decomposition(series.calendar_fill(ledger(spark, data_dir)))
 
 
@@ -257,18 +275,22 @@ FROM t JOIN se ON se.store_location = t.store_location AND se.phase = t.phase
 
 
 def decomposition_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: strength of trend and of weekly seasonality from the decomposition."""
     return series.decomposition_strength(series.seasonal_decomposition(series.calendar_fill(ledger(spark, data_dir))))
 
 
 def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: volatility, value at risk, maximum drawdown and downside deviation of daily revenue."""
     return series.risk_metrics(series.revenue_of(_daily_book(spark, data_dir)))
 
 
 def risk_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: risk labels and warning flags from the revenue risk metrics."""
     return series.risk_rating(series.risk_metrics(series.revenue_of(_daily_book(spark, data_dir))))
 
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: autocorrelation of the daily series for lags up to twenty."""
     return series.autocorrelation(_points(spark, data_dir), 20)
 
 
@@ -286,10 +308,12 @@ SELECT store_location, lag, acf, CASE WHEN abs(acf) > 0.3 THEN 'strong' WHEN abs
 
 
 def stationarity_adf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: augmented Dickey-Fuller test with the lag chosen by AIC."""
     return spectral.stationarity_adf(_points(spark, data_dir))
 
 
 def periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: dominant cycles of the detrended daily series."""
     return spectral.periodicity(_points(spark, data_dir), 15)
 
 

@@ -28,6 +28,7 @@ STORE_TOTALS_ARGS = {"start": dt.date(2024, 1, 1), "end": dt.date(2024, 7, 1)}
 
 
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, columns and stored size of each stored table."""
     return sinks.table_inventory(spark, data_dir, STORED_TABLES)
 
 
@@ -38,6 +39,7 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full copy of the ledger in a new location, reconciled by row counts."""
     return sinks.snapshot(ledger(spark, data_dir), f"{new_run_dir(spark, 'ledger_snapshot')}/ledger_entries", "ledger_entries")
 
 
@@ -66,6 +68,7 @@ def ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger written as CSV with a header, read back."""
     src = ledger(spark, data_dir)
     path = f"{new_run_dir(spark, 'ledger_export_csv')}/csv"
     sinks.export_csv(src, path)
@@ -73,6 +76,7 @@ def ledger_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger written as JSON Lines, read back."""
     src = ledger(spark, data_dir)
     path = f"{new_run_dir(spark, 'ledger_export_json')}/json"
     sinks.export_json(src, path)

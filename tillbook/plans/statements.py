@@ -32,22 +32,27 @@ def _stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement workbook grids as long facts: one amount per store, month and account."""
     return ops.statement_facts(_cells(spark, data_dir), _stores(spark, data_dir))
 
 
 def statement_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks that yield no facts, with the first reason."""
     return ops.statement_rejects(_cells(spark, data_dir), _stores(spark, data_dir))
 
 
 def statement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year- and quarter-to-date totals per store and account against last year, as of 2024-08-15."""
     return ops.statement_summary(read_table(spark, data_dir, "income_statement"), SUMMARY_AS_OF)
 
 
 def sheet_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets of every statement workbook, in order."""
     return ops.sheet_listing(_cells(spark, data_dir))
 
 
 def workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first sheet of each workbook as a long table under its header row's names."""
     return ops.workbook_table(_cells(spark, data_dir))
 
 

@@ -44,6 +44,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an export of :func:`export_csv` back with the given schema."""
     return spark.read.schema(schema).options(**_CSV_OPTIONS, nullValue=_CSV_READ_NULL_TOKEN).csv(path)
 
 
@@ -53,6 +54,7 @@ def export_json(df: DataFrame, path: str) -> None:
 
 
 def read_json_export(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an export of :func:`export_json` back with the given schema."""
     return spark.read.schema(schema).option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT).json(path)
 
 

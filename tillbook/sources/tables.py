@@ -49,6 +49,7 @@ IMPORT_LOG_DDL = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a stored table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -58,6 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the stored ledger of a data folder."""
     return read_table(spark, data_dir, "ledger_entries")
 
 

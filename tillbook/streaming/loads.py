@@ -138,6 +138,7 @@ def _landing_glob(data_dir: str, name: str) -> str:
 
 
 def ledger_stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger import as a stream over arriving lines, into a fresh target."""
     from tillbook.session import new_run_dir
 
     return stream_ledger_import(
@@ -150,6 +151,7 @@ def ledger_stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement load as a stream over arriving cells, into a fresh target."""
     from tillbook.session import new_run_dir
 
     return stream_statement_load(
