@@ -2,9 +2,10 @@
 
 Both loads run the batch rules inside ``foreachBatch``:
 
-1. the micro-batch is staged under ``staged_*/batch=<id>`` with overwrite, so a
-   batch replayed after a failure replaces its own staging instead of adding
-   to it;
+1. the micro-batch is staged under ``stream/staged/batch=<id>`` with
+   overwrite, so a batch replayed after a failure replaces its own staging
+   instead of adding to it, together with a small index of the files (or
+   workbooks) it holds;
 2. a file (or workbook) is loaded once it has stopped growing: it received
    nothing in the current micro-batch and has not been loaded before.  Its
    rows are taken from the staging and passed to the batch code, which skips
@@ -29,7 +30,11 @@ from tillbook.plans.statements import LOADED_DDL, load_statements
 from tillbook.sources.tables import read_runs, read_table, table_path
 
 
-STAGED_LINES_DDL = "file_id BIGINT, line_no INT, fields ARRAY<STRING>, batch BIGINT"
+LINES_DDL = "file_id BIGINT, line_no INT, fields ARRAY<STRING>"
+CELLS_DDL = (
+    "source_file STRING, sheet_idx INT, sheet STRING, row_idx INT, col_idx INT, "
+    "text STRING, number DOUBLE, cell_type STRING"
+)
 
 
 def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
@@ -39,6 +44,45 @@ def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
     return reader.parquet(path)
 
 
+class _Staging:
+    """Micro-batches staged per batch id, with a small index of which keys each batch holds.
+
+    ``waiting`` reads only the index (one row per key and batch) and the
+    decisions already made; ``rows_of`` reads just the staged batches that hold
+    the requested keys, so a batch's work follows the keys it loads rather
+    than the whole history of the stream.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, key_type: str, row_ddl: str):
+        self.spark = spark
+        self.rows_path = f"{root}/staged"
+        self.index_path = f"{root}/staged_keys"
+        self.key = key
+        self.index_ddl = f"{key} {key_type}, batch BIGINT"
+        self.row_ddl = row_ddl + ", batch BIGINT"
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        batch.write.mode("overwrite").parquet(f"{self.rows_path}/batch={batch_id}")
+        keys = batch.select(self.key).distinct()
+        keys.write.mode("overwrite").parquet(f"{self.index_path}/batch={batch_id}")
+        return keys
+
+    def waiting(self, done: DataFrame, touched: DataFrame | None) -> DataFrame:
+        keys = read_runs(self.spark, self.index_path, self.index_ddl).select(self.key).distinct()
+        keys = keys.join(done, self.key, "left_anti")
+        return keys if touched is None else keys.join(touched, self.key, "left_anti")
+
+    def rows_of(self, ready: DataFrame) -> DataFrame:
+        index = read_runs(self.spark, self.index_path, self.index_ddl)
+        # The batch ids holding the ready keys: a short list of folder names.
+        batches = [r[0] for r in index.join(ready, self.key, "left_semi").select("batch").distinct().collect()]
+        if not batches:
+            return self.spark.createDataFrame([], self.row_ddl).drop("batch")
+        paths = [f"{self.rows_path}/batch={b}" for b in sorted(batches)]
+        staged = self.spark.read.schema(self.row_ddl).option("basePath", self.rows_path).parquet(*paths)
+        return staged.join(ready, self.key, "left_semi").drop("batch")
+
+
 def stream_ledger_import(
     spark: SparkSession,
     lines_path: str,
@@ -48,26 +92,21 @@ def stream_ledger_import(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Import landed lines as they arrive; returns every row the target ledger received."""
-    staged_path = f"{target_dir}/staged_lines"
-    decided_path = f"{target_dir}/rejects"
     schema = spark.read.parquet(lines_path).schema
+    staging = _Staging(spark, f"{target_dir}/stream", "file_id", "BIGINT", LINES_DDL)
 
-    def waiting_files(touched: DataFrame | None) -> DataFrame:
-        staged = read_runs(spark, staged_path, STAGED_LINES_DDL)
-        waiting = staged.select("file_id").distinct().join(
-            read_runs(spark, decided_path, DECISIONS_DDL).select("file_id"), "file_id", "left_anti"
-        )
-        return waiting if touched is None else waiting.join(touched, "file_id", "left_anti")
+    def decided() -> DataFrame:
+        return read_runs(spark, f"{target_dir}/rejects", DECISIONS_DDL).select("file_id")
 
     def load(ready: DataFrame) -> None:
+        ready = ready.cache()
         if ready.take(1):
-            staged = read_runs(spark, staged_path, STAGED_LINES_DDL).drop("batch")
-            lines = staged.join(ready, "file_id", "left_semi")
-            import_ledger_files(spark, files, lines, log, target_dir, decide_for=ready)
+            import_ledger_files(spark, files, staging.rows_of(ready), log, target_dir, decide_for=ready)
+        ready.unpersist()
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged_path}/batch={batch_id}")
-        load(waiting_files(batch.select("file_id").distinct()))
+        touched = staging.add(batch.select("file_id", "line_no", "fields"), batch_id)
+        load(staging.waiting(decided(), touched))
 
     query = (
         _stream(spark, lines_path, schema, max_files_per_trigger)
@@ -78,7 +117,7 @@ def stream_ledger_import(
     )
     query.awaitTermination()
     # Everything that has landed is staged: load the files still waiting.
-    load(waiting_files(None))
+    load(staging.waiting(decided(), None))
     return read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL).select(
         "file_id", "date", "amount", "category", "subcategory", "description", "store_location", "payment_method"
     )
@@ -93,30 +132,24 @@ def stream_statement_load(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Load statement workbooks as their cells arrive; returns every row inserted into the target."""
-    staged_path = f"{target_dir}/staged_cells"
-    done_path = f"{target_dir}/loaded_workbooks"
     schema = spark.read.parquet(cells_path).schema
-    staged_ddl = schema.simpleString()[len("struct<"):-1].replace(":", " ") + ", batch BIGINT"
+    staging = _Staging(spark, f"{target_dir}/stream", "source_file", "STRING", CELLS_DDL)
+    done_path = f"{target_dir}/loaded_workbooks"
 
-    def waiting_workbooks(touched: DataFrame | None) -> DataFrame:
-        staged = read_runs(spark, staged_path, staged_ddl)
-        waiting = staged.select("source_file").distinct().join(
-            read_runs(spark, done_path, "source_file STRING, step STRING").select("source_file"), "source_file", "left_anti"
-        )
-        return waiting if touched is None else waiting.join(touched, "source_file", "left_anti")
+    def loaded() -> DataFrame:
+        return read_runs(spark, done_path, "source_file STRING, step STRING").select("source_file")
 
     def load(ready: DataFrame, tag: str) -> None:
         ready = ready.cache()
         if ready.take(1):
-            staged = read_runs(spark, staged_path, staged_ddl).drop("batch")
-            cells = staged.join(ready, "source_file", "left_semi")
-            load_statements(spark, cells, store_map, income, target_dir)
+            load_statements(spark, staging.rows_of(ready), store_map, income, target_dir)
             ready.write.mode("overwrite").parquet(f"{done_path}/step={tag}")
         ready.unpersist()
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged_path}/batch={batch_id}")
-        load(waiting_workbooks(batch.select("source_file").distinct()), f"batch-{batch_id}")
+        cols = [c.split(" ")[0] for c in CELLS_DDL.split(", ")]
+        touched = staging.add(batch.select(*cols), batch_id)
+        load(staging.waiting(loaded(), touched), f"batch-{batch_id}")
 
     query = (
         _stream(spark, cells_path, schema, max_files_per_trigger)
@@ -126,7 +159,7 @@ def stream_statement_load(
         .start()
     )
     query.awaitTermination()
-    load(waiting_workbooks(None), f"final-{uuid.uuid4().hex[:8]}")
+    load(staging.waiting(loaded(), None), f"final-{uuid.uuid4().hex[:8]}")
     return read_runs(spark, f"{target_dir}/income_statement", LOADED_DDL).select(
         "pc_number", "statement_date", "category", "account", "amount"
     )
