@@ -8,6 +8,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_match, data_root, duck_rows
 from tillbook.operators import statements as ops
@@ -57,10 +58,11 @@ def brute_force_facts(data_dir):
     out = []
     for f, grid in grids.items():
         name = f.rsplit("/", 1)[-1]
-        m = re.search(r"\d{4} (.*?) Income", name)
-        if not m:
+        found = [m.group(1) for m in re.finditer(r"(?=\d{4} (.*?) Income)", name)]
+        if not found:
             continue
-        pc = store_of.get(m.group(1).lower().replace(" ", "").replace("-", ""))
+        shortest = min(found, key=lambda t: (len(t), t))
+        pc = store_of.get(shortest.lower().replace(" ", "").replace("-", ""))
         if pc is None:
             continue
         header = None
@@ -141,6 +143,10 @@ def test_fixture_grid(spark):
     assert sum(1 for r in facts if r["is_subtotal"]) == 5
     assert {r["pc_number"] for r in facts} == {"000101"}
     assert ops.statement_rejects(cells, store_map).count() == 0
+    keys = spark.createDataFrame(
+        [("2023 2024 North-Gate Income Statement.xlsx",), ("Report 2024 A Income 2025 BB Income.xlsx",), ("P&L 2024.xlsx",)], "source_file string"
+    ).select(ops.store_key(F.col("source_file")).alias("k"))
+    assert [r["k"] for r in keys.collect()] == ["northgate", "a", None]
     unknown = spark.createDataFrame([("southgate", "000102")], "store_key string, pc_number string")
     assert [tuple(r) for r in ops.statement_rejects(cells, unknown).collect()] == [(f, "unknown_store")]
 

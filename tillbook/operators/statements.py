@@ -33,11 +33,19 @@ def base_name(path: Column) -> Column:
 
 
 def store_key(source_file: Column) -> Column:
-    """Text between a four-digit number + space and ' Income', lower-cased, without spaces or
-    hyphens; NULL when the name has no such part."""
-    raw = F.regexp_extract(base_name(source_file), r"\d{4} (.*?) Income", 1)
-    key = F.translate(F.lower(raw), " -", "")
-    return F.when(base_name(source_file).rlike(r"\d{4} (.*?) Income"), key)
+    """The shortest text between a four-digit number + space and ' Income' in the file name,
+    lower-cased, without spaces or hyphens; NULL when the name has no such part.
+
+    A lookahead match is tried at every position, so overlapping candidates
+    are all seen before the shortest is taken.
+    """
+    name = base_name(source_file)
+    candidates = F.regexp_extract_all(name, F.lit(r"(?=\d{4} (.*?) Income)"), 1)
+    shortest = F.element_at(
+        F.sort_array(F.transform(candidates, lambda c: F.struct(F.length(c).alias("n"), c.alias("text")))), 1
+    )["text"]
+    key = F.translate(F.lower(shortest), " -", "")
+    return F.when(F.size(candidates) > 0, key)
 
 
 def excel_day(number: Column) -> Column:
