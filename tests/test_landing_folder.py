@@ -55,3 +55,20 @@ def test_landing_folder_round_trip(spark, tmp_path):
     imported_ids = set(by_file)
     assert quoted_id in imported_ids
     assert len(imported_ids & {first["file_id"], again["file_id"]}) == 1
+
+
+def test_oversized_files_are_listed_but_not_read(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _write(landing, "small.csv", "date,amount\n2024-01-01,1.00\n")
+    _write(landing, "large.csv", "date,amount\n" + "2024-01-01,1.00\n" * 50)
+    files, lines = landed_tables(spark, landing, max_bytes=100)
+    by_path = {r["path"]: r for r in files.collect()}
+    assert by_path["small.csv"]["sha256"] is not None
+    assert by_path["large.csv"]["sha256"] is None and by_path["large.csv"]["size_bytes"] > 100
+
+    from tillbook.operators import importing
+
+    log = spark.createDataFrame([], "id bigint, filename string, file_hash string, import_date timestamp_ntz, rows_imported bigint, status string")
+    done = importing.imported_hashes(log)
+    accepted = importing.accept_files(files, done, max_bytes=100)
+    assert [r["path"] for r in accepted.collect()] == ["small.csv"]
