@@ -5,7 +5,9 @@ with a partial aggregate.  A series then has at most one row per day of the
 ledger's span, whatever the number of transactions, so every window below is
 partitioned by store and bounded by the calendar.  Windows count points, not
 calendar days; the gap-filled series of :func:`calendar_fill` gives day
-windows where those are wanted.
+windows where those are wanted.  The series key is one column (``store``);
+several keys are combined into one column first (for example with
+``concat_ws``).
 """
 
 from __future__ import annotations
