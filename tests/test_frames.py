@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillbook.operators import frames
 from tillbook.sources import sinks
@@ -66,3 +67,23 @@ def test_write_ledger_conforms_and_refuses_missing_amounts(spark, tmp_path):
         sinks.write_ledger(bad, str(tmp_path / "bad"))
     with pytest.raises(ValueError):
         sinks.write_ledger(spark.createDataFrame([(1,)], "extra int"), str(tmp_path / "x"))
+
+
+def test_stacking_and_pivot(spark):
+    from tillbook.operators import metrics
+
+    a = spark.createDataFrame([("2024-01", 1.0)], "period string, total double")
+    b = spark.createDataFrame([("2024-02", 2.0)], "period string, total double")
+    stacked = frames.stack_reports({"north": a, "south": b}).collect()
+    assert [tuple(r) for r in stacked] == [("north", "2024-01", 1.0), ("south", "2024-02", 2.0)]
+    wide = spark.createDataFrame([("x", 1, "p")], "a string, b int, extra string")
+    narrow = spark.createDataFrame([(2, "y")], "b int, a string")
+    rows = sorted(tuple(r) for r in frames.union_batches([wide, narrow]).collect())
+    assert rows == [("x", 1, "p"), ("y", 2, None)]
+    # Made-up sales by store and weekday; one pair is missing and must come back as 0.
+    sales = spark.createDataFrame(
+        [("A", "Mon", "10.00"), ("A", "Tue", "5.50"), ("B", "Mon", "1.25"), ("B", "Mon", "1.25"), (None, "Wed", "9.00")],
+        "store string, wd string, amount string",
+    ).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    got = {(r["store"], r["wd"]): float(r["total"]) for r in metrics.pivot_sum(sales, "store", "wd", "amount").collect()}
+    assert got == {("A", "Mon"): 10.0, ("A", "Tue"): 5.5, ("A", "Wed"): 0.0, ("B", "Mon"): 2.5, ("B", "Tue"): 0.0, ("B", "Wed"): 0.0}

@@ -119,3 +119,24 @@ def quality_report(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) ->
         missing_col.alias("missing_required"),
         score.alias("score"),
     )
+
+
+def stack_reports(reports: dict[str, DataFrame], label: str = "report") -> DataFrame:
+    """UNION ALL of same-shaped reports, each tagged with its name in a ``label`` column."""
+    parts = [df.withColumn(label, F.lit(name)) for name, df in reports.items()]
+    if not parts:
+        raise ValueError("no reports to stack")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(label, *[c for c in out.columns if c != label])
+
+
+def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL by column name; columns a batch lacks are NULL in its rows."""
+    if not batches:
+        raise ValueError("no batches to stack")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

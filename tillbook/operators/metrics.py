@@ -430,20 +430,29 @@ def top_store_series(ledger: DataFrame, k: int = 5, store: str = "store_location
     )
 
 
-def store_month_heatmap(ledger: DataFrame, store: str = "store_location", date: str = "date", amount: str = "amount") -> DataFrame:
-    """Net amount for every store and every month present in the ledger, 0 when a store has none.
+def pivot_sum(df: DataFrame, row: str, col: str, value: str) -> DataFrame:
+    """Sum of ``value`` for every pair of a present ``row`` value and a present ``col`` value,
+    0 where the pair has no rows; long form (row, col, total).
 
-    Months form a short calendar list (one per month of the ledger's span), so
-    it is gathered into one array and exploded per store.
+    The column values are gathered into one array by an aggregate and exploded
+    per row value, so the grid is built without a cross join; it is meant for
+    column keys with few values (months, weekdays, categories).
     """
-    with_month = ledger.select(store, month_label(date).alias("month"), amount)
-    sums = with_month.where(F.col(store).isNotNull()).groupBy(store, "month").agg(money_sum(amount).alias("total"))
-    months = with_month.select("month").distinct().agg(F.collect_list("month").alias("_months"))
-    stores = sums.select(store).distinct()
-    grid = attach_one_row(stores, months).select(store, F.explode("_months").alias("month"))
-    return grid.join(sums, [store, "month"], "left").select(
-        store, "month", F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,2)")).alias("total")
+    sums = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(row, col).agg(
+        F.sum(value).cast("decimal(38,2)").alias("total")
     )
+    col_values = df.where(F.col(col).isNotNull()).select(col).distinct().agg(F.collect_list(col).alias("_cols"))
+    row_values = df.where(F.col(row).isNotNull()).select(row).distinct()
+    grid = attach_one_row(row_values, col_values).select(row, F.explode("_cols").alias(col))
+    return grid.join(sums, [row, col], "left").select(
+        row, col, F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,2)")).alias("total")
+    )
+
+
+def store_month_heatmap(ledger: DataFrame, store: str = "store_location", date: str = "date", amount: str = "amount") -> DataFrame:
+    """Net amount for every store and every month present in the ledger, 0 when a store has none."""
+    with_month = ledger.select(store, month_label(date).alias("month"), amount)
+    return pivot_sum(with_month, store, "month", amount)
 
 
 def monthly_summary(ledger: DataFrame, date: str = "date", amount: str = "amount") -> DataFrame:
