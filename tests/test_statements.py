@@ -189,3 +189,28 @@ def test_load_inserts_the_first_fact_of_each_new_key(spark, tmp_path, folder):
         str(tmp_path / "load"),
     ).collect()
     assert sorted((tuple(r) for r in got), key=repr) == sorted(want, key=repr)
+
+
+def test_summary_windows_on_leap_day_and_quarter_start(spark):
+    import datetime as _dt
+    import decimal as _dec
+
+    # Made-up statement rows: one account over two years, a repeated row and an uncategorised row.
+    rows = [(d, amt) for d, amt in [
+        (_dt.date(2023, 1, 31), 1), (_dt.date(2023, 2, 28), 2), (_dt.date(2023, 3, 31), 4),
+        (_dt.date(2024, 1, 31), 8), (_dt.date(2024, 2, 29), 16), (_dt.date(2024, 3, 31), 32),
+    ]]
+    data = [("000101", d, "Sales", "Fuel", _dec.Decimal(a)) for d, a in rows]
+    data.append(("000101", _dt.date(2024, 1, 31), "Sales", "Fuel", _dec.Decimal(8)))
+    data.append(("000101", _dt.date(2024, 1, 31), None, "Fuel", _dec.Decimal(100)))
+    income = spark.createDataFrame(data, "pc_number string, statement_date date, category string, account string, amount decimal(18,2)")
+
+    def summary(as_of, like_for_like=True):
+        out = ops.statement_summary(income, as_of, like_for_like).collect()
+        assert len(out) == 1
+        r = out[0]
+        return [int(r[c]) for c in ("ytd", "qtd", "ly_ytd", "ly_qtd")]
+
+    assert summary("2024-02-29") == [32, 32, 3, 3]
+    assert summary("2024-02-29", like_for_like=False) == [32, 32, 7, 7]
+    assert summary("2024-04-01") == [64, 0, 7, 0]
