@@ -214,3 +214,26 @@ def test_summary_windows_on_leap_day_and_quarter_start(spark):
     assert summary("2024-02-29") == [32, 32, 3, 3]
     assert summary("2024-02-29", like_for_like=False) == [32, 32, 7, 7]
     assert summary("2024-04-01") == [64, 0, 7, 0]
+
+
+def test_insert_if_absent_keys(spark):
+    import datetime as _dt
+    import decimal as _dec
+
+    d = _dt.date(2024, 1, 31)
+    # Made-up facts: a key twice in the batch (under two categories), a key already loaded, a new key.
+    facts = spark.createDataFrame(
+        [
+            ("b.xlsx", 5, "000101", d, "Sales", "Fuel", _dec.Decimal("2.00"), False),
+            ("a.xlsx", 9, "000101", d, "Other Income (Expenses)", "Fuel", _dec.Decimal("1.00"), False),
+            ("a.xlsx", 3, "000101", d, "Sales", "Car Wash", _dec.Decimal("3.00"), False),
+            ("a.xlsx", 4, "000102", d, "Sales", "Fuel", _dec.Decimal("4.00"), False),
+        ],
+        "source_file string, row_idx int, pc_number string, statement_date date, category string, account string, amount decimal(18,2), is_subtotal boolean",
+    )
+    existing = spark.createDataFrame(
+        [("000101", d, "Sales", "Car Wash", _dec.Decimal("9.00"))],
+        "pc_number string, statement_date date, category string, account string, amount decimal(18,2)",
+    )
+    got = sorted((r["pc_number"], r["account"], r["category"], str(r["amount"])) for r in ops.new_statement_rows(facts, existing).collect())
+    assert got == [("000101", "Fuel", "Other Income (Expenses)", "1.00"), ("000102", "Fuel", "Sales", "4.00")]
