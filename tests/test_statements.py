@@ -237,3 +237,37 @@ def test_insert_if_absent_keys(spark):
     )
     got = sorted((r["pc_number"], r["account"], r["category"], str(r["amount"])) for r in ops.new_statement_rows(facts, existing).collect())
     assert got == [("000101", "Fuel", "Other Income (Expenses)", "1.00"), ("000102", "Fuel", "Sales", "4.00")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_rejects_match_brute_force(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    _, stores = duck_rows(data_dir, "SELECT store_key FROM store_map")
+    keys = {k for (k,) in stores}
+    _, cells = duck_rows(data_dir, "SELECT source_file, sheet_idx, row_idx, text, cell_type FROM statement_cells")
+    with_facts = {f[0] for f in brute_force_facts(data_dir)}
+    by_file = {}
+    for f, sheet, r, t, k in cells:
+        by_file.setdefault(f, []).append((sheet, r, t, k))
+    want = {}
+    for f, cs in by_file.items():
+        if f in with_facts:
+            continue
+        found = [m.group(1) for m in re.finditer(r"(?=\d{4} (.*?) Income)", f.rsplit("/", 1)[-1])]
+        key = min(found, key=lambda t: (len(t), t)).lower().replace(" ", "").replace("-", "") if found else None
+        header = any(
+            sum(1 for s, rr, t, k in cs if s == 0 and rr == r and ((t is not None and re.search(r"\d{2}/\d{2}/\d{2}", t)) or k == "date")) >= 5
+            for r in range(10)
+        )
+        if all(k == "error" for _, _, _, k in cs):
+            want[f] = "unreadable"
+        elif key is None:
+            want[f] = "no_store_key"
+        elif key not in keys:
+            want[f] = "unknown_store"
+        elif not header:
+            want[f] = "no_header"
+        else:
+            want[f] = "no_facts"
+    got = {r["source_file"]: r["reason"] for r in statements.statement_rejects(spark, data_dir).collect()}
+    assert got == want
