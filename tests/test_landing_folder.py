@@ -72,3 +72,19 @@ def test_oversized_files_are_listed_but_not_read(spark, tmp_path):
     done = importing.imported_hashes(log)
     accepted = importing.accept_files(files, done, max_bytes=100)
     assert [r["path"] for r in accepted.collect()] == ["small.csv"]
+
+
+def test_files_with_columns_in_different_orders(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    # Made-up deliveries of the same rows with their columns in different orders.
+    _write(landing, "one.csv", "Date,Amount,Category\n2024-05-01,2.50,Fuel\n2024-05-02,(1.00),Rent\n")
+    _write(landing, "two.csv", "category,AMOUNT, date \nFuel,2.50,2024-05-01\nRent,(1.00),2024-05-02\n")
+    files, lines = landed_tables(spark, landing)
+    log = spark.createDataFrame([], "id bigint, filename string, file_hash string, import_date timestamp_ntz, rows_imported bigint, status string")
+    rows = import_ledger_files(spark, files, lines, log, str(tmp_path / "target")).collect()
+    per_file = {}
+    for r in rows:
+        per_file.setdefault(r["file_id"], set()).add((r["date"], str(r["amount"]), r["category"]))
+    assert len(per_file) == 2
+    a, b = per_file.values()
+    assert a == b and len(a) == 2
