@@ -170,3 +170,35 @@ def test_audit_and_rejects_agree_with_the_import(spark, sf_dir):
     assert {r["status"] for r in audit} == {"completed"}
     _, files = duck_rows(sf_dir, "SELECT count(*) FROM import_files")
     assert len(decisions) == files[0][0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quality_report_matches_brute_force(spark, folder):
+    import os
+
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    _, files = duck_rows(data_dir, "SELECT file_id, header FROM import_files")
+    _, lines = duck_rows(data_dir, "SELECT DISTINCT ON (file_id, line_no) file_id, line_no, fields FROM ledger_lines")
+    header = dict(files)
+    by_file = {}
+    for fid, _, fields in lines:
+        by_file.setdefault(fid, []).append(tuple(fields))
+    want = {}
+    for fid, rows in by_file.items():
+        cols = len(header[fid])
+        nulls = sum(1 for row in rows for x in row if x is None or x in MISSING)
+        dups = len(rows) - len(set(rows))
+        names = [_norm(h) for h in header[fid]]
+        missing = [r for r in ("date", "amount", "category") if r not in names]
+        raw = 100 - 100 * (nulls + dups * cols) / (len(rows) * cols)
+        score = float(decimal.Decimal(repr(max(0.0, raw))).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP))
+        want[fid] = (len(rows), cols, nulls, dups, missing, score)
+    got = {r["file_id"]: (r["rows"], r["cols"], r["null_cells"], r["duplicate_rows"], r["missing_required"], r["score"])
+           for r in ledger_import.quality_report(spark, data_dir).collect()}
+    assert got.keys() == want.keys()
+    for fid in want:
+        g, w = got[fid], want[fid]
+        assert g[:5] == w[:5], (fid, g, w)
+        assert abs(g[5] - w[5]) < 0.011, (fid, g, w)

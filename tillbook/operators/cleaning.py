@@ -243,8 +243,9 @@ def quality_report(files: DataFrame, lines: DataFrame) -> DataFrame:
     required = F.array(*[F.lit(r) for r in REQUIRED_COLUMNS])
     names_or_empty = F.coalesce(F.col("_names"), F.array().cast("array<string>"))
     missing_required = F.filter(required, lambda r: ~F.array_contains(names_or_empty, r))
-    raw = 100.0 - 100.0 * (F.col("null_cells") + dup * F.col("cols")) / (F.col("rows") * F.col("cols"))
-    score = F.round(F.greatest(F.lit(0.0), raw).cast("decimal(20,10)"), 2).cast("double")
+    penalty = F.try_divide((F.col("null_cells") + dup * F.col("cols")).cast("double"), (F.col("rows") * F.col("cols")).cast("double"))
+    raw = 100.0 - 100.0 * penalty
+    score = F.coalesce(F.round(F.greatest(F.lit(0.0), raw).cast("decimal(20,10)"), 2).cast("double"), F.lit(0.0))
     return j.select(
         "file_id",
         "rows",
