@@ -202,3 +202,88 @@ def test_quality_report_matches_brute_force(spark, folder):
         g, w = got[fid], want[fid]
         assert g[:5] == w[:5], (fid, g, w)
         assert abs(g[5] - w[5]) < 0.011, (fid, g, w)
+
+
+def _layouts(data_dir):
+    _, files = duck_rows(data_dir, "SELECT file_id, header FROM import_files")
+    _, lines = duck_rows(data_dir, "SELECT DISTINCT ON (file_id, line_no) file_id, line_no, fields FROM ledger_lines")
+    names = {}
+    for fid, header in files:
+        seen, out = {}, []
+        for h in header:
+            b = _norm(h)
+            seen[b] = seen.get(b, 0) + 1
+            out.append(b if seen[b] == 1 else f"{b}_{seen[b]}")
+        names[fid] = out
+    return names, lines
+
+
+def _plain(s):
+    return s is not None and re.match(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$", s.strip()) is not None
+
+
+def test_field_jobs_match_brute_force(spark, sf_dir):
+    names, lines = _layouts(sf_dir)
+    rows = {}
+    for fid, no, fields in lines:
+        rows.setdefault(fid, []).append((no, dict(zip(names[fid], fields))))
+
+    got = {(r["file_id"], r["line_no"]): r["date"] for r in ledger_import.coerce_dates(spark, sf_dir).collect()}
+    want = {(f, n): _date(rec["date"]) for f, rs in rows.items() if "date" in names[f] for n, rec in rs}
+    assert got == want
+
+    got = {(r["file_id"], r["line_no"]): (r["amount"], r["converted"]) for r in ledger_import.coerce_money(spark, sf_dir).collect()}
+    want = {}
+    for f, rs in rows.items():
+        if "amount" not in names[f]:
+            continue
+        parsed = {n: _money(rec["amount"]) for n, rec in rs}
+        conv = sum(v is not None for v in parsed.values()) * 2 > len(parsed)
+        for n, v in parsed.items():
+            want[(f, n)] = (v if conv else None, conv)
+    assert got == want
+
+    got = {(r["file_id"], r["line_no"]): r["amount"] for r in ledger_import.missing_fill_mean(spark, sf_dir).collect()}
+    for f, rs in rows.items():
+        if "amount" not in names[f]:
+            continue
+        vals = {n: (float(_money(rec["amount"])) if _money(rec["amount"]) is not None else None) for n, rec in rs}
+        present = [v for v in vals.values() if v is not None]
+        fill = sum(present) / len(present) if present else None
+        for n, v in vals.items():
+            g, w = got[(f, n)], (v if v is not None else fill)
+            assert (g is None and w is None) or abs(g - w) < 1e-6 * max(1.0, abs(w))
+
+    got = {(r["file_id"], r["line_no"]): r for r in ledger_import.missing_fill_zero(spark, sf_dir).collect()}
+    for f, rs in rows.items():
+        if "amount" not in names[f] or "date" not in names[f]:
+            continue
+        for n, rec in rs:
+            r = got[(f, n)]
+            assert r["date"] == _date(rec["date"])
+            assert r["amount"] == (_money(rec["amount"]) if _money(rec["amount"]) is not None else decimal.Decimal("0.00"))
+            for c in TEXT_COLS:
+                v = rec.get(c)
+                assert r[c] == ("0" if v is None or v in MISSING else v)
+
+    got = {(r["file_id"], r["position"]): r["is_date"] for r in ledger_import.infer_date_columns(spark, sf_dir).collect()}
+    for f, cols in names.items():
+        for i, name in enumerate(cols):
+            values = [fields[i] if i < len(fields) else None for fid, _, fields in lines if fid == f]
+            present = [v for v in values if v is not None and v not in MISSING]
+            numeric = all(_plain(v) for v in present)
+            by_name = bool({"date", "time", "created", "updated"} & set(name.split("_")))
+            by_values = bool(present) and all(_date_any_year(v) is not None for v in present)
+            assert got[(f, i)] == ((not numeric) and (by_name or by_values)), (f, i, name)
+
+
+def _date_any_year(s):
+    t = s.strip()
+    for rx, fmt in ((r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "%Y-%m-%d %H:%M:%S"), (r"^\d{4}-\d{2}-\d{2}$", "%Y-%m-%d"),
+                    (r"^\d{1,2}/\d{1,2}/\d{4}$", "%m/%d/%Y"), (r"^\d{2}/\d{2}/\d{2}$", "%m/%d/%y")):
+        if re.match(rx, t):
+            try:
+                return dt.datetime.strptime(t, fmt)
+            except ValueError:
+                return None
+    return None
