@@ -287,3 +287,15 @@ def _date_any_year(s):
             except ValueError:
                 return None
     return None
+
+
+def test_clean_report_matches_brute_force(spark, sf_dir):
+    kept = {}
+    for row in brute_force_import(sf_dir):
+        kept[row[0]] = kept.get(row[0], 0) + 1
+    _, lines = duck_rows(sf_dir, "SELECT file_id, count(DISTINCT line_no) FROM ledger_lines GROUP BY 1")
+    rows_in = dict(lines)
+    got = {r["file_id"]: (r["rows_in"], r["rows_out"], r["rows_removed"]) for r in ledger_import.clean_report(spark, sf_dir).collect()}
+    for fid, n_out in kept.items():
+        assert got[fid] == (rows_in[fid], n_out, rows_in[fid] - n_out)
+    assert all(v[1] == kept.get(fid, 0) for fid, v in got.items())
