@@ -179,3 +179,17 @@ def test_normal_vs_anomalous_and_missing_profile(spark, sf_dir, points):
     want = {c: int(frame[c].isna().sum()) for c in cols if frame[c].isna().any()}
     got = {r["column_name"]: r["null_count"] for r in ledger_reports.missing_profile(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_rolling_trend_correlation(spark, sf_dir, points):
+    got = {(r["store_location"], r["day"]): r["corr"] for r in ledger_series.rolling_trend_correlation(spark, sf_dir).collect()}
+    for store, g in list(points.groupby("store_location"))[:25]:
+        v = g["v"].to_numpy()
+        days = list(g["day"])
+        for i, day in enumerate(days):
+            want = None
+            if len(v) >= 11 and i >= 6:
+                window = v[i - 6 : i + 1]
+                if window.std() > 0:
+                    want = float(np.corrcoef(window, np.arange(7))[0, 1])
+            assert _close(got[(store, day)], want, rel=1e-6, abs_tol=1e-9), (store, day)
