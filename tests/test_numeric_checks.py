@@ -193,3 +193,20 @@ def test_rolling_trend_correlation(spark, sf_dir, points):
                 if window.std() > 0:
                     want = float(np.corrcoef(window, np.arange(7))[0, 1])
             assert _close(got[(store, day)], want, rel=1e-6, abs_tol=1e-9), (store, day)
+
+
+def test_series_report_agrees_with_its_parts(spark, sf_dir):
+    report = {r["store_location"]: r for r in ledger_series.series_report(spark, sf_dir).collect()}
+    trend = {r["store_location"]: r for r in ledger_series.trend_linear(spark, sf_dir).collect()}
+    flagged = pd.DataFrame([r.asDict() for r in ledger_series.anomalies_iqr(spark, sf_dir).collect()])
+    acf = {r["store_location"]: r["strength"] for r in ledger_series.autocorrelation(spark, sf_dir).collect() if r["lag"] == 1}
+    risk = {r["store_location"]: r["risk_level"] for r in ledger_series.risk_rating(spark, sf_dir).collect()}
+    counts = flagged.groupby("store_location")["day"].count()
+    assert set(report) == {s for s, n in counts.items() if n >= 3}
+    for store, r in report.items():
+        assert r["direction"] == trend[store]["direction"]
+        assert _close(r["slope"], trend[store]["slope"], rel=1e-9)
+        mine = flagged[(flagged["store_location"] == store) & flagged["is_anomaly"]]
+        assert r["anomaly_count"] == len(mine)
+        assert r["acf1_strength"] == acf.get(store)
+        assert r["risk_level"] == risk.get(store)
