@@ -72,7 +72,7 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         else:
             for at in range(0, len(points), BLOCK_CHARS):
                 part = points[at : at + BLOCK_CHARS + max(SIZES) - 1]
-                yield part, np.array([0, len(part) - 1]), begin
+                yield part, np.array([0, min(BLOCK_CHARS, len(part) - 1)]), begin
 
 
 def raw_scores(texts: pa.Array, model: Classifier) -> np.ndarray:
