@@ -106,7 +106,8 @@ def parse_date_text(
 
     def build(parts: Column) -> Column:
         y, m, d, hh, mi, ss = (parts[i].cast("int") for i in range(6))
-        made = F.try_make_timestamp_ntz(y, m, d, hh, mi, ss)
+        # A second of 60 would roll over to the next minute.
+        made = F.when(ss < 60, F.try_make_timestamp_ntz(y, m, d, hh, mi, ss))
         if year_range is not None:
             made = F.when(y.between(*year_range), made)
         return made

@@ -114,8 +114,8 @@ def file_layout(files: DataFrame, names: Sequence[str] = LEDGER_FIELD_COLUMNS) -
 
 
 def field_at(pos: str) -> Column:
-    """The field at a 0-based layout position (NULL when the column is absent)."""
-    return F.when(F.col(pos).isNotNull(), F.element_at(F.col("fields"), F.col(pos) + 1))
+    """The field at a 0-based layout position (NULL when the column is absent or the line too short)."""
+    return F.get(F.col("fields"), F.col(pos))
 
 
 def lines_with_layout(files: DataFrame, lines: DataFrame, need: Sequence[str]) -> DataFrame:

@@ -127,7 +127,9 @@ def money_decisions(cleaned: DataFrame) -> DataFrame:
     ).withColumn("converted", F.col("parsed") * 2 > F.col("lines"))
 
 
-def file_decisions(files: DataFrame, done_hashes: DataFrame, accepted: DataFrame, money: DataFrame) -> DataFrame:
+def file_decisions(
+    files: DataFrame, done_hashes: DataFrame, accepted: DataFrame, money: DataFrame, max_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
     """One row per landed file: imported or the first reason it was not."""
     name = file_name(F.col("path"))
     suffix_ok = file_suffix(name).isin(*ACCEPTED_SUFFIXES)
@@ -141,7 +143,7 @@ def file_decisions(files: DataFrame, done_hashes: DataFrame, accepted: DataFrame
     reason = (
         F.when(~F.col("_suffix_ok"), "unsupported_suffix")
         .when(F.col("size_bytes") <= 0, "empty_file")
-        .when(F.col("size_bytes") > MAX_FILE_BYTES, "too_large")
+        .when(F.col("size_bytes") > max_bytes, "too_large")
         .when(F.col("sha256").isNull(), "missing_hash")
         .when(F.coalesce(F.col("_done"), F.lit(False)), "already_imported")
         .when(F.col("date_pos").isNull() | F.col("amount_pos").isNull(), "missing_required_column")

@@ -132,8 +132,9 @@ def _trailing_mean(size: int) -> Column:
 
 def _trailing_std(size: int) -> Column:
     k = F.col(f"_k{size}")
-    var = (F.col(f"_q{size}") - F.col(f"_s{size}") * F.col(f"_s{size}") / k) / (k - 1)
-    return F.when(k > 1, F.sqrt(F.greatest(var.cast("double"), F.lit(0.0))))
+    # The numerator is exact; only the division is done in floating point.
+    exact = k * F.col(f"_q{size}") - F.col(f"_s{size}") * F.col(f"_s{size}")
+    return F.when(k > 1, F.sqrt(exact.cast("double") / (k * (k - 1))))
 
 
 def moving_stats(points: DataFrame, windows: Sequence[int] = (7, 30, 90), store: str = STORE) -> DataFrame:
@@ -346,7 +347,7 @@ def seasonality_flag(points: DataFrame, store: str = STORE) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("months"), F.var_samp("_mean").alias("_var_means")
     )
     spread = points.groupBy(store).agg(F.var_samp(v).alias("_var_v"))
-    seasonal = (F.col("months") >= 3) & F.coalesce(F.col("_var_means") > 0.1 * F.col("_var_v"), F.lit(False))
+    seasonal = (F.col("months") >= 3) & F.coalesce((F.col("_var_v") > 0) & (F.col("_var_means") > 0.1 * F.col("_var_v")), F.lit(False))
     return per_store.join(spread, store).select(store, "months", seasonal.alias("seasonal"))
 
 
@@ -360,7 +361,7 @@ def _classify(slope: Column, sigma: Column) -> tuple[Column, Column]:
 def _trend_card(fit: DataFrame, season: DataFrame, store: str) -> DataFrame:
     enough = F.col("n") >= 3
     direction, strength = _classify(F.col("slope"), F.col("sigma"))
-    r2 = F.when(F.col("ss_tot") == 0, F.lit(0.0)).otherwise(1.0 - F.col("ss_res") / F.col("ss_tot"))
+    r2 = F.when(F.col("sigma") == 0, F.lit(0.0)).otherwise(1.0 - F.col("ss_res") / F.col("ss_tot"))
     acc = F.when(F.col("sigma") == 0, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), 1.0 - F.col("mae") / F.col("sigma")))
     j = fit.join(season, store, "left")
     return j.select(
@@ -568,11 +569,15 @@ def risk_rating(metrics: DataFrame, store: str = STORE) -> DataFrame:
 
 
 def autocorrelation(points: DataFrame, max_lag: int = 20, store: str = STORE) -> DataFrame:
-    """Sample autocorrelation for lags 0..min(max_lag, n div 4), normalised by the lag-0 sum."""
+    """Sample autocorrelation for lags 0..min(max_lag, n div 4), normalised by the lag-0 sum.
+
+    NULL for a constant series, also one whose value has no exact binary form.
+    """
     whole = _whole(store)
     w = _w(store)
     v = F.col("v").cast("double")
-    centred = points.select(store, "day", (v - F.avg(v).over(whole)).alias("_c"), F.count(F.lit(1)).over(whole).alias("_n"))
+    varies = F.min("v").over(whole) < F.max("v").over(whole)
+    centred = points.select(store, "day", F.when(varies, v - F.avg(v).over(whole)).otherwise(0.0).alias("_c"), F.count(F.lit(1)).over(whole).alias("_n"))
     lagged = centred.select(store, "_c", "_n", *[F.lag("_c", k).over(w).alias(f"_p{k}") for k in range(max_lag + 1)])
     lags = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_p{k}").alias("_prev")) for k in range(max_lag + 1)])
     pairs = lagged.select(store, "_c", "_n", F.explode(lags).alias("_l")).select(store, "_c", "_n", "_l.lag", "_l._prev")

@@ -126,14 +126,14 @@ def cell_amount(cell_type: Column, number: Column, text: Column) -> Column:
 
 
 def _store_lookup(store_map: DataFrame) -> DataFrame:
-    # store_map is a fixed lookup of a few hundred stores: small enough to send to every task.
-    return F.broadcast(store_map.select("store_key", "pc_number"))
+    return store_map.select("store_key", "pc_number")
 
 
 def statement_facts(cells: DataFrame, store_map: DataFrame) -> DataFrame:
     """One fact per workbook row, month and account with a non-zero amount."""
     a = annotated_cells(cells)
-    amount = cell_amount(F.col("cell_type"), F.col("number"), F.col("text"))
+    # Rounded before the test for zero, so that less than half a cent is no fact.
+    amount = F.round(cell_amount(F.col("cell_type"), F.col("number"), F.col("text")), 2)
     body = a.where(
         (F.col("row_idx") > F.col("header_row"))
         & F.col("statement_date").isNotNull()
@@ -151,7 +151,7 @@ def statement_facts(cells: DataFrame, store_map: DataFrame) -> DataFrame:
         "statement_date",
         "category",
         F.col("label").alias("account"),
-        F.round(F.col("_amt"), 2).cast("decimal(18,2)").alias("amount"),
+        F.col("_amt").cast("decimal(18,2)").alias("amount"),
         F.lower(F.col("label")).startswith("total ").alias("is_subtotal"),
     )
 

@@ -8,21 +8,23 @@ writes, under a target folder:
 * ``import_log/``     -- one 'completed' row per imported file,
 * ``rejects/``        -- every landed file's outcome and reason.
 
-Appended rows carry their file's hash (``import_hash``).  A rerun treats a
-hash as imported when the log *or* the appended ledger holds it, so a stop
-between the ledger write and the log write never leads to a second import.
+The log is written last. A rerun first completes runs whose rows are in the
+ledger but not in the log, from those rows, and then imports what the log does
+not hold; so a stop at any point neither loses nor repeats a row or a log row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, importing
+from tillbook.operators.cleaning import MAX_FILE_BYTES
 from tillbook.session import new_run_dir
 from tillbook.sources.tables import IMPORT_LOG_DDL, read_runs, read_table
 
@@ -37,18 +39,56 @@ DECISIONS_DDL = "file_id BIGINT, file_name STRING, sha256 STRING, reason STRING,
 
 
 def done_hashes(spark: SparkSession, log: DataFrame, target_dir: str) -> DataFrame:
-    """Hashes imported before: the given log, the target's own log and its appended rows."""
+    """Hashes imported before, by the given log and the target's own."""
     own_log = read_runs(spark, f"{target_dir}/import_log", RUN_LOG_DDL)
-    appended = read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL)
-    parts = [
-        importing.imported_hashes(log),
-        importing.imported_hashes(own_log),
-        appended.select(F.col("import_hash").alias("sha256")).where(F.col("sha256").isNotNull()).distinct(),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return importing.imported_hashes(log).union(importing.imported_hashes(own_log)).distinct()
+
+
+def _with_ids(rows: DataFrame, first_id: int) -> DataFrame:
+    """Number rows from ``first_id``: a running offset per file plus the row's place in it."""
+    # One row per imported file, so a single window is enough.
+    before = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("file_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
+    return rows.withColumn("_place", place).join(offsets, "file_id").withColumn("id", F.lit(first_id - 1) + F.col("_offset") + F.col("_place"))
+
+
+def _complete_run(spark: SparkSession, target_dir: str, run_id: str, imported: DataFrame, stamp) -> None:
+    """Write the cleaned copies and the log of a run whose ledger rows are written.
+
+    ``imported`` has file_id, file_name and sha256 of the run's files.
+    """
+    appended = read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL).where(F.col("import_run") == run_id)
+    # One task per imported file writes its cleaned copy (accepted files are of limited size).
+    copies = appended.select("file_id", *importing.LEDGER_ROW_COLUMNS).repartition("file_id")
+    copies.write.mode("overwrite").partitionBy("file_id").option("header", True).csv(f"{target_dir}/cleaned/run={run_id}")
+    # Every imported file is logged, also one whose lines were all dropped (rows_imported 0).
+    per_file = appended.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_imported"))
+    log_rows = imported.join(per_file, "file_id", "left").select(
+        _positive_hash(F.col("sha256"), F.lit(run_id)).alias("id"),
+        F.col("file_name").alias("filename"),
+        F.col("sha256").alias("file_hash"),
+        stamp.alias("import_date"),
+        F.coalesce(F.col("rows_imported"), F.lit(0)).cast("long").alias("rows_imported"),
+        F.lit("completed").alias("status"),
+    )
+    log_rows.write.mode("overwrite").parquet(f"{target_dir}/import_log/run={run_id}")
+
+
+def _runs(df: DataFrame, column: str) -> set[str]:
+    """Run ids by the names of a written table's folders, without reading its rows."""
+    return {m[1] for path in df.inputFiles() if (m := re.search(rf"/{column}=([^/]+)/", path))}
+
+
+def complete_stopped_runs(spark: SparkSession, target_dir: str, stamp) -> None:
+    """Log the runs that were stopped between their ledger rows and their log."""
+    written = _runs(read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL), "import_run")
+    logged = _runs(read_runs(spark, f"{target_dir}/import_log", RUN_LOG_DDL), "run")
+    for run_id in sorted(written - logged):
+        # Decisions are written before the rows, so they name the files of every such run.
+        decisions = read_runs(spark, f"{target_dir}/rejects", DECISIONS_DDL).where((F.col("run") == run_id) & F.col("imported"))
+        _complete_run(spark, target_dir, run_id, decisions.select("file_id", "file_name", "sha256"), stamp)
 
 
 def _positive_hash(*cols) -> F.Column:
@@ -63,31 +103,48 @@ def import_ledger_files(
     target_dir: str,
     now: dt.datetime | None = None,
     decide_for: DataFrame | None = None,
+    max_bytes: int = MAX_FILE_BYTES,
+    ledger: DataFrame | None = None,
+    run_id: str | None = None,
+    again: DataFrame | None = None,
 ) -> DataFrame:
     """Import every acceptable landed file not imported before; returns the rows appended now.
 
     ``decide_for`` (a frame of file_id) limits the recorded decisions to those
-    files; by default every landed file gets one.
+    files; by default every landed file gets one.  Files over ``max_bytes`` are
+    refused.  New ids follow the largest one in the target and in ``ledger``, the
+    table that the rows are meant for.  Files in ``again`` (a frame of file_id) are
+    imported even if this target's log holds them, for callers that replace their rows.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
-    run_id = uuid.uuid4().hex[:12]
-    done = done_hashes(spark, log, target_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = importing.accept_files(files, done).persist(StorageLevel.MEMORY_AND_DISK)
+    stamp = F.lit(now).cast("timestamp_ntz")
+    run_id = run_id or uuid.uuid4().hex[:12]
+    complete_stopped_runs(spark, target_dir, stamp)
+    done = done_hashes(spark, log, target_dir)
+    if again is not None:
+        repeated = files.join(again, "file_id", "left_semi").select("sha256").join(importing.imported_hashes(log), "sha256", "left_anti")
+        done = done.join(repeated, "sha256", "left_anti")
+    done = done.persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = importing.accept_files(files, done, max_bytes).persist(StorageLevel.MEMORY_AND_DISK)
     # Parsed once, read by the decisions and by the rows below; lost blocks are rebuilt from lineage.
     cleaned = importing.clean_lines(accepted, lines).persist(StorageLevel.MEMORY_AND_DISK)
     kept = importing.kept_rows(cleaned)
     money = importing.money_decisions(cleaned)
 
     # Decisions first: they are small and explain every file of this run.
-    decisions = importing.file_decisions(files, done, accepted, money)
+    decisions = importing.file_decisions(files, done, accepted, money, max_bytes)
     if decide_for is not None:
         decisions = decisions.join(decide_for.select("file_id").distinct(), "file_id", "left_semi")
     decisions.write.mode("errorifexists").parquet(f"{target_dir}/rejects/run={run_id}")
 
-    stamp = F.lit(now).cast("timestamp_ntz")
+    ledger_path = f"{target_dir}/ledger_entries"
+    largest = [read_runs(spark, ledger_path, APPENDED_LEDGER_DDL).agg(F.max("id")).first()[0]]
+    if ledger is not None:
+        largest.append(ledger.agg(F.max("id")).first()[0])
+    first_id = 1 + max(i or 0 for i in largest)
     meta = accepted.select("file_id", "sha256", "file_name")
-    rows = kept.join(meta, "file_id").select(
-        _positive_hash(F.col("sha256"), F.col("line_no")).alias("id"),
+    rows = _with_ids(kept, first_id).join(meta, "file_id").select(
+        "id",
         *importing.LEDGER_ROW_COLUMNS,
         stamp.alias("created_at"),
         stamp.alias("updated_at"),
@@ -96,28 +153,10 @@ def import_ledger_files(
         F.col("sha256").alias("import_hash"),
         F.lit(run_id).alias("import_run"),
     )
-    ledger_path = f"{target_dir}/ledger_entries"
     rows.write.mode("append").partitionBy("import_run").parquet(ledger_path)
     appended = read_runs(spark, ledger_path, APPENDED_LEDGER_DDL).where(F.col("import_run") == run_id)
 
-    # One task per imported file writes its cleaned copy (files are at most 100 MiB).
-    copies = appended.select("file_id", *importing.LEDGER_ROW_COLUMNS).repartition("file_id")
-    copies.write.mode("overwrite").partitionBy("file_id").option("header", True).csv(
-        f"{target_dir}/cleaned/run={run_id}"
-    )
-
-    # Every imported file is logged, also one whose lines were all dropped (rows_imported 0).
-    imported = money.where("converted").select("file_id").join(meta, "file_id")
-    per_file = appended.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_imported"))
-    log_rows = imported.join(per_file, "file_id", "left").select(
-        _positive_hash(F.col("sha256"), F.lit(run_id)).alias("id"),
-        F.col("file_name").alias("filename"),
-        F.col("sha256").alias("file_hash"),
-        stamp.alias("import_date"),
-        F.coalesce(F.col("rows_imported"), F.lit(0)).cast("long").alias("rows_imported"),
-        F.lit("completed").alias("status"),
-    )
-    log_rows.write.mode("errorifexists").parquet(f"{target_dir}/import_log/run={run_id}")
+    _complete_run(spark, target_dir, run_id, money.where("converted").select("file_id").join(meta, "file_id"), stamp)
     for cached in (cleaned, accepted, done):
         cached.unpersist()
     return appended.select("file_id", *importing.LEDGER_ROW_COLUMNS)
@@ -134,7 +173,8 @@ def _inputs(spark: SparkSession, data_dir: str):
 def ledger_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the landed files of ``data_dir`` into a fresh target under the shared output folder."""
     files, lines, log = _inputs(spark, data_dir)
-    return import_ledger_files(spark, files, lines, log, new_run_dir(spark, "ledger_import"))
+    ledger = read_table(spark, data_dir, "ledger_entries")
+    return import_ledger_files(spark, files, lines, log, new_run_dir(spark, "ledger_import"), ledger=ledger)
 
 
 def import_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ Both are ordinary Spark scans:
 * the manifest comes from the ``binaryFile`` source; a file's bytes are read
   only to hash them, and only for files within the size cap, so an oversized
   delivery is listed but never loaded;
+* the manifest and the lines name a file by the same URI, so any file name will do;
 * lines come from the CSV source with ``multiLine``, which reads each file
   sequentially in one task, so quoted fields may hold commas and line breaks
   and the read order gives the line numbers.
@@ -24,9 +25,6 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import MAX_FILE_BYTES
 
-# Widest header read; wider lines keep their first columns.
-MAX_COLUMNS = 64
-
 
 def _file_id(path: F.Column) -> F.Column:
     return F.xxhash64(path).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
@@ -49,54 +47,60 @@ def landed_tables(
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "length", "modificationTime")
+        .select(F.col("_metadata.file_path").alias("uri"), "path", "length", "modificationTime")
     )
     hashed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
         .where(F.col("length") <= max_bytes)
-        .select("path", F.sha2(F.col("content"), 256).alias("sha256"))
+        .select(F.col("_metadata.file_path").alias("uri"), F.sha2("content", 256).alias("sha256"), "path", "content")
     )
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_COLUMNS))
+    # The widest header has one column more than commas, at most: those in quotes count too.
+    first_record = F.regexp_extract(F.decode("content", encoding), r'^(?:[^"\r\n]++|"[^"]*+")*+', 0)
+    csv_files = hashed.where(F.lower("path").endswith(".csv"))
+    width = (csv_files.agg(F.max(F.regexp_count(first_record, F.lit(",")))).first()[0] or 0) + 1
+    hashed = hashed.select("uri", "sha256")
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     records = (
         spark.read.schema(schema)
         .options(header="false", multiLine="true", escape='"', encoding=encoding, mode="PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.[cC][sS][vV]")
         .csv(folder)
+        .where(F.col("_metadata.file_size") <= max_bytes)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_path").alias("uri"),
             F.monotonically_increasing_id().alias("_order"),
-            F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)]).alias("_cells"),
+            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells"),
         )
     )
     # Each file is read in order by one task, so its records' ids increase with their position.
-    numbered = records.withColumn("_pos", F.row_number().over(Window.partitionBy("path").orderBy("_order")) - 1)
+    numbered = records.withColumn("_pos", F.row_number().over(Window.partitionBy("uri").orderBy("_order")) - 1)
     # A header ends at its last non-empty cell; an empty cell inside it keeps its position.
     last_cell = F.aggregate(
-        F.sequence(F.lit(1), F.lit(MAX_COLUMNS)),
+        F.sequence(F.lit(1), F.lit(width)),
         F.lit(0),
         lambda acc, i: F.when(F.element_at(F.col("_cells"), i).isNotNull(), i).otherwise(acc),
     )
     headers = numbered.where(F.col("_pos") == 0).select(
-        "path", F.slice("_cells", 1, F.greatest(last_cell, F.lit(1))).alias("header")
+        "uri", F.slice("_cells", 1, F.greatest(last_cell, F.lit(1))).alias("header")
     )
-    widths = headers.select("path", F.size("header").alias("_width"))
+    widths = headers.select("uri", F.size("header").alias("_width"))
     lines = (
         numbered.where(F.col("_pos") > 0)
-        .join(widths, "path")
+        .join(widths, "uri")
         .select(
-            _file_id(F.col("path")).alias("file_id"),
+            _file_id(F.col("uri")).alias("file_id"),
             F.col("_pos").cast("int").alias("line_no"),
             F.slice("_cells", 1, F.col("_width")).alias("fields"),
         )
     )
     files = (
-        listing.join(hashed, "path", "left")
-        .join(headers, "path", "left")
+        listing.join(hashed, "uri", "left")
+        .join(headers, "uri", "left")
         .select(
-            _file_id(F.col("path")).alias("file_id"),
+            _file_id(F.col("uri")).alias("file_id"),
             _relative(F.col("path"), folder).alias("path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),

@@ -1,22 +1,18 @@
 """Incremental loads on Structured Streaming: landed ledger lines and statement cells.
 
-Both loads run the batch rules inside ``foreachBatch``:
-
-1. the micro-batch is staged under ``stream/staged/batch=<id>`` with
-   overwrite, so a batch replayed after a failure replaces its own staging
-   instead of adding to it, together with a small index of the files (or
-   workbooks) it holds;
-2. a file (or workbook) is loaded once it has stopped growing: it received
-   nothing in the current micro-batch and has not been loaded before.  Its
-   rows are taken from the staging and passed to the batch code, which skips
-   everything the target already holds.
-
-Progress is tracked in a checkpoint folder under the target, so a restarted
-query resumes after its last committed batch without losing or repeating
-rows.  With ``trigger(availableNow=True)`` a run consumes what has landed and
-stops; a final pass then loads everything still waiting, so the end state
-equals the batch load over the same inputs even when a file's lines arrive
-over several micro-batches.
+Each micro-batch is only staged, under ``stream/staged/batch=<id>`` with overwrite,
+so a batch replayed after a failure replaces its own staging.  Once the source is
+drained, the batch rules run over what has arrived:
+
+* the ledger import takes every file that got lines since it was last imported,
+  with all its lines.  A file that grows after its import is imported again and
+  its new rows take the place of the old ones;
+* the statement load takes all workbooks together, because the first workbook by
+  name wins a key, whenever it arrives.
+
+A marker is written last and names the run whose rows count.  A stop before the
+marker leads to the same load again under a new run, and a checkpoint folder under
+the target keeps the position in the stream, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
@@ -24,12 +20,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.plans.ledger_import import APPENDED_LEDGER_DDL, DECISIONS_DDL, import_ledger_files
+from tillbook.plans.ledger_import import APPENDED_LEDGER_DDL, import_ledger_files
 from tillbook.plans.statements import LOADED_DDL, load_statements
 from tillbook.sources.tables import read_runs, read_table, table_path
 
-
 LINES_DDL = "file_id BIGINT, line_no INT, fields ARRAY<STRING>"
 CELLS_DDL = (
     "source_file STRING, sheet_idx INT, sheet STRING, row_idx INT, col_idx INT, "
@@ -37,50 +33,26 @@ CELLS_DDL = (
 )
 
 
-def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+def _stage(spark: SparkSession, path: str, target_dir: str, row_ddl: str, max_files: int | None) -> DataFrame:
+    """Stage everything that has arrived since the last run; returns all staged rows with their batch."""
+    columns = [field.split(" ")[0] for field in row_ddl.split(", ")]
+    staged = f"{target_dir}/stream/staged"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*columns).write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
+
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
-
-
-class _Staging:
-    """Micro-batches staged per batch id, with a small index of which keys each batch holds.
-
-    ``waiting`` reads only the index (one row per key and batch) and the
-    decisions already made; ``rows_of`` reads just the staged batches that hold
-    the requested keys, so a batch's work follows the keys it loads rather
-    than the whole history of the stream.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, key_type: str, row_ddl: str):
-        self.spark = spark
-        self.rows_path = f"{root}/staged"
-        self.index_path = f"{root}/staged_keys"
-        self.key = key
-        self.index_ddl = f"{key} {key_type}, batch BIGINT"
-        self.row_ddl = row_ddl + ", batch BIGINT"
-
-    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        batch.write.mode("overwrite").parquet(f"{self.rows_path}/batch={batch_id}")
-        keys = batch.select(self.key).distinct()
-        keys.write.mode("overwrite").parquet(f"{self.index_path}/batch={batch_id}")
-        return keys
-
-    def waiting(self, done: DataFrame, touched: DataFrame | None) -> DataFrame:
-        keys = read_runs(self.spark, self.index_path, self.index_ddl).select(self.key).distinct()
-        keys = keys.join(done, self.key, "left_anti")
-        return keys if touched is None else keys.join(touched, self.key, "left_anti")
-
-    def rows_of(self, ready: DataFrame) -> DataFrame:
-        index = read_runs(self.spark, self.index_path, self.index_ddl)
-        # The batch ids holding the ready keys: a short list of folder names.
-        batches = [r[0] for r in index.join(ready, self.key, "left_semi").select("batch").distinct().collect()]
-        if not batches:
-            return self.spark.createDataFrame([], self.row_ddl).drop("batch")
-        paths = [f"{self.rows_path}/batch={b}" for b in sorted(batches)]
-        staged = self.spark.read.schema(self.row_ddl).option("basePath", self.rows_path).parquet(*paths)
-        return staged.join(ready, self.key, "left_semi").drop("batch")
+    query = (
+        reader.parquet(path)
+        .writeStream.foreachBatch(add)
+        .option("checkpointLocation", f"{target_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_runs(spark, staged, f"{row_ddl}, batch BIGINT")
 
 
 def stream_ledger_import(
@@ -91,34 +63,30 @@ def stream_ledger_import(
     target_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Import landed lines as they arrive; returns every row the target ledger received."""
-    schema = spark.read.parquet(lines_path).schema
-    staging = _Staging(spark, f"{target_dir}/stream", "file_id", "BIGINT", LINES_DDL)
-
-    def decided() -> DataFrame:
-        return read_runs(spark, f"{target_dir}/rejects", DECISIONS_DDL).select("file_id")
-
-    def load(ready: DataFrame) -> None:
-        ready = ready.cache()
-        if ready.take(1):
-            import_ledger_files(spark, files, staging.rows_of(ready), log, target_dir, decide_for=ready)
-        ready.unpersist()
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = staging.add(batch.select("file_id", "line_no", "fields"), batch_id)
-        load(staging.waiting(decided(), touched))
-
-    query = (
-        _stream(spark, lines_path, schema, max_files_per_trigger)
-        .writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", f"{target_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    # Everything that has landed is staged: load the files still waiting.
-    load(staging.waiting(decided(), None))
-    return read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL).select(
+    """Import landed lines as they arrive; returns every row that now counts in the target ledger."""
+    staged = _stage(spark, lines_path, target_dir, LINES_DDL, max_files_per_trigger)
+    marker_ddl = "file_id BIGINT, last_batch BIGINT, import_run STRING, step STRING"
+
+    def latest() -> DataFrame:
+        """The newest marker of each file: how far it was read, and the run that holds its rows."""
+        markers = read_runs(spark, f"{target_dir}/loaded", marker_ddl)
+        newest = F.max_by(F.struct("last_batch", "import_run"), F.struct("last_batch", "step")).alias("m")
+        return markers.groupBy("file_id").agg(newest).select("file_id", "m.*")
+
+    before = latest()
+    arrived = staged.groupBy("file_id").agg(F.max("batch").alias("arrived"))
+    ready = arrived.join(before, "file_id", "left").where("last_batch is null or arrived > last_batch").select("file_id", "arrived").cache()
+    if ready.take(1):
+        run_id = uuid.uuid4().hex[:12]
+        chosen = ready.select("file_id")
+        lines = staged.join(chosen, "file_id", "left_semi").drop("batch")
+        import_ledger_files(spark, files, lines, log, target_dir, decide_for=chosen, run_id=run_id, again=chosen)
+        step = read_runs(spark, f"{target_dir}/loaded", marker_ddl).select("step").distinct().count()
+        marker = ready.select("file_id", F.col("arrived").alias("last_batch"), F.lit(run_id).alias("import_run"))
+        marker.write.mode("overwrite").parquet(f"{target_dir}/loaded/step={step:08d}")
+    ready.unpersist()
+    rows = read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL)
+    return rows.join(latest(), ["file_id", "import_run"], "left_semi").select(
         "file_id", "date", "amount", "category", "subcategory", "description", "store_location", "payment_method"
     )
 
@@ -131,38 +99,23 @@ def stream_statement_load(
     target_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Load statement workbooks as their cells arrive; returns every row inserted into the target."""
-    schema = spark.read.parquet(cells_path).schema
-    staging = _Staging(spark, f"{target_dir}/stream", "source_file", "STRING", CELLS_DDL)
-    done_path = f"{target_dir}/loaded_workbooks"
-
-    def loaded() -> DataFrame:
-        return read_runs(spark, done_path, "source_file STRING, step STRING").select("source_file")
-
-    def load(ready: DataFrame, tag: str) -> None:
-        ready = ready.cache()
-        if ready.take(1):
-            load_statements(spark, staging.rows_of(ready), store_map, income, target_dir)
-            ready.write.mode("overwrite").parquet(f"{done_path}/step={tag}")
-        ready.unpersist()
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        cols = [c.split(" ")[0] for c in CELLS_DDL.split(", ")]
-        touched = staging.add(batch.select(*cols), batch_id)
-        load(staging.waiting(loaded(), touched), f"batch-{batch_id}")
-
-    query = (
-        _stream(spark, cells_path, schema, max_files_per_trigger)
-        .writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", f"{target_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    load(staging.waiting(loaded(), None), f"final-{uuid.uuid4().hex[:8]}")
-    return read_runs(spark, f"{target_dir}/income_statement", LOADED_DDL).select(
-        "pc_number", "statement_date", "category", "account", "amount"
-    )
+    """Load statement workbooks as their cells arrive; returns every row that the target now adds to ``income``."""
+    staged = _stage(spark, cells_path, target_dir, CELLS_DDL, max_files_per_trigger)
+    marker_ddl = "last_batch BIGINT, load STRING, step STRING"
+
+    def newest():
+        return read_runs(spark, f"{target_dir}/loaded", marker_ddl).orderBy(F.desc("step")).first()
+
+    done = newest()
+    last_batch = staged.agg(F.max("batch")).first()[0]
+    if last_batch is not None and (done is None or last_batch > done.last_batch):
+        load = f"{target_dir}/loads/{uuid.uuid4().hex[:12]}"
+        load_statements(spark, staged.drop("batch"), store_map, income, load)
+        marker = spark.createDataFrame([(last_batch, load)], "last_batch BIGINT, load STRING")
+        marker.write.mode("overwrite").parquet(f"{target_dir}/loaded/step={int(done.step) + 1 if done else 0:08d}")
+        done = newest()
+    rows = read_runs(spark, f"{done.load if done else target_dir}/income_statement", LOADED_DDL)
+    return rows.select("pc_number", "statement_date", "category", "account", "amount")
 
 
 def _landing_glob(data_dir: str, name: str) -> str:
