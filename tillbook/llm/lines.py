@@ -128,14 +128,22 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     return plain.withColumn("line", F.xxhash64("plain"))
 
 
+def _probed(lines: DataFrame, edits: int) -> DataFrame:
+    """Add the sketch and keys of each line's probes; lines too short to match with an edit have none."""
+    return lines.withColumn("probe", _probe_keys(edits)("plain")).select("*", "probe.*").drop("probe")
+
+
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Pairs of different lines within `edits` of each other, as a and b.
 
     `lines` has line (a hash) and plain (its text), and may repeat them.
     """
-    keyed = lines.where(F.length("plain") >= LEAST_CHARS - edits).select("line", _probe_keys(edits)("plain").alias("probe")).select("line", "probe.*")
-    names = [c for c in keyed.columns if c != "line"]
-    distinct = saved(keyed.groupBy("line").agg(*[F.max(c).alias(c) for c in names]), "lines")
+    return _similar(_probed(lines, edits), lines, edits)
+
+
+def _similar(keyed: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    names = ["sketch", *(f"key{n}" for n in range(len(_probes(edits))))]
+    distinct = saved(keyed.where("key0 is not null").groupBy("line").agg(*[F.max(c).alias(c) for c in names]), "lines")
     own, every = names[1 : edits + 2], names[1:]
     index = distinct.select(F.col("line").alias("a"), F.col("sketch").alias("left"), F.explode(F.array(*own)).alias("key")).where("key is not null")
     probes = distinct.select(F.col("line").alias("b"), F.col("sketch").alias("right"), F.explode(F.array(*every)).alias("key")).where("key is not null")
@@ -165,9 +173,10 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
 
 def _grouped(documents: DataFrame, edits: int) -> DataFrame:
     occurrences = _occurrences(documents).where("plain != ''")
-    links = saved(similar_lines(occurrences, edits), "lines")
+    slim = saved(_probed(occurrences, edits).drop("plain"), "lines")  # texts are read and cut into lines once
+    links = saved(_similar(slim, occurrences, edits), "lines")
     degrees = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("links"))
-    slim = occurrences.select("doc_id", "node", "line_no", "chars", "line")
+    slim = slim.select("doc_id", "node", "line_no", "chars", "line")
     firsts = slim.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
     rooted = firsts.join(components(links).withColumnRenamed("node", "line"), "line", "left").join(degrees, "line", "left")
     rooted = saved(rooted.select("line", F.coalesce("root", "line").alias("root"), "first", "n", F.coalesce("links", F.lit(0)).alias("links")), "lines")
