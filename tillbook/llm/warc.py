@@ -148,9 +148,10 @@ def read_records(index: DataFrame) -> DataFrame:
     """Read the records that are listed in an index or a selection from it, with their payloads as html."""
     spark = index.sparkSession
     ranges = (
-        index.groupBy("archive", F.floor(F.col("offset") / RANGE_BYTES).alias("range"))
+        index.withColumn("range", F.floor(F.col("offset") / RANGE_BYTES))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "archive", "range")  # few rows, but much to read
+        .groupBy("archive", "range")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records"))  # at most RANGE_BYTES of records
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "archive", "range")
     )
 
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
