@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from tillbook.llm.graph import saved
 
-PIVOTS = 64
+PIVOTS = 64  # at most; one for every PIVOT_QUERIES queries, as each group of queries gets its own copies of vectors
+PIVOT_QUERIES = 500
 GROUP_QUERIES = 2_000  # queries solved together; larger groups are dealt out
 SLICE_VECTORS = 50_000  # vectors that one task compares with a group of queries
 _BLOCK = 256
@@ -82,7 +83,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     if not n_queries:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     longest = float(np.sqrt(longest))
-    chosen = usable.orderBy(F.xxhash64("vec_id")).limit(PIVOTS).toPandas()
+    chosen = usable.orderBy(F.xxhash64("vec_id")).limit(min(PIVOTS, 1 + n_queries // PIVOT_QUERIES)).toPandas()
     pivots = _lifted(_matrix(chosen["vector"]), longest)
 
     @F.pandas_udf("group int, distance double")
