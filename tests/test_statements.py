@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_rows_match, data_root, duck_rows
 from tillbook.operators import statements as ops
 from tillbook.plans import statements
+from tillbook.plans.statements import load_statements
+from tillbook.sources.tables import read_table
 
 PAIRS = sorted(
     name[: -len("_SQL")].lower()
@@ -271,3 +273,13 @@ def test_rejects_match_brute_force(spark, folder):
             want[f] = "no_facts"
     got = {r["source_file"]: r["reason"] for r in statements.statement_rejects(spark, data_dir).collect()}
     assert got == want
+
+
+def test_load_report_counts_first_and_second_load(spark, small_dir, tmp_path):
+    cells, stores, income = (read_table(spark, small_dir, n) for n in ("statement_cells", "store_map", "income_statement"))
+    facts = ops.statement_facts(cells, stores)
+    for expected in (None, 0):
+        inserted = load_statements(spark, cells, stores, income, str(tmp_path))
+        report = ops.load_report(facts, inserted).collect()
+        assert sum(r.facts for r in report) == facts.count() and all(r.facts == r.inserted + r.skipped for r in report)
+        assert sum(r.inserted for r in report) == (inserted.count() if expected is None else expected)

@@ -267,3 +267,11 @@ def workbook_table(cells: DataFrame) -> DataFrame:
         "number",
         "cell_type",
     )
+
+
+def load_report(facts: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Per pc_number with a fact: its facts, those inserted, and those skipped because their key was taken."""
+    every = facts.groupBy("pc_number").agg(F.count(F.lit(1)).alias("facts"))
+    new = inserted.groupBy("pc_number").agg(F.count(F.lit(1)).alias("inserted"))
+    report = every.join(new, "pc_number", "left").withColumn("inserted", F.coalesce("inserted", F.lit(0)).cast("long"))
+    return report.withColumn("skipped", F.col("facts") - F.col("inserted"))

@@ -102,6 +102,14 @@ def statement_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def statement_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: the facts of one statement load, and how many it inserted and skipped."""
+    stores = _stores(spark, data_dir)
+    income = read_table(spark, data_dir, "income_statement")
+    inserted = load_statements(spark, _cells(spark, data_dir), stores, income, new_run_dir(spark, "statement_load_report"))
+    return ops.load_report(ops.statement_facts(_cells(spark, data_dir), stores), inserted)
+
+
 STATEMENT_SUMMARY_SQL = """
 SELECT pc_number, category, account,
   CAST(coalesce(sum(CASE WHEN statement_date BETWEEN DATE '2024-01-01' AND DATE '2024-08-15' THEN amount END), 0) AS DECIMAL(38,2)) AS ytd,
