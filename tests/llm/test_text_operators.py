@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.llm import decontamination, licences, lines, near_duplicates, toxicity
+from tillbook.llm.graph import components
 from tillbook.llm.words import shingle_hashes, word_hashes
 
 DOCUMENTS = "doc_id long, text string, lang string, node string"  # `node` clashes with a name used inside
@@ -179,3 +180,12 @@ def test_scores_of_long_texts_do_not_depend_on_blocks(monkeypatch):
     whole = toxicity.raw_scores(texts, model)
     monkeypatch.setattr(toxicity, "BLOCK_CHARS", 1000)
     assert abs(toxicity.raw_scores(texts, model) - whole).max() < 1e-3
+
+
+def test_components_of_chains_stars_and_cycles(spark):
+    # A long chain in shuffled order, a star around its largest node, a cycle, and a pair.
+    chain = [(i * 37 % 101, (i + 1) * 37 % 101) for i in range(100)]
+    edges = [*chain, *[(299, n) for n in range(200, 240)], (300, 301), (301, 302), (302, 300), (401, 400)]
+    found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {**dict.fromkeys(range(101), 0), **dict.fromkeys([*range(200, 240), 299], 200), **dict.fromkeys((300, 301, 302), 300), 400: 400, 401: 400}
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0

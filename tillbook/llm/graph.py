@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.session import new_run_dir
 
 SLOTS = 1 << 20
+FILE_ROWS = 1 << 20  # edges in a file; small graphs need no more than one
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -48,20 +49,24 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return out.where("node > root").distinct()
 
 
+def _tangled(edges: DataFrame) -> tuple[int, int]:
+    """The number of edges, and of nodes that keep them from being labels: with several roots, or root of others."""
+    ends = edges.select(F.col("node").alias("id"), F.lit(1).alias("up")).union(edges.select(F.col("root").alias("id"), F.lit(0).alias("up")))
+    nodes = ends.groupBy("id").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return tuple(nodes.agg(F.coalesce(F.sum("up"), F.lit(0)), F.count_if((F.col("up") > 1) | (F.col("up") == 1) & (F.col("least") == 0))).first())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Label the nodes of a graph with the smallest node that they are connected to.
 
-    Takes columns a and b (longs); returns node and root, a row for each node that has an edge to
-    another. Large-star and small-star steps alternate until nothing changes, which takes a number of
-    steps logarithmic in the size of the largest component.
+    Takes distinct pairs of longs a and b, best from a stored table, as they are read several times. Returns node and
+    root, a row for each node that has an edge to another. Large-star and small-star steps alternate until every
+    node hangs on its root alone, which takes a number of steps logarithmic in the size of the largest component.
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root")
-    links = saved(links.distinct(), "components")
-    before = None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-        links = saved(_star(_star(links, larger=True), larger=False), "components")
-    return links.union(links.select(F.col("root").alias("node"), "root").distinct())
+        size, tangled = _tangled(links)
+        if not tangled:
+            return links.union(links.select(F.col("root").alias("node"), "root").distinct())
+        # A step never adds edges, so their number tells how many files are enough.
+        links = saved(_star(_star(links, larger=True), larger=False).coalesce(1 + size // FILE_ROWS), "components")

@@ -148,7 +148,7 @@ def _classes(documents: DataFrame, threshold: float) -> DataFrame:
         .where(similarity("left", "right") >= threshold)
         .select("a", "b")
     )
-    grouped = texts.select("node", "doc_id").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = texts.select("node", "doc_id").join(components(saved(links, "near-duplicates")), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
     keepers = grouped.groupBy("root").agg(first).select("root", F.col("first.doc_id").alias("class_id"), F.col("first.node").alias("keeper"))
     return grouped.join(keepers, "root").select("node", "doc_id", "class_id", "keeper")
