@@ -206,7 +206,7 @@ def _tokens(name: Column) -> Column:
 def infer_date_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file and header position: whether the column holds dates.
 
-    Numeric columns (every non-missing value a plain number) are never dates;
+    Numeric columns (with values, all of them plain numbers) are never dates;
     otherwise a column is a date by its name tokens, or when it has values and
     all of them parse as dates.  Values are profiled in one aggregate per
     (file, position).
@@ -221,12 +221,34 @@ def infer_date_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     cols = header_columns(files)
     j = cols.join(stats, ["file_id", "position"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0))
-    numeric = n == F.coalesce(F.col("_num"), F.lit(0))
+    numeric = (n > 0) & (n == F.col("_num"))
     by_name = F.arrays_overlap(_tokens(F.col("column_name")), F.array(*[F.lit(t) for t in DATE_NAME_TOKENS]))
     by_values = (n > 0) & (n == F.coalesce(F.col("_dates"), F.lit(0)))
     return j.select("file_id", "position", "column_name", (~numeric & (by_name | by_values)).alias("is_date"))
 
 
+def _stackable(layout: DataFrame) -> Column:
+    """Whether a file's columns are date, amount and known optional ones."""
+    return layout["date_pos"].isNotNull() & layout["amount_pos"].isNotNull() & (layout["n_unknown"] == 0)
+
+
+def stack_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of all files with ledger columns, stacked by column name with their text as it stands.
+
+    The order of a header doesn't matter; columns that a file lacks are NULL in its rows.
+    """
+    layout = file_layout(files)
+    rows = unique_lines(lines).join(layout.where(_stackable(layout)), "file_id")
+    return rows.select("file_id", "line_no", *[field_at(f"{c}_pos").alias(c) for c in LEDGER_FIELD_COLUMNS])
+
+
+def unstackable_files(files: DataFrame) -> DataFrame:
+    """The files that :func:`stack_files` leaves out: without date or amount, or with unknown columns."""
+    layout = file_layout(files)
+    fit = layout.select("file_id", "unknown_columns", _stackable(layout).alias("_fits"))
+    return files.select("file_id", "path").join(fit, "file_id", "left").where(~F.coalesce("_fits", F.lit(False))).drop("_fits")
+
+
 def quality_report(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file with lines: missing cells, duplicate lines, missing required columns and a score."""
     u = unique_lines(lines)

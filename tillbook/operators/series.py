@@ -415,6 +415,26 @@ def forecast_accuracy(points: DataFrame, periods: int = 30, store: str = STORE)
     )
 
 
+def trend_outlook(book: DataFrame, most_days: int = 30, store: str = STORE) -> DataFrame:
+    """Each store's daily history with its trend line, and the days ahead with a 95% interval.
+
+    ``book`` is a daily book. Daily totals and daily row counts get a line each; stores with fewer than 3 days have none.
+    Totals are carried on for a quarter as many days as there are, ``most_days`` at most, where there are 10 or more.
+    """
+    measures = F.expr("stack(2, 'total_amount', cast(v as double), 'transaction_count', cast(n as double)) as (measure, v)")
+    points = book.select(store, "day", measures).select(F.struct(store, "measure").alias("series"), "day", "v")
+    fit = linear_fit(points, "series").where(F.col("n") >= 3)
+    line = F.col("intercept") + F.col("slope") * ratio(F.datediff("day", "first_day"), F.col("span"))
+    none = F.lit(None).cast("double")
+    history = points.join(fit, "series").select("series.*", "day", F.lit("history").alias("kind"), F.col("v").alias("observed"), line.alias("expected"), none.alias("lower"), none.alias("upper"))
+    days = F.sequence(F.lit(1), F.least(F.lit(most_days), (F.col("n") / 4).cast("int")))
+    ahead = fit.where((F.col("n") >= 10) & (F.col("series.measure") == "total_amount")).withColumn("_k", F.explode(days))
+    ahead = ahead.withColumn("day", F.date_add("last_day", F.col("_k"))).withColumn("expected", line)
+    band = 1.96 * F.col("rmse")
+    forecast = ahead.select("series.*", "day", F.lit("forecast"), none, "expected", F.col("expected") - band, F.col("expected") + band)
+    return history.union(forecast)
+
+
 def student_t_two_sided(t: Column, dof: Column) -> Column:
     """Two-sided p-value of Student's t with integer degrees of freedom.
 

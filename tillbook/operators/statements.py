@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.calendar import month_label
 from tillbook.functions.text import parse_money
 
 # Section labels of an income statement; each sets the category of the rows below it.
@@ -275,3 +276,85 @@ def load_report(facts: DataFrame, inserted: DataFrame) -> DataFrame:
     new = inserted.groupBy("pc_number").agg(F.count(F.lit(1)).alias("inserted"))
     report = every.join(new, "pc_number", "left").withColumn("inserted", F.coalesce("inserted", F.lit(0)).cast("long"))
     return report.withColumn("skipped", F.col("facts") - F.col("inserted"))
+
+
+# Labels of rows that sum up others; so does every label that starts with 'total '.
+SUBTOTAL_LABELS = ("total", "gross profit", "net income")
+
+
+def profit_and_loss(income: DataFrame) -> DataFrame:
+    """Sales, costs, profits and margin per store and month, from detail rows only.
+
+    Costs are stored as positive amounts. Rows outside the four sections are left out, as are subtotals.
+    """
+    account = F.lower(F.trim("account"))
+    subtotal = F.coalesce(account.isin(*SUBTOTAL_LABELS) | account.startswith("total "), F.lit(False))
+    names = dict(zip(("sales", "cost_of_goods_sold", "operating_expenses", "other_income"), SECTION_LABELS, strict=True))
+    sums = [F.coalesce(F.sum(F.when(F.col("category") == label, F.col("amount"))), F.lit(0)).alias(name) for name, label in names.items()]
+    detail = income.where(F.col("category").isin(*SECTION_LABELS) & ~subtotal)
+    totals = detail.groupBy("pc_number", "statement_date").agg(*sums).withColumn("gross_profit", F.col("sales") - F.col("cost_of_goods_sold"))
+    totals = totals.withColumn("net_income", F.col("gross_profit") - F.col("operating_expenses") + F.col("other_income"))
+    margin = F.when(F.col("sales") > 0, 100 * F.col("net_income").cast("double") / F.col("sales").cast("double")).otherwise(0.0)
+    money = ("sales", "cost_of_goods_sold", "gross_profit", "operating_expenses", "other_income", "net_income")
+    return totals.select("pc_number", "statement_date", *[F.col(c).cast("decimal(38,2)").alias(c) for c in money], margin.alias("net_margin"))
+
+
+UNMATCHED = "(unmatched)"
+
+
+def revenue_reconciliation(ledger: DataFrame, income: DataFrame, store_map: DataFrame) -> DataFrame:
+    """Revenue per store and month by the ledger and by the income statements, and the difference.
+
+    Rows whose store is not in ``store_map`` are kept under '(unmatched)'. A side without rows is NULL.
+    """
+    positive = F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0))
+    booked = ledger.groupBy("store_location", month_label("date").alias("month")).agg(positive.alias("ledger_revenue"))
+    booked = booked.withColumn("store_key", F.translate(F.lower("store_location"), " -", ""))
+    booked = booked.join(store_map.select("store_key", F.lit(True).alias("known")), "store_key", "left")
+    booked = booked.select(F.when(F.col("known"), F.col("store_key")).alias("store_key"), "month", "ledger_revenue")
+    stores = store_map.groupBy("pc_number").agg(F.min("store_key").alias("store_key"))
+    stated = profit_and_loss(income).join(stores, "pc_number", "left")
+    stated = stated.select("store_key", month_label("statement_date").alias("month"), F.col("sales").alias("statement_sales"))
+    both = booked.unionByName(stated, allowMissingColumns=True)
+    sides = [F.sum(c).cast("decimal(38,2)").alias(c) for c in ("ledger_revenue", "statement_sales")]
+    totals = both.groupBy(F.coalesce("store_key", F.lit(UNMATCHED)).alias("store_key"), "month").agg(*sides)
+    difference = F.coalesce("ledger_revenue", F.lit(0)) - F.coalesce("statement_sales", F.lit(0))
+    return totals.withColumn("difference", difference.cast("decimal(38,2)"))
+
+
+def section_totals(cells: DataFrame) -> DataFrame:
+    """Every section total that a workbook states, beside the sum of the accounts above it.
+
+    A section runs from its label to the first row labelled 'total', alone or with the section's name; sections without
+    such a row are left out. One row per section and month column, whether or not the workbook's store is known.
+    """
+    row = F.col("row_idx")
+    down = Window.partitionBy("source_file").orderBy("row_idx").rangeBetween(Window.unboundedPreceding, 0)
+    rows = annotated_cells(cells).withColumn("section_row", F.max(F.when(F.col("is_section"), row)).over(down))
+    label = F.lower("label")
+    is_total = (label == "total") | (label == F.concat(F.lit("total "), F.lower("category")))
+    rows = rows.withColumn("end_row", F.min(F.when(is_total, row)).over(Window.partitionBy("source_file", "section_row")))
+    months = rows.where((row == F.col("header_row")) & F.col("statement_date").isNotNull()).select("source_file", "col_idx", "statement_date").distinct()
+    sections = rows.where((row == F.col("section_row")) & F.col("end_row").isNotNull()).select("source_file", "section_row", "category", "end_row").distinct()
+
+    amount = F.round(cell_amount(F.col("cell_type"), F.col("number"), F.col("text")), 2)
+    filled = F.col("number").isNotNull() | (F.trim("text") != "") | (F.col("cell_type") == "error")
+    account = (row < F.col("end_row")) & (F.col("label") != "")
+    inside = rows.where((row > F.col("section_row")) & (row <= F.col("end_row")) & F.col("statement_date").isNotNull()).withColumn("_amount", amount)
+    sums = inside.groupBy("source_file", "section_row", "col_idx").agg(
+        F.sum(F.when(account, F.col("_amount"))).alias("accounts_total"),
+        F.count_if(account & F.col("_amount").isNull() & filled).alias("unreadable_cells"),
+        F.max(F.when(row == F.col("end_row"), F.col("_amount"))).cast("decimal(38,2)").alias("reported_total"),
+    )
+    found = sections.join(months, "source_file").join(sums, ["source_file", "section_row", "col_idx"], "left")
+    total = F.coalesce("accounts_total", F.lit(0)).cast("decimal(38,2)")
+    return found.select(
+        "source_file",
+        F.col("section_row").cast("int").alias("section_row"),
+        "category",
+        "statement_date",
+        total.alias("accounts_total"),
+        F.coalesce("unreadable_cells", F.lit(0)).cast("long").alias("unreadable_cells"),
+        "reported_total",
+        (F.col("reported_total") - total).cast("decimal(38,2)").alias("difference"),
+    )

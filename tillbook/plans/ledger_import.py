@@ -3,7 +3,7 @@
 ``import_ledger_files`` validates, cleans and deduplicates landed lines, then
 writes, under a target folder:
 
-* ``cleaned/``        -- one CSV copy (with header) per imported file,
+* ``cleaned/``        -- one CSV copy (with header) per imported file, named after it,
 * ``ledger_entries/`` -- the appended ledger rows, with new ids and load stamps,
 * ``import_log/``     -- one 'completed' row per imported file,
 * ``rejects/``        -- every landed file's outcome and reason.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import cleaning, importing
 from tillbook.operators.cleaning import MAX_FILE_BYTES
 from tillbook.session import new_run_dir
+from tillbook.sources.sinks import export_named_csv, read_named_csv
 from tillbook.sources.tables import IMPORT_LOG_DDL, read_runs, read_table
 
 
@@ -60,9 +61,8 @@ def _complete_run(spark: SparkSession, target_dir: str, run_id: str, imported: D
     ``imported`` has file_id, file_name and sha256 of the run's files.
     """
     appended = read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL).where(F.col("import_run") == run_id)
-    # One task per imported file writes its cleaned copy (accepted files are of limited size).
-    copies = appended.select("file_id", *importing.LEDGER_ROW_COLUMNS).repartition("file_id")
-    copies.write.mode("overwrite").partitionBy("file_id").option("header", True).csv(f"{target_dir}/cleaned/run={run_id}")
+    copy_name = F.concat(F.lit("cleaned_"), F.regexp_replace("file_name", r"\.[^.]*$", ""), F.lit(".csv"))
+    export_named_csv(imported.select("file_id", copy_name.alias("csv_name")), appended, importing.LEDGER_ROW_COLUMNS, f"{target_dir}/cleaned/run={run_id}")
     # Every imported file is logged, also one whose lines were all dropped (rows_imported 0).
     per_file = appended.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_imported"))
     log_rows = imported.join(per_file, "file_id", "left").select(
@@ -195,6 +195,22 @@ def import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_runs(spark, f"{target}/rejects", DECISIONS_DDL).select("file_id", "file_name", "imported", "reason")
 
 
+def cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned CSV copies that one import of ``data_dir`` leaves for users, read back."""
+    files, lines, log = _inputs(spark, data_dir)
+    target, run_id = new_run_dir(spark, "cleaned_export"), "export"
+    import_ledger_files(spark, files, lines, log, target, run_id=run_id)
+    columns = [c for c in APPENDED_LEDGER_DDL.split(", ") if c.split(" ")[0] in importing.LEDGER_ROW_COLUMNS]
+    return read_named_csv(spark, f"{target}/cleaned/run={run_id}", ", ".join(columns))
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files with ledger columns in any order, stacked by name; the other files are listed in a report."""
+    files, lines, _ = _inputs(spark, data_dir)
+    cleaning.unstackable_files(files).write.parquet(f"{new_run_dir(spark, 'union_batches')}/refused")
+    return cleaning.stack_files(files, lines)
+
+
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per imported file: lines in, lines kept, lines removed (nothing is written)."""
     files, lines, log = _inputs(spark, data_dir)

@@ -253,6 +253,27 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.forecast_accuracy(_points(spark, data_dir), 30)
 
 
+def trend_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: the daily history on its trend line, and the forecast days with their interval."""
+    return series.trend_outlook(_daily_book(spark, data_dir))
+
+
+TREND_OUTLOOK_SQL = """
+WITH b AS (SELECT store_location, CAST(date AS DATE) AS day, CAST(sum(amount) AS DOUBLE) AS total_amount, CAST(count(*) AS DOUBLE) AS transaction_count
+           FROM ledger_entries WHERE store_location IS NOT NULL AND store_location <> '' GROUP BY 1, 2),
+p AS (SELECT *, date_diff('day', min(day) OVER (PARTITION BY store_location), day) AS x FROM b UNPIVOT (v FOR measure IN (total_amount, transaction_count))),
+f AS (SELECT store_location, measure, count(*) AS n, max(day) AS last_day, max(x) AS last_x, regr_slope(v, x) AS slope, regr_intercept(v, x) AS start
+      FROM p GROUP BY 1, 2 HAVING count(*) >= 3),
+h AS (SELECT store_location, measure, day, v, start + slope * x AS expected FROM p JOIN f USING (store_location, measure)),
+r AS (SELECT store_location, measure, sqrt(avg((v - expected) ** 2)) AS rmse FROM h GROUP BY 1, 2),
+a AS (SELECT *, unnest(range(1, least(30, n // 4) + 1)) AS k FROM f JOIN r USING (store_location, measure) WHERE n >= 10 AND measure = 'total_amount')
+SELECT store_location, measure, day, 'history' AS kind, v AS observed, expected, NULL AS lower, NULL AS upper FROM h
+UNION ALL
+SELECT store_location, measure, CAST(last_day + k * INTERVAL 1 DAY AS DATE), 'forecast', NULL, start + slope * (last_x + k),
+       start + slope * (last_x + k) - 1.96 * rmse, start + slope * (last_x + k) + 1.96 * rmse FROM a
+"""
+
+
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: weekly additive decomposition of the gap-filled daily series."""
     return series.seasonal_decomposition(series.calendar_fill(ledger(spark, data_dir)))

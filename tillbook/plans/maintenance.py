@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.session import new_run_dir
 from tillbook.sources import sinks
-from tillbook.sources.tables import STORED_TABLES, ledger
+from tillbook.sources.tables import LEDGER_COLUMNS, STORED_TABLES, ledger
 
 # The example report run by ``sql_query``: net amount and row count per store in a
 # date range, from the ledger and from the income statements side by side.
@@ -56,6 +56,15 @@ def ledger_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.table
 
 
+def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger without transactions that were imported again, written as a new version; the smallest id stays."""
+    target = new_run_dir(spark, "ledger_repair")
+    same = [c for c in LEDGER_COLUMNS if c != "id"]
+    result = sinks.drop_repeats(ledger(spark, data_dir), same, ["id"], f"{target}/ledger_entries")
+    spark.createDataFrame([(result.changed_rows,)], "removed long").write.parquet(f"{target}/report")
+    return result.table
+
+
 def ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchandise variants (any case or padding) become 'Merchandise', keeping the old text
     in subcategory; the edit stamp is left as it was."""
@@ -87,6 +96,11 @@ LEDGER_DELETE_SQL = """
 SELECT * FROM ledger_entries WHERE category IS NULL OR category <> 'Refunds'
 """
 
+LEDGER_REPAIR_SQL = """
+SELECT * FROM ledger_entries
+QUALIFY row_number() OVER (PARTITION BY date, amount, category, subcategory, description, store_location, payment_method ORDER BY id) = 1
+"""
+
 LEDGER_UPDATE_SQL = """
 SELECT id, date, amount,
        CASE WHEN lower(trim(category)) = 'merchandise' THEN 'Merchandise' ELSE category END AS category,

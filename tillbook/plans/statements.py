@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import statements as ops
 from tillbook.session import new_run_dir
-from tillbook.sources.tables import INCOME_STATEMENT_DDL, read_runs, read_table
+from tillbook.sources.tables import INCOME_STATEMENT_DDL, ledger, read_runs, read_table
 
 SUMMARY_AS_OF = dt.date(2024, 8, 15)
 
@@ -110,6 +110,49 @@ def statement_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.load_report(ops.statement_facts(_cells(spark, data_dir), stores), inserted)
 
 
+def statement_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The income statement per store and month, without counting subtotals twice."""
+    return ops.profit_and_loss(read_table(spark, data_dir, "income_statement"))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per store and month in the ledger and in the income statements, and the difference."""
+    return ops.revenue_reconciliation(ledger(spark, data_dir), read_table(spark, data_dir, "income_statement"), _stores(spark, data_dir))
+
+
+def statement_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The section totals that workbooks state, against the accounts read from them."""
+    return ops.section_totals(_cells(spark, data_dir))
+
+
+STATEMENT_PNL_SQL = """
+WITH s AS (
+  SELECT pc_number, statement_date,
+    coalesce(sum(amount) FILTER (category = 'Sales'), 0) AS sales,
+    coalesce(sum(amount) FILTER (category = 'Cost of Goods Sold'), 0) AS cogs,
+    coalesce(sum(amount) FILTER (category = 'Operating Expenses'), 0) AS opex,
+    coalesce(sum(amount) FILTER (category = 'Other Income (Expenses)'), 0) AS other
+  FROM income_statement
+  WHERE category IN ('Sales', 'Cost of Goods Sold', 'Operating Expenses', 'Other Income (Expenses)')
+    AND NOT coalesce(lower(trim(account)) IN ('total', 'gross profit', 'net income') OR lower(trim(account)) LIKE 'total %', false)
+  GROUP BY 1, 2)
+SELECT pc_number, statement_date, sales, cogs AS cost_of_goods_sold, sales - cogs AS gross_profit, opex AS operating_expenses,
+  other AS other_income, sales - cogs - opex + other AS net_income,
+  CASE WHEN sales > 0 THEN 100 * CAST(sales - cogs - opex + other AS DOUBLE) / CAST(sales AS DOUBLE) ELSE 0 END AS net_margin
+FROM s
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH pnl AS ({STATEMENT_PNL_SQL}),
+l AS (SELECT coalesce(m.store_key, '(unmatched)') AS store_key, strftime(date, '%Y-%m') AS month, sum(greatest(amount, 0)) AS revenue
+      FROM ledger_entries LEFT JOIN store_map m ON m.store_key = lower(replace(replace(store_location, ' ', ''), '-', '')) GROUP BY 1, 2),
+k AS (SELECT pc_number, min(store_key) AS store_key FROM store_map GROUP BY 1),
+s AS (SELECT coalesce(k.store_key, '(unmatched)') AS store_key, strftime(statement_date, '%Y-%m') AS month, sum(sales) AS sales
+      FROM pnl LEFT JOIN k ON k.pc_number = pnl.pc_number GROUP BY 1, 2)
+SELECT store_key, month, revenue AS ledger_revenue, sales AS statement_sales, coalesce(revenue, 0) - coalesce(sales, 0) AS difference
+FROM l FULL JOIN s USING (store_key, month)
+"""
+
 STATEMENT_SUMMARY_SQL = """
 SELECT pc_number, category, account,
   CAST(coalesce(sum(CASE WHEN statement_date BETWEEN DATE '2024-01-01' AND DATE '2024-08-15' THEN amount END), 0) AS DECIMAL(38,2)) AS ytd,

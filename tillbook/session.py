@@ -14,8 +14,8 @@ def shared_root(spark: SparkSession) -> str:
 
     ``spark.tillbook.output.dir`` wins when set; otherwise the cluster's shared
     checkpoint folder (``spark.checkpoint.dir``) is used, then the SQL
-    warehouse.  All of these are cluster-wide locations, never a machine-local
-    temporary folder.
+    warehouse.  On a cluster a warehouse on a local disk is refused, since the
+    executors would not see each other's files.
     """
     conf = spark.conf
     for key in (OUTPUT_CONF, "spark.checkpoint.dir"):
@@ -25,7 +25,10 @@ def shared_root(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
-    return conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"executors may not share the folder {warehouse}: set {OUTPUT_CONF} or spark.checkpoint.dir to one that they do")
+    return warehouse
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

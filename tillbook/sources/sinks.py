@@ -7,13 +7,17 @@ reports how many rows changed, counted while the new version is written.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.operators.frames import remove_duplicates
 from tillbook.sources.tables import table_path
 
 # Timestamps keep their microseconds in text exports.
@@ -48,6 +52,42 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**_CSV_OPTIONS, nullValue=_CSV_READ_NULL_TOKEN).csv(path)
 
 
+def _timestamp_text(stamp: Column) -> Column:
+    """A timestamp without zone in TIMESTAMP_TEXT_FORMAT, whatever the session's time zone."""
+    text = F.replace(stamp.cast("string"), F.lit(" "), F.lit("T"))
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+
+
+def export_named_csv(files: DataFrame, rows: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Write one CSV file per row of ``files`` (file_id, csv_name) with its rows, in the format of :func:`export_csv`.
+
+    Spark's own writer cannot name files. Each file is written by one task into a folder of its own, so that equal names
+    never meet, and has at least a header. A task that is run again writes the same file.
+    """
+    texts = [(_timestamp_text(F.col(c)) if kind == "timestamp_ntz" else F.col(c).cast("string")).alias(c) for c, kind in rows.select(*columns).dtypes]
+    filed = files.join(rows.select("file_id", F.lit(True).alias("_row"), *texts), "file_id", "left")
+
+    def write(group: pa.Table) -> pa.Table:
+        file_id, name = group["file_id"][0].as_py(), group["csv_name"][0].as_py()
+        target, folder = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", f"{path}/file_id={file_id}"))
+        target.create_dir(folder)
+        with target.open_output_stream(f"{folder}/{name}") as out:
+            out.write((",".join(columns) + "\n").encode())
+            for batch in group.filter(group["_row"]).select(list(columns)).to_batches(10_000):
+                lines = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                out.write("".join(",".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in line) + "\n" for line in lines).encode())
+        return group.select(["file_id"]).slice(0, 1)
+
+    filed.groupBy("file_id").applyInArrow(write, "file_id long").count()
+
+
+def read_named_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Read the files of :func:`export_named_csv` back: file_id, csv_name and the columns of ``ddl``."""
+    rows = read_csv_export(spark, path, f"{ddl}, file_id BIGINT")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))  # Spark gives it URL-encoded
+    return rows.select("file_id", name.alias("csv_name"), *[c for c in rows.columns if c != "file_id"])
+
+
 def export_json(df: DataFrame, path: str) -> None:
     """JSON Lines: one object per row, ISO timestamps, decimals written exactly."""
     df.write.mode("errorifexists").option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT).json(path)
@@ -90,6 +130,15 @@ def update_rows(df: DataFrame, predicate: Column, assignments: Mapping[str, Colu
     return Rewrite(df.sparkSession.read.parquet(path), int(obs.get["updated"]))
 
 
+def drop_repeats(df: DataFrame, same: Sequence[str], order_by: Sequence[str], path: str) -> Rewrite:
+    """Write ``df`` with the first row only, by ``order_by``, of those that are equal in the columns ``same``."""
+    obs = Observation("repeats")
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    remove_duplicates(counted, same, order_by).write.mode("errorifexists").parquet(path)
+    kept = df.sparkSession.read.parquet(path)
+    return Rewrite(kept, int(obs.get["rows"]) - kept.count())
+
+
 def snapshot(df: DataFrame, path: str, name: str) -> DataFrame:
     """Copy ``df`` to ``path`` and reconcile row counts of source and copy."""
     obs = Observation("snapshot")

@@ -18,6 +18,7 @@ the target keeps the position in the stream, so nothing is lost or repeated.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,18 @@ CELLS_DDL = (
 )
 
 
-def _stage(spark: SparkSession, path: str, target_dir: str, row_ddl: str, max_files: int | None) -> DataFrame:
-    """Stage everything that has arrived since the last run; returns all staged rows with their batch."""
+def stage(
+    spark: SparkSession, path: str, target_dir: str, row_ddl: str, max_files: int | None, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> DataFrame:
+    """Stage everything that has arrived since the last run; returns all staged rows with their batch.
+
+    ``reduce`` makes of each batch what is staged of it, such as partial sums.
+    """
     columns = [field.split(" ")[0] for field in row_ddl.split(", ")]
     staged = f"{target_dir}/stream/staged"
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
+        reduce(batch).select(*columns).write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
 
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
@@ -64,7 +70,7 @@ def stream_ledger_import(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Import landed lines as they arrive; returns every row that now counts in the target ledger."""
-    staged = _stage(spark, lines_path, target_dir, LINES_DDL, max_files_per_trigger)
+    staged = stage(spark, lines_path, target_dir, LINES_DDL, max_files_per_trigger)
     marker_ddl = "file_id BIGINT, last_batch BIGINT, import_run STRING, step STRING"
 
     def latest() -> DataFrame:
@@ -100,7 +106,7 @@ def stream_statement_load(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Load statement workbooks as their cells arrive; returns every row that the target now adds to ``income``."""
-    staged = _stage(spark, cells_path, target_dir, CELLS_DDL, max_files_per_trigger)
+    staged = stage(spark, cells_path, target_dir, CELLS_DDL, max_files_per_trigger)
     marker_ddl = "last_batch BIGINT, load STRING, step STRING"
 
     def newest():
@@ -118,7 +124,7 @@ def stream_statement_load(
     return rows.select("pc_number", "statement_date", "category", "account", "amount")
 
 
-def _landing_glob(data_dir: str, name: str) -> str:
+def landing_glob(data_dir: str, name: str) -> str:
     # A stream source watches a folder or a glob; the glob also covers a single-file table.
     return table_path(data_dir, name) + "*"
 
@@ -129,7 +135,7 @@ def ledger_stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return stream_ledger_import(
         spark,
-        _landing_glob(data_dir, "ledger_lines"),
+        landing_glob(data_dir, "ledger_lines"),
         read_table(spark, data_dir, "import_files"),
         read_table(spark, data_dir, "import_log"),
         new_run_dir(spark, "ledger_stream_import"),
@@ -142,7 +148,7 @@ def statement_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return stream_statement_load(
         spark,
-        _landing_glob(data_dir, "statement_cells"),
+        landing_glob(data_dir, "statement_cells"),
         read_table(spark, data_dir, "store_map"),
         read_table(spark, data_dir, "income_statement"),
         new_run_dir(spark, "statement_stream_load"),
