@@ -271,7 +271,7 @@ def test_field_jobs_match_brute_force(spark, sf_dir):
         for i, name in enumerate(cols):
             values = [fields[i] if i < len(fields) else None for fid, _, fields in lines if fid == f]
             present = [v for v in values if v is not None and v not in MISSING]
-            numeric = all(_plain(v) for v in present)
+            numeric = bool(present) and all(_plain(v) for v in present)
             by_name = bool({"date", "time", "created", "updated"} & set(name.split("_")))
             by_values = bool(present) and all(_date_any_year(v) is not None for v in present)
             assert got[(f, i)] == ((not numeric) and (by_name or by_values)), (f, i, name)
