@@ -131,6 +131,27 @@ def test_similar_lines_match_brute_force(spark, edits):
     assert {(r.a, r.b) for r in found.collect()} == want
 
 
+def test_longer_lines_may_differ_in_more_words(spark):
+    rng = random.Random(11)
+    rows, want = [], {}
+    for size in (5, 8, 15, 16, 40, 70, 150):
+        allowed = (size // 8).bit_length()
+        for changes in (allowed, allowed + 1):
+            line = words(rng, size)
+            other = list(line)
+            for at in rng.sample(range(size), changes):
+                other[at] = "replacement"
+            first = len(rows)
+            rows += [(first, " ".join(line)), (first + 1, " ".join(other))]
+            want |= {first: first, first + 1: first if changes == allowed else first + 1}
+    base = words(rng, 12)
+    variants = [base, *([*base[:n], "another", *base[n + 1 :]] for n in range(12)), [*base[:5], *base[6:]], ["first", *base]]
+    rows += [(100 + n, " ".join(line)) for n, line in enumerate(variants)]
+    want |= {100 + n: 100 for n in range(len(variants))}
+    found = lines.repeated_lines(spark.createDataFrame([(i, t, "en", "x") for i, t in rows], DOCUMENTS)).collect()
+    assert {r.doc_id: r.class_doc_id for r in found} == want
+
+
 def test_repeated_lines_and_their_removal(spark):
     notice = "This notice stands at the end of every page of the site"
     own = [f"Line {n} of its own, which is rather longer than the notice that all the pages repeat, {n * 7919}" * 2 for n in range(8)]

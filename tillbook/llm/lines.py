@@ -1,13 +1,17 @@
 """Lines that repeat, exactly or with a small edit, across and within documents.
 
-The edit join works on segments: a line is cut into one segment more than the edits allowed, so two lines within that
+Short lines are compared by characters, longer ones by words: from eight words on one word may differ, and one more
+with every doubling of the length. The edit join works on segments: a line is cut into one segment more than the edits allowed, so two lines within that
 distance share a segment, moved by a few characters at most. Every distinct line is indexed by its length and
-segments, and probes the index with the substrings that can still match. Pairs that meet, and whose characters can
-differ by so little, are verified by a banded bit-parallel edit distance.
+segments, and probes the index with the substrings that can still match. Pairs that meet, and whose characters or
+words can differ by so little, are verified by a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Hashable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,20 +21,27 @@ from pyspark.sql import types as T
 from tillbook.llm.graph import among, components, saved
 from tillbook.llm.words import mix, row_blocks
 
-EDITS = 1  # after lower-casing and reducing white space
+EDITS = 1  # characters, after lower-casing and reducing white space
+LEAST_WORDS = 8  # shorter lines are compared by characters only
 LEAST_CHARS = 20  # shorter lines only match when equal: one edit makes another word of them
 BOILERPLATE_CHARS = 40  # repeated lines of fewer characters are left in documents
 COPIED_SHARE = 0.2  # a document with so much text from one other, in several lines, is a copy of it
 _FACTOR = 0x9E3779B97F4A7C15
+_WORD = re.compile("[\u3040-\u9fff]|[^ \u3040-\u9fff]+")  # Chinese and Japanese characters are words of their own
+
 
+def word_edits(words: int) -> int:
+    """How many words may differ between two lines, by the number of words in the shorter one."""
+    return (words // LEAST_WORDS).bit_length()
 
-def within(left: str, right: str, edits: int) -> bool:
-    """Whether two strings differ by at most `edits` insertions, deletions and substitutions.
+
+def within(left: Sequence[Hashable], right: Sequence[Hashable], edits: int) -> bool:
+    """Whether two strings, or lists of words, differ by at most `edits` insertions, deletions and substitutions.
 
     For each number of edits, a row of bits tells which prefixes of `left` can match the part of `right` read so far.
     Only prefixes that are at most `edits` longer or shorter can, so a row has 2 * edits + 1 bits.
     """
-    places: dict[str, int] = {}
+    places: dict[Hashable, int] = {}
     for i, char in enumerate(left):
         places[char] = places.get(char, 0) | 1 << i + edits
     full = (1 << 2 * edits + 1) - 1
@@ -68,34 +79,103 @@ def _probes(edits: int) -> list[tuple[int, int, int]]:
     return own + others
 
 
-def _keys(texts: pa.Array, edits: int) -> dict[str, np.ndarray]:
-    """For each line the hash of each probe, and a sketch: the parity of its characters in 64 classes."""
+def _points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all lines as numbers, and how many each line has."""
     strings = texts.to_pylist()
     sizes = np.fromiter(map(len, strings), np.int64, len(strings))
-    points = np.frombuffer("".join(strings).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    starts = np.cumsum(sizes) - sizes
-    up = np.full(len(points) + 1, _FACTOR, np.uint64)
+    return np.frombuffer("".join(strings).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64), sizes
+
+
+def _sums(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the factor, and running totals of the items times the power of their place."""
+    up = np.full(len(items) + 1, _FACTOR, np.uint64)
     up[0] = 1
     np.multiply.accumulate(up, out=up)
-    sums = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum(points * up[:-1], out=sums[1:])
-    bits = np.zeros(len(points) + 1, np.uint64)
-    np.bitwise_xor.accumulate(np.uint64(1) << (points * np.uint64(11) & np.uint64(63)), out=bits[1:])
-    out = {"sketch": (bits[starts + sizes] ^ bits[starts]).view(np.int64)}
-    parts = edits + 1
-    for number, (less, i, shift) in enumerate(_probes(edits)):
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * up[:-1], out=sums[1:])
+    return up, sums
+
+
+def _word_items(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of all lines, and how many each line has."""
+    ends = np.cumsum(sizes)
+    alone = (points >= 0x3040) & (points <= 0x9FFF)
+    inside = points != 32
+    edge = np.zeros(len(points) + 1, bool)  # a line, or a character that is a word, begins here
+    edge[ends - sizes] = True
+    edge[:-1] |= alone
+    edge[1:] |= alone
+    begins = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])))
+    edge[ends] = True
+    stops = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
+    up, sums = _sums(points)
+    words = mix((sums[stops] - sums[begins]) * up[len(points) - begins] * _inverse_power(len(points)))
+    return words, np.diff(np.searchsorted(begins, np.concatenate([[0], ends])))
+
+
+def _sketch(items: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each line, the parity of its items in 64 classes."""
+    bits = np.zeros(len(items) + 1, np.uint64)
+    np.bitwise_xor.accumulate(np.uint64(1) << (items * np.uint64(11) & np.uint64(63)), out=bits[1:])
+    ends = np.cumsum(sizes)
+    return (bits[ends] ^ bits[ends - sizes]).view(np.int64)
+
+
+def _probe_hashes(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, sizes: np.ndarray, edits: int):
+    """For each probe, its hash in each line, whether the line has it, and the length of the lines looked for."""
+    up, totals = sums
+    parts, end_of_all = edits + 1, len(totals) - 1
+    even = _inverse_power(end_of_all)
+    for less, i, shift in _probes(edits):
         length = sizes - less
         begin, end = i * length // parts + shift, (i + 1) * length // parts + shift
-        usable = (begin >= 0) & (end <= sizes) & (end > begin) & (length >= LEAST_CHARS - edits) & (sizes >= LEAST_CHARS - edits)
+        usable = (begin >= 0) & (end <= sizes) & (end > begin)
         begin, end = np.where(usable, begin, 0), np.where(usable, end, 0)
         # The sum of a substring carries the power of its place, which the factor for the rest of the block evens out.
         place = starts + begin
-        value = (sums[starts + end] - sums[place]) * up[len(points) - place]
-        key = mix(value * _inverse_power(len(points)) + (length * parts + i).astype(np.uint64))
-        out[f"key{number}"] = np.ma.array(key.view(np.int64), mask=~usable)
+        value = (totals[starts + end] - totals[place]) * up[end_of_all - place]
+        yield mix(value * even + (length * parts + i).astype(np.uint64)).view(np.int64), usable, length
+
+
+def _keys(texts: pa.Array, edits: int) -> dict[str, np.ndarray]:
+    """For each line the hash of each probe by characters, and a sketch of them."""
+    points, sizes = _points(texts)
+    out = {"sketch": _sketch(points, sizes)}
+    for number, (key, usable, length) in enumerate(_probe_hashes(_sums(points), np.cumsum(sizes) - sizes, sizes, edits)):
+        usable &= (length >= LEAST_CHARS - edits) & (sizes >= LEAST_CHARS - edits)
+        out[f"key{number}"] = np.ma.array(key, mask=~usable)
     return out
 
 
+def _word_keys(texts: pa.Array) -> pa.Array:
+    """For each line a sketch of its characters, one of its words, and the hashes of its own segments and other probes."""
+    points, chars = _points(texts)
+    words, sizes = _word_items(points, chars)
+    starts, sums = np.cumsum(sizes) - sizes, _sums(words)
+    found: dict[bool, list] = {True: [], False: []}
+    for edits in range(1, word_edits(int(sizes.max(initial=0))) + 1):
+        least = LEAST_WORDS << edits - 1
+        rows = np.flatnonzero((sizes >= least) & (sizes < 2 * least + edits))
+        for number, (key, usable, length) in enumerate(_probe_hashes(sums, starts[rows], sizes[rows], edits)):
+            usable &= (length >= least) & (length < 2 * least)
+            found[number <= edits].append((rows[usable], key[usable]))
+    lists = []
+    for own in (True, False):
+        rows, keys = (np.concatenate([f[n] for f in found[own]] or [np.zeros(0, np.int64)]) for n in range(2))
+        ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(sizes)))]).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[np.argsort(rows, kind="stable")])))
+    return pa.StructArray.from_arrays([pa.array(_sketch(points, chars)), pa.array(_sketch(words, sizes)), *lists], _WORD_KEYS.names)
+
+
+_WORD_KEYS = T.StructType([*(T.StructField(n, T.LongType()) for n in ("by_char", "by_word")), *(T.StructField(n, T.ArrayType(T.LongType())) for n in ("own", "others"))])
+
+
+@F.arrow_udf(_WORD_KEYS)
+def word_keys(texts: pa.Array) -> pa.Array:
+    parts = [_word_keys(texts[begin:end]) for begin, end in row_blocks(texts, 1 << 19)]
+    return pa.concat_arrays([p for p in parts if len(p)] or [_word_keys(texts)])
+
+
 def _inverse_power(size: int) -> np.uint64:
     """Takes the power of a block's size out of a hash, so that blocks agree."""
     return np.uint64(pow(pow(_FACTOR, size, 1 << 64), -1, 1 << 64))
@@ -150,8 +230,7 @@ def _similar(keyed: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     # An edit changes the parity of two characters at most.
     close = (index.key == probes.key) & (F.col("a") != F.col("b")) & (F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= 2 * edits)
     pairs = saved(index.join(probes, close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "lines")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = saved(among(lines.select("line", "plain"), needed, "line").groupBy("line").agg(F.min("plain").alias("plain")), "lines")
+    texts = _texts(pairs, lines)
 
     @F.arrow_udf(T.BooleanType())
     def near(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -161,24 +240,83 @@ def _similar(keyed: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     return both.where(near("left", "right")).select("a", "b")
 
 
+def _alike(keyed: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs of longer lines that differ in few words: a, b, and whether they are within `edits` characters.
+
+    Lines first meet the most frequent one of each segment. Lines that this puts into one class need no more pairs,
+    unless their characters may be within `edits`, so that many variants of one line cost no more than their number.
+    """
+    fields = [F.any_value(c).alias(c) for c in _WORD_KEYS.names]
+    distinct = saved(keyed.where(F.size("own") > 0).groupBy("line").agg(F.count("*").alias("n"), *fields), "lines")
+
+    def side(rows: DataFrame, name: str, keys: Column) -> DataFrame:
+        own = [F.col(c).alias(f"{c}_{name}") for c in ("by_char", "by_word", "root") if c in rows.columns]
+        return rows.select(F.col("line").alias(name), (F.size("own") - 1).alias(f"edits_{name}"), *own, F.explode(keys).alias("key"))
+
+    # An edit changes the parity of two words, or characters, at most.
+    few = F.bit_count(F.col("by_word_a").bitwiseXOR(F.col("by_word_b"))) <= 2 * F.col("edits_a")
+    index = side(distinct, "b", F.col("own"))
+    hub = F.max(F.struct("n", F.col("line").alias("a"), F.col("by_word").alias("by_word_a"), (F.size("own") - 1).alias("edits_a"))).alias("hub")
+    hubs = distinct.select("n", "line", "by_word", "own", F.explode("own").alias("key")).groupBy("key").agg(hub, F.count("*").alias("members"))
+    hubs = hubs.where("members > 1").select("key", "hub.*")
+    near = _verified(index.join(hubs, "key").where((F.col("a") != F.col("b")) & few), lines, edits)
+    near = saved(near, "lines")
+    roots = components(near.select("a", "b")).withColumnRenamed("node", "line")
+    rooted = distinct.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    left, right = side(rooted, "a", F.col("own")), side(rooted, "b", F.concat("own", "others"))
+    apart = (F.col("root_a") != F.col("root_b")) | (F.bit_count(F.col("by_char_a").bitwiseXOR(F.col("by_char_b"))) <= 2 * edits)
+    rest = _verified(left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & few & apart), lines, edits)
+    return near.union(rest).distinct()
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Of pairs a and b, those that differ in few enough words, and whether they are within `edits` characters."""
+    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "lines")
+    texts = _texts(pairs, lines)
+
+    @F.arrow_udf(T.IntegerType())
+    def level(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
+            x, y = _WORD.findall(a), _WORD.findall(b)
+            out.append(within(x, y, word_edits(min(len(x), len(y)))) + 2 * (abs(len(a) - len(b)) <= edits and within(a, b, edits)))
+        return pa.array(out, pa.int32())
+
+    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("plain").alias("left")), "a").join(texts.select(F.col("line").alias("b"), F.col("plain").alias("right")), "b")
+    return both.select("a", "b", level("left", "right").alias("level")).where("level > 0").select("a", "b", (F.col("level") > 1).alias("close"))
+
+
+def _texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    return saved(among(lines.select("line", "plain"), needed, "line").groupBy("line").agg(F.min("plain").alias("plain")), "lines")
+
+
 def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Group the lines of all documents: lines that are equal or within `edits`, directly or through others.
+    """Group the lines of all documents: lines that are equal or almost equal, directly or through others.
+
+    Almost equal are lines within `edits` characters, and lines of some length that differ in few words (`word_edits`).
 
     Returns a row per line that is not blank: doc_id, line_no (from 0), chars, class_doc_id and class_line_no (the first
     line of its class, by doc_id and number), class_lines (lines in the class), and links (different lines that it is
-    directly within `edits` of). Null texts have no lines.
+    within `edits` characters of). Null texts have no lines.
     """
     return _grouped(documents, edits).select("doc_id", "line_no", "chars", "class_doc_id", "class_line_no", "class_lines", "links")
 
 
 def _grouped(documents: DataFrame, edits: int) -> DataFrame:
     occurrences = _occurrences(documents).where("plain != ''")
-    slim = saved(_probed(occurrences, edits).drop("plain"), "lines")  # texts are read and cut into lines once
-    links = saved(_similar(slim, occurrences, edits), "lines")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("links"))
+    # A changed character changes up to two words, or three next to Chinese or Japanese ones. Lines that may differ in
+    # so many words are not compared by characters as well.
+    blanks = F.length("plain") - F.length(F.replace("plain", F.lit(" ")))
+    short = (blanks < (LEAST_WORDS << 2 * edits - 1) + 2 * edits) | (blanks < (LEAST_WORDS << 3 * edits - 1) + 3 * edits) & F.col("plain").rlike("[\u3040-\u9fff]")
+    keyed = occurrences.withColumn("by_words", word_keys("plain")).withColumn("probe", _probe_keys(edits)(F.when(short, F.col("plain")).otherwise("")))
+    slim = saved(keyed.select("*", "probe.*", "by_words.*").drop("plain", "probe", "by_words"), "lines")
+    links = _similar(slim, occurrences, edits).withColumn("close", F.lit(True)).union(_alike(slim, occurrences, edits))
+    links = saved(links.distinct(), "lines")
+    degrees = links.where("close").select("a", "b").distinct().select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("links"))
     slim = slim.select("doc_id", "node", "line_no", "chars", "line")
     firsts = slim.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
-    rooted = firsts.join(components(links).withColumnRenamed("node", "line"), "line", "left").join(degrees, "line", "left")
+    rooted = firsts.join(components(links.select("a", "b").distinct()).withColumnRenamed("node", "line"), "line", "left").join(degrees, "line", "left")
     rooted = saved(rooted.select("line", F.coalesce("root", "line").alias("root"), "first", "n", F.coalesce("links", F.lit(0)).alias("links")), "lines")
     # Only classes of several lines need a look at each other; the rest are their own class.
     classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("class_lines"))
