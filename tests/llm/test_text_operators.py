@@ -67,6 +67,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(found.values()) and kept.count() == len(set(found.values()))
 
 
+def test_all_texts_of_a_crowded_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda text: F.array(F.lit(7).cast("long")))
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
+    rng = random.Random(13)
+    rows = []
+    for group in range(15):
+        base = words(rng, 100)
+        rows += [(2 * group, " ".join(base), "en", "x"), (2 * group + 1, " ".join([*base[:50], "changed", *base[51:]]), "en", "x")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(30)}
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert near_duplicates.near_duplicates(empty).count() == 0

@@ -4,7 +4,8 @@ A text is its five-word shingles, weighted by how often they occur. Every shingl
 registers in a Poisson process whose rate is its weight, and each register keeps its first arrival;
 two texts agree in a register with their probability Jaccard similarity. Once all registers are
 taken, later arrivals cannot win and are not drawn. Texts that agree in a whole band of registers
-meet in a bucket, and pairs from a bucket are checked by their exact weighted similarity.
+meet in a bucket, and pairs from a bucket are checked by their exact weighted similarity: first with
+a few texts of each bucket, then all those that are not in one class yet.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tillbook.llm.words import mix, row_blocks, shingle_hashes, word_hashes
 
 BANDS, ROWS = 21, 6  # texts of similarity 0.8 share a bucket with probability 0.998, of 0.5 with 0.28
 SIMILARITY = 0.8
+BLOCK_MEMBERS = 2_000  # texts of a bucket that one key holds when all are compared
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,7 +107,7 @@ def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of texts that share a bucket.
+    """Pairs of texts that share a bucket, enough to group large numbers of copies.
 
     In each bucket every text meets up to three others: the one with the smallest hash, with the
     largest, and with the smallest node. Buckets of up to three texts are so compared in full, and a
@@ -125,30 +127,62 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _node():
-    """The text's 64-bit hash, which stands for it in every table but the documents."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
-
+def _still_apart(texts: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of texts that share a bucket but no class so far, unless their lengths rule out the similarity.
 
-def _classes(documents: DataFrame, threshold: float) -> DataFrame:
-    """Each distinct text's node, smallest doc_id, and the class_id and keeper (a node) of its group."""
-    # One row per distinct text, so that thousands of copies cost no more than one.
-    texts = documents.select("doc_id", _node().alias("node"), band_keys("text").alias("bands"))
-    texts = saved(texts.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "near-duplicates")
-    pairs = saved(_candidates(texts), "near-duplicates")
+    `roots` has the class of each text that is linked to another. Members of large buckets are dealt into blocks, and
+    each pair of blocks is compared by itself.
+    """
+    sized = sets.select("node", F.length("set").alias("size"))
+    rooted = texts.join(sized, "node").join(roots, "node", "left").select("node", "size", F.coalesce("root", "node").alias("root"), "bands")
+    members = saved(rooted.select("node", "size", "root", F.explode("bands").alias("bucket")), "near-duplicates")
+    mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high")
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    dealt = members.join(mixed.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", F.pmod(F.hash("node"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = dealt.select("bucket", F.col("own").alias("i"), every.alias("j"), F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"))
+    right = dealt.select("bucket", every.alias("i"), F.col("own").alias("j"), F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
+    alike = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
+    pairs = left.join(right, ["bucket", "i", "j"]).where((F.col("root_a") < F.col("root_b")) & alike)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def shingle_sets(documents: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingle set of each text in `pairs` (nodes a and b); `texts` has the node and one doc_id of every text."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # Of equal texts only the first document's is fetched: `copy` differs for all others.
     copy = F.xxhash64("node", "doc_id").alias("copy")
     needed = saved(texts.select("node", copy).join(needed, "node", "left_semi").select("copy"), "near-duplicates")
     found = among(documents.select("doc_id", _node().alias("node"), "text").select("node", copy, "text"), needed, "copy")
-    sets = saved(found.dropDuplicates(["node"]).select("node", shingle_set("text").alias("set")), "near-duplicates")
-    links = (
+    return saved(found.dropDuplicates(["node"]).select("node", shingle_set("text").alias("set")), "near-duplicates")
+
+
+def similar(pairs: DataFrame, sets: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """The pairs of texts whose exact similarity reaches the threshold."""
+    return (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("left")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("set").alias("right")), "b")
         .where(similarity("left", "right") >= threshold)
         .select("a", "b")
     )
-    grouped = texts.select("node", "doc_id").join(components(saved(links, "near-duplicates")), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _node():
+    """The text's 64-bit hash, which stands for it in every table but the documents."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _classes(documents: DataFrame, threshold: float) -> DataFrame:
+    """Each distinct text's node, smallest doc_id, and the class_id and keeper (a node) of its group."""
+    # One row per distinct text, so that thousands of copies cost no more than one.
+    texts = documents.select("doc_id", _node().alias("node"), band_keys("text").alias("bands"))
+    texts = saved(texts.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "near-duplicates")
+    pairs = saved(_candidates(texts), "near-duplicates")
+    sets = shingle_sets(documents, texts, pairs)
+    links = saved(similar(pairs, sets, threshold), "near-duplicates")
+    apart = saved(_still_apart(texts, components(links), sets, threshold).join(pairs, ["a", "b"], "left_anti"), "near-duplicates")
+    links = saved(links.union(similar(apart, sets, threshold)), "near-duplicates")
+    grouped = texts.select("node", "doc_id").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
     keepers = grouped.groupBy("root").agg(first).select("root", F.col("first.doc_id").alias("class_id"), F.col("first.node").alias("keeper"))
     return grouped.join(keepers, "root").select("node", "doc_id", "class_id", "keeper")
