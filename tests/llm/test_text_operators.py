@@ -178,6 +178,17 @@ def test_repeated_lines_and_their_removal(spark):
     assert lines.repeated_lines(docs.limit(0)).count() == lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_only_near_duplicates_keep_their_repeated_lines(spark):
+    rng = random.Random(12)
+    line = lambda n: " ".join(words(rng, n))
+    header, footer, body = line(30), line(30), [line(60) for _ in range(5)]
+    short, half = line(40), [*body[:2], line(60), line(60)]
+    rows = [(1, [header, line(50), footer]), (2, [header, short, footer]), (3, [header, *body, footer]), (4, [header, *body, "changed", footer]), (5, half)]
+    docs = spark.createDataFrame([(i, "\n".join(t), "en", "x") for i, t in rows], DOCUMENTS)
+    kept = {r.doc_id: r.text.split("\n") for r in lines.drop_repeated_lines(docs).collect()}
+    assert kept == {1: rows[0][1], 2: [short], 3: body, 4: [*body, "changed"], 5: half[2:]}
+
+
 def test_licences_in_other_spellings(spark):
     mit = licences.KNOWN_LICENCES[6][1]
     rows = [(1, "Copyright (c) 2020 Example\n" + mit.upper().replace("\n", "  \n ")), (2, "text\nreleased under the MIT licence\nmore"), (3, "the MIT License"), (4, None), (5, ""), (6, "All rights reserved.")]

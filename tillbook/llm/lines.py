@@ -14,10 +14,11 @@ from collections.abc import Hashable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.llm import near_duplicates
 from tillbook.llm.graph import among, components, saved
 from tillbook.llm.words import mix, row_blocks
 
@@ -25,7 +26,7 @@ EDITS = 1  # characters, after lower-casing and reducing white space
 LEAST_WORDS = 8  # shorter lines are compared by characters only
 LEAST_CHARS = 20  # shorter lines only match when equal: one edit makes another word of them
 BOILERPLATE_CHARS = 40  # repeated lines of fewer characters are left in documents
-COPIED_SHARE = 0.2  # a document with so much text from one other, in several lines, is a copy of it
+COPIED_SHARE = 0.2  # a document with so much text from one other is compared with it, as it may be a copy
 _FACTOR = 0x9E3779B97F4A7C15
 _WORD = re.compile("[\u3040-\u9fff]|[^ \u3040-\u9fff]+")  # Chinese and Japanese characters are words of their own
 
@@ -325,23 +326,38 @@ def _grouped(documents: DataFrame, edits: int) -> DataFrame:
     return found.select("doc_id", "node", "line_no", "chars", F.col("first.doc_id").alias("class_doc_id"), F.col("first.line_no").alias("class_line_no"), "class_lines", "links")
 
 
+def _copied(documents: DataFrame, repeats: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Near-duplicates among documents that share lines: doc_id, node, and class_doc_id, the document that they copy."""
+    sources = repeats.where("doc_id != class_doc_id").groupBy("doc_id", "node", "class_doc_id").agg(F.sum("chars").alias("taken"))
+    # At most 1 / COPIED_SHARE others can have so much of a document.
+    sources = sources.join(sizes, ["doc_id", "node"]).where(F.col("taken") >= COPIED_SHARE * F.col("total"))
+    others = sizes.select(F.col("doc_id").alias("class_doc_id"), F.col("node").alias("b"))
+    sources = saved(sources.join(others, "class_doc_id").select("doc_id", F.col("node").alias("a"), "class_doc_id", "b"), "lines")
+    pairs = sources.select("a", "b").distinct()
+    texts = sizes.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    alike = near_duplicates.similar(pairs, near_duplicates.shingle_sets(documents, texts, pairs))
+    found = sources.join(alike, ["a", "b"]).select("doc_id", F.col("a").alias("node"), "class_doc_id").distinct()
+    return saved(found.withColumn("copied", F.lit(True)), "lines")
+
+
 def drop_repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     """Delete boilerplate: lines of some length that stand earlier in this or another document.
 
-    The first line of each class stays. A document that takes several lines and a good part of its text from one other
-    document is a copy of it rather than a page with boilerplate. Such documents, and those that would lose all their
-    text, are left whole, for document deduplication. All columns are kept, and only `text` changes.
+    The first line of each class stays. A near-duplicate of another document keeps the lines that it has from there, so
+    that document deduplication still finds the two alike; what both have from elsewhere goes from both. Documents that
+    would lose all their text are left whole. All columns are kept, and only `text` changes.
     """
     lines = saved(_grouped(documents, edits), "lines")
     later = ~(F.col("doc_id").eqNullSafe(F.col("class_doc_id")) & (F.col("line_no") == F.col("class_line_no")))
     repeats = lines.where(later & (F.col("class_lines") > 1))
     sizes = lines.groupBy("doc_id", "node").agg(F.sum("chars").alias("total"))
-    sources = repeats.where(~F.col("doc_id").eqNullSafe(F.col("class_doc_id"))).groupBy("doc_id", "node", "class_doc_id").agg(F.count("*").alias("n"), F.sum("chars").alias("taken"))
-    taken = sources.where("n > 1").groupBy("doc_id", "node").agg(F.max("taken").alias("taken"))
-    marked = repeats.where(F.col("chars") >= BOILERPLATE_CHARS).groupBy("doc_id", "node").agg(F.collect_set("line_no").alias("removed"), F.sum("chars").alias("gone"))
-    chosen = marked.join(sizes, ["doc_id", "node"]).join(taken, ["doc_id", "node"], "left")
-    partly = (F.coalesce("taken", F.lit(0)) < COPIED_SHARE * F.col("total")) & (F.col("gone") < F.col("total"))
-    chosen = chosen.where(partly).select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"), "removed")
+    copied = _copied(documents, repeats, sizes)
+    # Of a line that a copy repeats within itself, the original keeps the first as well.
+    again = F.col("line_no") > F.min("line_no").over(Window.partitionBy("doc_id", "node", "class_doc_id", "class_line_no"))
+    repeats = repeats.withColumn("again", again).join(copied, ["doc_id", "node", "class_doc_id"], "left")
+    marked = repeats.where((F.col("chars") >= BOILERPLATE_CHARS) & (F.col("copied").isNull() | F.col("again")))
+    marked = marked.groupBy("doc_id", "node").agg(F.collect_set("line_no").alias("removed"), F.sum("chars").alias("gone"))
+    chosen = marked.join(sizes, ["doc_id", "node"]).where("gone < total").select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"), "removed")
     node = F.xxhash64(F.coalesce("text", F.lit("")))
     joined = documents.join(chosen, (documents.doc_id == F.col("_id")) & (node == F.col("_node")), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("removed", number)), "\n")
