@@ -83,6 +83,14 @@ def test_main_text_by_markup_and_by_neighbours(spark):
     assert found == {1: "Big & small\nOne two three four\nFive é", 2: "Story 1\nMore of 1", 3: "Story 2\nMore of 2", 4: "Story 3\nMore of 3", 5: "", 6: ""}
 
 
+def test_copies_and_quotes_are_not_taken_for_a_template(spark):
+    page = lambda *lines: "<body>" + "".join(f"<div>{line}</div>" for line in ("Site name", *lines, "All about us"))
+    bodies = [("Story 1",), ("Story 1",), ("Story 2", "A quote"), ("Story 3", "A quote"), ("Story 4",), ("Story 4",), ("Story 4",)]
+    pages = [(i, f"http://h/{i}", page(*lines)) for i, lines in enumerate(bodies)] + [(i, f"http://mirror/{i}", page("Same")) for i in (10, 11)]
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert found == {i: "\n".join(lines) for i, lines in enumerate(bodies)} | dict.fromkeys((10, 11), "Site name\nSame\nAll about us")
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(300):
