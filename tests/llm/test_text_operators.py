@@ -197,6 +197,14 @@ def test_licences_in_other_spellings(spark):
     assert found == {(1, "MIT", True, 0), (2, "MIT", False, 1), (6, "LicenseRef-all-rights-reserved", True, 1)}
 
 
+def test_full_licence_texts_are_known(spark):
+    texts = {name: text for name, text in licences.stored_licences()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    rows = [(i, "Copyright 2021 Example\n\n" + text.upper(), "en", "x") for i, text in enumerate(texts.values())]
+    found = licences.find_licences(spark.createDataFrame(rows, DOCUMENTS), licences.known_licences(spark)).where("whole_text").collect()
+    assert {(r.doc_id, r.license) for r in found} == set(enumerate(texts))
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults among made-up words.
     rng = random.Random(2)

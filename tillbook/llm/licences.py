@@ -7,10 +7,13 @@ A document is looked up as a whole, and each of its lines as a text of its own.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Public notices and short licence texts, by SPDX identifier.
+# Public notices and short licence texts, by SPDX identifier; the folder licence_texts holds longer ones.
 KNOWN_LICENCES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");"),
@@ -69,9 +72,21 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.split(out, "\n"), lambda line: (line != "") & ~line.rlike(_COPYRIGHT_LINE))
 
 
-def known_licences(spark: SparkSession, licences: list[tuple[str, str]] = KNOWN_LICENCES) -> DataFrame:
-    """Licences and the digests of their canonical texts, one row for each pair."""
-    table = spark.createDataFrame(licences, "license string, text string")
+def stored_licences() -> list[tuple[str, str]]:
+    """The full texts in the folder licence_texts: as they are, without instructions after the terms, and unwrapped."""
+    out = []
+    for file in sorted(files("tillbook.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8")
+        terms = re.match(r"(?s).*?END OF TERMS AND CONDITIONS", text)
+        for form in {text, terms[0] if terms else text}:
+            unwrapped = re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", form)
+            out += [(file.name.removesuffix(".txt"), form), (file.name.removesuffix(".txt"), unwrapped)]
+    return out
+
+
+def known_licences(spark: SparkSession, licences: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Licences and the digests of their canonical texts, one row for each pair; by default of all that are known here."""
+    table = spark.createDataFrame(licences or [*KNOWN_LICENCES, *stored_licences()], "license string, text string")
     return table.select("license", F.md5(F.array_join(canonical_lines(F.col("text")), "")).alias("digest")).distinct()
 
 
