@@ -109,6 +109,17 @@ def test_leaks_are_found_whole_or_slightly_cut(spark):
     assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_passages_cut_at_one_end_are_found():
+    rng = random.Random(14)
+    for size in (16, 25, 31, 49, 61, 95, 232):
+        texts = [words(rng, size) for _ in range(30)]
+        cut = (size - 4) // 9  # as many as leave a similarity of 0.8
+        items = decontamination.Items(list(range(30)), [" ".join(t) for t in texts])
+        passages = [t[cut:] if i % 2 else t[: size - cut] for i, t in enumerate(texts)]
+        found = items.search(pa.array([" ".join([*words(rng, 50), *p, *words(rng, 50)]) for p in passages]), 0.8)
+        assert [[hit["item_id"] for hit in hits] for hits in found] == [[i] for i in range(30)]
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a):

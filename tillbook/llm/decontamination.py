@@ -59,7 +59,7 @@ def _simhashes(totals: np.ndarray, window: int) -> np.ndarray:
 class Items:
     """A block of benchmark items, ready to be looked for."""
 
-    def __init__(self, item_ids: list[int], texts: list[str]):
+    def __init__(self, item_ids: list[int], texts: list[str], threshold: float = SIMILARITY):
         words, rows = word_hashes(pa.array(texts, pa.string()))
         self.ids = item_ids
         self.words = [words[a:b] for a, b in zip(rows[:-1], rows[1:], strict=True)]
@@ -67,10 +67,12 @@ class Items:
         grouped: dict[int, list[tuple[int, int, int]]] = {}
         for item, own in enumerate(self.words):
             if len(own) >= SHINGLE_WORDS:
-                window = max(w for w in WINDOWS if w <= len(own))
-                prints = _simhashes(_counters(own), window)
-                for skip in {0, len(own) - window}:
-                    grouped.setdefault(window, []).append((int(prints[skip]), item, skip))
+                # A passage can lack so many words at one end; the shorter window at the other end is then whole.
+                cut = int((1 - threshold) * (len(own) - SHINGLE_WORDS + 1) + 1e-9)
+                for window in {max(w for w in WINDOWS if w <= most) for most in (len(own), len(own) - cut)}:
+                    prints = _simhashes(_counters(own), window)
+                    for skip in {0, len(own) - window}:
+                        grouped.setdefault(window, []).append((int(prints[skip]), item, skip))
         self.classes = []
         for window, found in sorted(grouped.items()):
             prints = np.array([p for p, _, _ in found], np.uint64)
@@ -156,7 +158,7 @@ def leaks(benchmark: DataFrame, threshold: float = SIMILARITY, at_once: int = IT
     found, block = [], []
 
     def search(items: list) -> Column:
-        shared = spark.sparkContext.broadcast(Items([r.item_id for r in items], [r.text or "" for r in items]))
+        shared = spark.sparkContext.broadcast(Items([r.item_id for r in items], [r.text or "" for r in items], threshold))
 
         @F.arrow_udf(T.ArrayType(_LEAK))
         def within(texts: pa.Array) -> pa.Array:
