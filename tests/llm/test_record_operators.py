@@ -132,7 +132,9 @@ def test_windows_stay_within_their_budget():
         assert covered == len(tokens)
 
 
-def test_top_k_matches_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("pivot_queries", [500, 2])  # one pivot, and many
+def test_top_k_matches_brute_force(spark, monkeypatch, pivot_queries):
+    monkeypatch.setattr(nearest, "PIVOT_QUERIES", pivot_queries)
     monkeypatch.setattr(nearest, "GROUP_QUERIES", 7)
     monkeypatch.setattr(nearest, "SLICE_VECTORS", 100)
     rng = np.random.default_rng(0)
