@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.llm import decontamination, licences, lines, main_text, near_duplicates, nearest, packing, toxicity, warc
+from tillbook.llm import byte_pairs, decontamination, licences, lines, main_text, near_duplicates, nearest, packing, ranking, toxicity, warc
 
 TOXIC_FROM = 0.3  # score from which a document is predicted to be toxic
 VECTOR_SCALE = 64.0
@@ -92,3 +93,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", nearest.quantised(F.col("embedding"), VECTOR_SCALE).alias("vector"))
     return nearest.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+@F.arrow_udf(T.StringType())
+def _ids_sha256(ids: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
+
+
+def byte_pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary, decode the ids again, and describe both."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = table(spark, data_dir, "documents").select("doc_id", byte_pairs.encoder(ranks)("text").alias("ids"))
+    decoded = F.sha2(byte_pairs.decoder(ranks)("ids"), 256)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"), decoded.alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranking.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
