@@ -149,7 +149,7 @@ def encoder(path: str) -> Callable[[Column | str], Column]:
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32)))
 
-    return encode
+    return encode.asNondeterministic()  # else Spark encodes a text again for every use of its ids
 
 
 def decoder(path: str) -> Callable[[Column | str], Column]:
