@@ -1,96 +1,64 @@
-"""Token ids of whole texts with a public tokenizer file, fast on text that repeats its words.
+"""Token ids of whole texts with a tokenizer file whose vocabulary marks the ends of words.
 
-A byte-pair tokenizer that starts afresh at every word gives a word the same ids wherever it stands.
-So each distinct word goes to the tokenizer once per worker, and its ids are looked up after that.
-Texts with signs that could join words are handed over whole.
+Such a tokenizer cuts a text into words and merges the bytes of each, the last one together with a mark. Here the words
+of a text are cut by the file's own pattern, a character stands for the mark, and a faster library merges the bytes.
+Texts with characters for which the two could differ go to the file's tokenizer itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
 
 import numpy as np
+import regex
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
 
-KNOWN_WORDS = 1_500_000  # words a worker remembers before it starts anew; bounds its memory
+_END = "\x01"  # stands for the end of a word
+_BLOCK = re.compile(r"(?s).{1,1000000}\S*")  # text encoded at a time, up to the end of a word
+_ODD = re.compile(f"[{_END}\x1c-\x1fΣ]")  # white space for Python only; and a letter with two small forms
 
-# Letters; or other signs without an apostrophe next to them; or signs with the letters after them,
-# because an apostrophe can belong to the letters that follow ("'s").
-_PIECE = re.compile(r"[^\W\d_]+|(?:[^\w\s']|[\d_])++(?!')|(?:[^\w\s]|[\d_])+[^\W\d_]*")
-_ODD_SPACES = "\x1c\x1d\x1e\x1f"  # white space for Python, signs for the tokenizer
 
-
-class _Ids:
-    """Id sequences of known strings, kept in one array."""
-
-    def __init__(self):
-        self.place: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)  # where each string's ids end
-
-    def add(self, strings: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
-        first, last = len(self.place), len(self.place) + len(strings)
-        used = int(self.ends[first - 1]) if first else 0
-        if used + len(ids) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * (used + len(ids)))
-        if last > len(self.ends):
-            self.ends = np.resize(self.ends, 2 * last)
-        self.ids[used : used + len(ids)] = ids
-        self.ends[first:last] = used + np.cumsum(counts)
-        self.place.update(zip(strings, range(first, last), strict=True))
-
-    def missing(self, strings: list[str]) -> list[str]:
-        return [s for s in dict.fromkeys(strings) if s not in self.place]
-
-    def of(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known strings in a row, and how many each has."""
-        at = np.fromiter(map(self.place.__getitem__, strings), np.int64, len(strings))
-        ends = self.ends[at]
-        counts = ends - np.where(at > 0, self.ends[at - 1], 0)
-        before = np.cumsum(counts)
-        return self.ids[np.arange(before[-1]) + np.repeat(ends - before, counts)], counts
+def _byte_letters() -> dict[str, int]:
+    """The bytes behind the characters of a byte-level vocabulary: printable ones stand for themselves, the others
+    for the characters from 256 on."""
+    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer file whose words end at white space and at signs."""
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces, self.words = _Ids(), _Ids()
-
-    def _learn(self, words: list[str]) -> None:
-        split = [_PIECE.findall(word) for word in words]
-        flat = [piece for pieces in split for piece in pieces]
-        new = self.pieces.missing(flat)
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
-            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            owners = np.array(encoded.word_ids, dtype=np.int64)
-            self.pieces.add(part, np.array(encoded.ids, np.uint32), np.bincount(owners, minlength=len(part)))
-        ids, counts = self.pieces.of(flat)
-        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, split), np.int64, len(split)))
-        self.words.add(words, ids, np.bincount(owner, counts, len(words)).astype(np.int64))
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        suffix, letters = parts["model"]["end_of_word_suffix"], _byte_letters()
+        ranks = {}
+        for token, rank in parts["model"]["vocab"].items():
+            if token not in self.special:
+                word = token.removesuffix(suffix)
+                ranks[bytes(letters[c] for c in word) + (_END.encode() if word != token else b"")] = rank
+        self.words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.merged = tiktoken.Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, as the tokenizer itself gives them without special tokens."""
-        if any(c in text for c in _ODD_SPACES) or any(s in text for s in self.special):
+        if _ODD.search(text) or any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = unicodedata.normalize("NFC", text).split()
-        if not words:
-            return np.zeros(0, np.uint32)
-        if len(self.words.place) > KNOWN_WORDS:
-            self.pieces, self.words = _Ids(), _Ids()
-        try:
-            return self.words.of(words)[0]
-        except KeyError:
-            self._learn(self.words.missing(words))
-            return self.words.of(words)[0]
+        found = [np.zeros(0, np.uint32)]
+        for block in _BLOCK.findall(text):
+            words = self.words.findall(unicodedata.normalize("NFC", block).lower())
+            found.append(np.array(self.merged.encode_ordinary(_END.join([*words, ""])), np.uint32))
+        return np.concatenate(found)
 
 
 _open: dict[str, WordTokenizer] = {}
