@@ -11,6 +11,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 
 import numpy as np
 import regex
@@ -47,7 +48,9 @@ class WordTokenizer:
             if token not in self.special:
                 word = token.removesuffix(suffix)
                 ranks[bytes(letters[c] for c in word) + (_END.encode() if word != token else b"")] = rank
-        self.words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = regex.compile(pattern)
+        self.ascii_words = re.compile("[a-z]+|" + pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))  # twice as fast
         self.merged = tiktoken.Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
@@ -56,8 +59,9 @@ class WordTokenizer:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         found = [np.zeros(0, np.uint32)]
         for block in _BLOCK.findall(text):
-            words = self.words.findall(unicodedata.normalize("NFC", block).lower())
-            found.append(np.array(self.merged.encode_ordinary(_END.join([*words, ""])), np.uint32))
+            pattern = self.ascii_words if block.isascii() else self.words
+            words = pattern.findall(unicodedata.normalize("NFC", block).lower())
+            found.append(np.frombuffer(array("I", self.merged.encode_ordinary(_END.join([*words, ""]))), np.uint32))
         return np.concatenate(found)
 
 
