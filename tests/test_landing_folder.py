@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from tillbook.plans.ledger_import import import_ledger_files
+from tillbook.plans.landing import take_in
 from tillbook.sources.landing import landed_tables
 
 # Made-up deliveries: a normal export, a re-delivery of it under another name, a file with a
@@ -88,3 +89,24 @@ def test_files_with_columns_in_different_orders(spark, tmp_path):
     assert len(per_file) == 2
     a, b = per_file.values()
     assert a == b and len(a) == 2
+
+
+def test_every_cell_is_read_and_broken_files_are_reported(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _write(landing, "a/wide.csv", 'Date, Memo \n1,2,3,4\n\n5\n"x, ""y""\r\nz",  é \n"",N/A\n')
+    _write(landing, "a/header_only.CSV", "a,b\n")
+    # Deliberately corrupted deliveries: a quote that doesn't close, and bytes that are no UTF-8.
+    _write(landing, "open_quote.csv", 'a,b\n1,"2\n3,4\n')
+    with open(os.path.join(landing, "bytes.csv"), "wb") as fh:
+        fh.write(b"a,b\n1,\xff\xfe\n")
+    lines, problems = take_in(spark, landing, str(tmp_path / "target"))
+    rows = sorted((r.path, r.line_no, r.header, r.fields) for r in lines.collect())
+    header = ["Date", " Memo "]
+    assert rows == [
+        ("a/wide.csv", 1, header, ["1", "2", "3", "4"]),
+        ("a/wide.csv", 2, header, ["5", None]),
+        ("a/wide.csv", 3, header, ['x, "y"\r\nz', "  é "]),
+        ("a/wide.csv", 4, header, [None, "N/A"]),
+    ]
+    found = {r.path: r.problem for r in problems.collect()}
+    assert set(found) == {"open_quote.csv", "bytes.csv"} and "Unicode" in found["bytes.csv"]
