@@ -87,3 +87,17 @@ def test_stacking_and_pivot(spark):
     ).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
     got = {(r["store"], r["wd"]): float(r["total"]) for r in metrics.pivot_sum(sales, "store", "wd", "amount").collect()}
     assert got == {("A", "Mon"): 10.0, ("A", "Tue"): 5.5, ("A", "Wed"): 0.0, ("B", "Mon"): 2.5, ("B", "Tue"): 0.0, ("B", "Wed"): 0.0}
+
+
+def test_unknown_columns_come_out_typed(spark):
+    # A made-up export: every column is text, in the forms that tills write.
+    rows = [("01/05/2024", "$1,200.00", "7", "Fuel", "2024-01-05"), ("2024-01-06", "(75.00)", "8", "N/A", "2024-01-06"), ("TBD", "12.5", "9", "Rent", "2024-01-07")]
+    df = spark.createDataFrame([*rows, rows[0]], "`Opened Date` string, `Net $` string, `Time` string, Kind string, Seen string")
+    named = frames.clean_column_names(df)
+    assert frames.find_types(named) == {"opened_date": "date", "net_": "number", "time": "number", "kind": "text", "seen": "date"}
+    table, report = frames.clean_table(df)
+    assert [kind for _, kind in table.dtypes] == ["timestamp_ntz", "double", "double", "string", "timestamp_ntz"]
+    assert [tuple(r) for r in table.collect()] == [(dt.datetime(2024, 1, 5), 1200.0, 7.0, "Fuel", dt.datetime(2024, 1, 5))]
+    found = report.first()
+    assert (found.rows, found.null_cells, found.duplicate_rows) == (4, 2, 1)
+    assert frames.clean_table(df.limit(0))[0].count() == 0

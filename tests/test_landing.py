@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_rows_match, duck_rows
+from tests.conftest import assert_rows_match, data_root, duck_rows
 from tillbook.functions import text
 from tillbook.plans import ledger_import
 
@@ -299,3 +300,41 @@ def test_clean_report_matches_brute_force(spark, sf_dir):
     for fid, n_out in kept.items():
         assert got[fid] == (rows_in[fid], n_out, rows_in[fid] - n_out)
     assert all(v[1] == kept.get(fid, 0) for fid, v in got.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_typed_cleaning_matches_brute_force(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    names, lines = _layouts(data_dir)
+    rows = {}
+    for fid, no, fields in lines:
+        if names.get(fid):
+            rows.setdefault(fid, []).append((no, [fields[i] if i < len(fields) else None for i in range(len(names[fid]))]))
+    want = set()
+    for fid, own in rows.items():
+        kinds = []
+        for i, name in enumerate(names[fid]):
+            present = [r[i] for _, r in own if r[i] is not None and r[i] not in MISSING]
+            dates = bool(present) and all(_date_any_year(v) is not None for v in present)
+            named = bool({"date", "time", "created", "updated"} & set(name.split("_")))
+            money = sum(_money(r[i]) is not None for _, r in own)
+            is_date = (named or dates) and not (present and all(_plain(v) for v in present))
+            kinds.append("date" if is_date else "number" if 2 * money > len(own) else "text")
+        seen = set()
+        for no, row in sorted(own):
+            values = []
+            for kind, v in zip(kinds, row):
+                if kind == "date":
+                    values.append(_date(v))
+                elif kind == "number":
+                    values.append(None if _money(v) is None else float(v.translate(str.maketrans("(", "-", "$,)")).strip()))
+                else:
+                    values.append(None if v is None or v in MISSING else v)
+            if tuple(values) in seen:
+                continue
+            seen.add(tuple(values))
+            if None not in values:
+                want |= {(fid, no, i, names[fid][i], kind, v) for i, (kind, v) in enumerate(zip(kinds, values))}
+    found = ledger_import.clean_any_table(spark, data_dir).collect()
+    got = {(r.file_id, r.line_no, r.position, r.column_name, r.type, r[f"{r.type}_value"]) for r in found}
+    assert got == want and len(found) == len(want) and want

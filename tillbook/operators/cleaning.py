@@ -203,28 +203,73 @@ def _tokens(name: Column) -> Column:
     return F.split(name, "_")
 
 
-def infer_date_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file and header position: whether the column holds dates.
+def column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The type of every column of every landed file: file_id, position, column_name, is_date and type.
 
     Numeric columns (with values, all of them plain numbers) are never dates;
     otherwise a column is a date by its name tokens, or when it has values and
-    all of them parse as dates.  Values are profiled in one aggregate per
-    (file, position).
+    all of them parse as dates.  Any other column is a number when strictly more
+    than half of the file's lines parse as money, else text.  Values are
+    profiled in one aggregate per (file, position).
     """
-    cells = unique_lines(lines).select("file_id", F.posexplode("fields").alias("position", "value"))
+    unique = unique_lines(lines)
+    cells = unique.select("file_id", F.posexplode("fields").alias("position", "value"))
     present = ~is_missing(F.col("value"))
     stats = cells.groupBy("file_id", F.col("position").cast("int").alias("position")).agg(
         F.count_if(present).alias("_n"),
         F.count_if(present & is_plain_number(F.col("value"))).alias("_num"),
         F.count_if(present & parses_as_date(F.col("value"))).alias("_dates"),
+        F.count(parse_number(F.col("value"))).alias("_money"),
     )
-    cols = header_columns(files)
-    j = cols.join(stats, ["file_id", "position"], "left")
+    sizes = unique.groupBy("file_id").agg(F.count(F.lit(1)).alias("_lines"))
+    j = header_columns(files).join(stats, ["file_id", "position"], "left").join(sizes, "file_id", "left")
     n = F.coalesce(F.col("_n"), F.lit(0))
     numeric = (n > 0) & (n == F.col("_num"))
     by_name = F.arrays_overlap(_tokens(F.col("column_name")), F.array(*[F.lit(t) for t in DATE_NAME_TOKENS]))
     by_values = (n > 0) & (n == F.coalesce(F.col("_dates"), F.lit(0)))
-    return j.select("file_id", "position", "column_name", (~numeric & (by_name | by_values)).alias("is_date"))
+    is_date = ~numeric & (by_name | by_values)
+    kind = F.when(is_date, "date").when(F.col("_money") * 2 > F.col("_lines"), "number").otherwise("text")
+    return j.select("file_id", "position", "column_name", is_date.alias("is_date"), kind.alias("type"))
+
+
+def infer_date_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file and header position: whether the column holds dates."""
+    return column_types(files, lines).drop("type")
+
+
+def clean_typed_lines(lines: DataFrame, types: DataFrame) -> DataFrame:
+    """Convert the lines of files with any columns by the types found, without repeated and incomplete lines.
+
+    Returns file_id, line_no and values: for each header position a struct with the value as date_value, number_value or
+    text_value.  Values that don't parse are missing.  Of a file's lines that are equal in all values the first stays;
+    then lines with a missing value go.  Fields beyond the header have no column and don't count.
+    """
+    kinds = types.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "type"))).alias("_kinds"))
+
+    def convert(kind: Column) -> Column:
+        text = F.get("fields", kind["position"])
+        return F.struct(
+            F.when(kind["type"] == "date", clean_date(text)).alias("date_value"),
+            F.when(kind["type"] == "number", parse_number(text)).alias("number_value"),
+            F.when((kind["type"] == "text") & ~is_missing(text), text).alias("text_value"),
+        )
+
+    converted = unique_lines(lines).join(kinds, "file_id").select("file_id", "line_no", F.transform("_kinds", convert).alias("values"))
+    first = converted.groupBy("file_id", "values").agg(F.min("line_no").alias("line_no"))
+    whole = F.forall("values", lambda v: v["date_value"].isNotNull() | v["number_value"].isNotNull() | v["text_value"].isNotNull())
+    return first.where(whole).select("file_id", "line_no", "values")
+
+
+def typed_report(files: DataFrame, lines: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per file with lines: its columns, lines before and after :func:`clean_typed_lines`, lines removed, and the score
+    of what is left by :func:`quality_report` (NULL if nothing is)."""
+    text = F.transform("values", lambda v: F.coalesce(v["text_value"], v["date_value"].cast("string"), v["number_value"].cast("string")))
+    left = quality_report(files, cleaned.select("file_id", "line_no", text.alias("fields"))).select("file_id", F.col("rows").alias("lines_after"), "score")
+    before = unique_lines(lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_before"))
+    after = F.coalesce(F.col("lines_after"), F.lit(0))
+    return files.select("file_id", F.size("header").alias("columns")).join(before, "file_id").join(left, "file_id", "left").select(
+        "file_id", "columns", "lines_before", after.alias("lines_after"), (F.col("lines_before") - after).alias("lines_removed"), "score"
+    )
 
 
 def _stackable(layout: DataFrame) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.functions.stats import exact_quantiles
+from tillbook.functions.text import clean_date, is_missing, is_plain_number, parse_number, parses_as_date
+from tillbook.operators.cleaning import DATE_NAME_TOKENS
 from tillbook.operators.metrics import attach_one_row
 
 MISSING_STRATEGIES = ("drop", "fill_mean", "fill_median", "fill_zero")
@@ -92,6 +94,50 @@ def handle_missing(df: DataFrame, strategy: str = "drop") -> DataFrame:
     ).select(*df.columns)
 
 
+def find_types(df: DataFrame) -> dict[str, str]:
+    """'date', 'number' or 'text' for each text column, decided by one aggregate over the table.
+
+    A column is a date by a word of its name or if all its values parse as dates, unless all are plain numbers; a number
+    if more than half of the rows parse as money; else text.  Columns of other types are left out.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not texts:
+        return {}
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for i, name in enumerate(texts):
+        value = F.col(f"`{name}`")
+        present = ~is_missing(value)
+        tests = {"n": F.lit(True), "numbers": is_plain_number(value), "dates": parses_as_date(value), "money": parse_number(value).isNotNull()}
+        counts += [F.count_if(present & test).alias(f"{test_name}{i}") for test_name, test in tests.items()]
+    found = df.agg(*counts).first()
+    types = {}
+    for i, name in enumerate(texts):
+        n, numbers, dates, money = (found[f"{c}{i}"] for c in ("n", "numbers", "dates", "money"))
+        named = not set(DATE_NAME_TOKENS).isdisjoint(safe_name(name).split("_"))
+        is_date = not (n and n == numbers) and (named or bool(n) and n == dates)
+        types[name] = "date" if is_date else "number" if 2 * money > found["rows"] else "text"
+    return types
+
+
+def convert_types(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """Turn text columns into timestamps and numbers, by `types` or as :func:`find_types` decides.
+
+    Values that don't parse and the usual marks for missing values become NULL.
+    """
+    as_type = {"date": clean_date, "number": parse_number, "text": lambda value: F.when(~is_missing(value), value)}
+    found = find_types(df) if types is None else types
+    return df.select(*[as_type[found[c]](F.col(f"`{c}`")).alias(c) if c in found else F.col(f"`{c}`") for c in df.columns])
+
+
+def clean_table(df: DataFrame, strategy: str = "drop") -> tuple[DataFrame, DataFrame]:
+    """Clean a table whose columns aren't known: names, types, repeated rows and missing values.
+
+    Returns the clean table and the :func:`quality_report` of the typed table before rows went.
+    """
+    typed = convert_types(clean_column_names(df))
+    return handle_missing(remove_duplicates(typed), strategy), quality_report(typed)
+
+
 def quality_report(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """One row: rows, columns, NULL cells, duplicate rows (extra copies), missing required
     columns and a score = max(0, 100 - 100*(nulls + duplicates*cols)/(rows*cols)), 2 places.

@@ -211,6 +211,23 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.stack_files(files, lines)
 
 
+def clean_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files whatever their columns, converted by the types found in them: a row per line left and column.
+
+    What was found and removed is written beside it: the type of each column, and the outcome for each file.
+    """
+    files, lines, _ = _inputs(spark, data_dir)
+    files = files.where(F.size("header") > 0)
+    target = new_run_dir(spark, "clean_any_table")
+    cleaning.column_types(files, lines).write.parquet(f"{target}/types")
+    types = spark.read.parquet(f"{target}/types")
+    cleaning.clean_typed_lines(lines, types).write.parquet(f"{target}/cleaned")
+    cleaned = spark.read.parquet(f"{target}/cleaned")
+    cleaning.typed_report(files, lines, cleaned).write.parquet(f"{target}/files")
+    cells = cleaned.select("file_id", "line_no", F.posexplode("values").alias("position", "value"))
+    return cells.join(types, ["file_id", "position"]).select("file_id", "line_no", "position", "column_name", "type", "value.*")
+
+
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per imported file: lines in, lines kept, lines removed (nothing is written)."""
     files, lines, log = _inputs(spark, data_dir)
