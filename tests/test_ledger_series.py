@@ -122,3 +122,10 @@ def test_moving_average_signal_matches_moving_stats(spark, sf_dir):
                 assert math.isclose(r["previous_ma"], prev, rel_tol=1e-9)
                 want = "up" if rows[-1][f"ma_{n}"] > prev else "down" if rows[-1][f"ma_{n}"] < prev else "flat"
                 assert r["ma_trend"] == want
+
+
+@pytest.mark.parametrize("block_rows", [40, 700])
+def test_row_windows_do_not_depend_on_blocks(spark, small_dir, block_rows):
+    # Blocks of 40 rows are shorter than the longest window, so that one borrows from several.
+    df = ledger_series.transaction_moving_stats(spark, small_dir, block_rows)
+    assert_rows_match(df, small_dir, ledger_series.TRANSACTION_MOVING_STATS_SQL)

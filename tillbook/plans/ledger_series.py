@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import metrics, series, spectral
-from tillbook.session import ensure_checkpoint_dir
+from tillbook.operators import long_series, metrics, series, spectral
+from tillbook.session import ensure_checkpoint_dir, new_run_dir
 from tillbook.sources.tables import ledger
 
 STORE = "store_location"
@@ -98,6 +98,32 @@ FROM p
 """
 
 
+def transaction_moving_stats(spark: SparkSession, data_dir: str, block_rows: int = long_series.BLOCK_ROWS) -> DataFrame:
+    """Trailing means, deviations and volatility over the single transactions of the whole ledger, by date and id."""
+    rows = ledger(spark, data_dir).select("id", "date", "amount")
+    target = new_run_dir(spark, "transaction_moving_stats")
+    long_series.in_blocks(rows, ["date", "id"], 1 + rows.count() // block_rows).write.parquet(f"{target}/blocks")
+    rolled = long_series.moving_stats(spark.read.parquet(f"{target}/blocks"), ["date", "id"], "amount")
+    rolled.write.parquet(f"{target}/windows")
+    return long_series.with_running_mean(spark.read.parquet(f"{target}/windows"))
+
+
+TRANSACTION_MOVING_STATS_SQL = """
+WITH r AS (SELECT id, date, amount, CAST(amount AS DOUBLE) AS v, CAST(lag(amount) OVER (ORDER BY date, id) AS DOUBLE) AS p, count(*) OVER () AS n FROM ledger_entries),
+m AS (SELECT *, CASE WHEN p <> 0 THEN v / p - 1 END AS returns,
+  CAST(sum(amount) OVER (ORDER BY date, id ROWS 6 PRECEDING) AS DOUBLE) / count(*) OVER (ORDER BY date, id ROWS 6 PRECEDING) AS m7,
+  stddev_samp(v) OVER (ORDER BY date, id ROWS 6 PRECEDING) AS s7,
+  CAST(sum(amount) OVER (ORDER BY date, id ROWS 29 PRECEDING) AS DOUBLE) / count(*) OVER (ORDER BY date, id ROWS 29 PRECEDING) AS m30,
+  stddev_samp(v) OVER (ORDER BY date, id ROWS 29 PRECEDING) AS s30,
+  CAST(sum(amount) OVER (ORDER BY date, id ROWS 89 PRECEDING) AS DOUBLE) / count(*) OVER (ORDER BY date, id ROWS 89 PRECEDING) AS m90,
+  stddev_samp(v) OVER (ORDER BY date, id ROWS 89 PRECEDING) AS s90 FROM r),
+t AS (SELECT *, stddev_samp(returns) OVER (ORDER BY date, id ROWS 29 PRECEDING) AS volatility, var_samp(returns) OVER (ORDER BY date, id ROWS 29 PRECEDING) AS variance FROM m)
+SELECT id, date, amount, CASE WHEN n >= 7 THEN m7 END AS ma_7, CASE WHEN n >= 7 THEN s7 END AS ma_7_std, CASE WHEN n >= 30 THEN m30 END AS ma_30,
+  CASE WHEN n >= 30 THEN s30 END AS ma_30_std, CASE WHEN n >= 90 THEN m90 END AS ma_90, CASE WHEN n >= 90 THEN s90 END AS ma_90_std,
+  returns, volatility, variance, avg(volatility) OVER (ORDER BY date, id ROWS UNBOUNDED PRECEDING) AS avg_volatility FROM t
+"""
+
+
 def moving_average_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-store daily series with 7-, 14- and 30-point means where the window is full."""
     return series.moving_average_full(_points(spark, data_dir), (7, 14, 30))
