@@ -51,3 +51,11 @@ def test_approximate_answers_stay_within_their_bounds(spark, sf_dir):
         at_most = sum(1 for v in vals if v <= r["value"])
         target = r["q"] * n
         assert below - 0.01 * n - 1 <= target <= at_most + 0.01 * n + 1, (r, n)
+
+
+@pytest.mark.parametrize("job", ["numeric_profile", "box_summary", "ecdf", "outlier_summary", "period_comparison"])
+def test_exact_quantiles_read_the_ledger_once(spark, small_dir, job):
+    df = getattr(ledger_reports, job)(spark, small_dir)
+    df.collect()
+    final_plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan parquet") == 1

@@ -38,7 +38,34 @@ def value_bucket(value: Column) -> Column:
     """A monotone, skew-resistant bucket of a number: log-scale ranges on each side of 0."""
     v = value.cast("double")
     t = F.signum(v) * F.log1p(F.abs(v))
-    return F.floor(t * F.lit(float(_BUCKETS_PER_EFOLD))).cast("long")
+    # Never NULL: a join on it then adds no filter to one side, and Spark sees that both sides read the same counts.
+    return F.coalesce(F.floor(t * F.lit(float(_BUCKETS_PER_EFOLD))).cast("long"), F.lit(0).cast("long"))
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``cnt`` rows per key and distinct value; NULL values are left out, and keys must be non-NULL.
+
+    Everything that is derived from the same counts in one query shares one scan and one shuffle of the rows.
+    """
+    base = df if keys else df.withColumn("_all", F.lit(0))
+    counts = base.where(F.col(value).isNotNull()).groupBy(*(keys or ["_all"]), value).agg(F.count(F.lit(1)).alias("cnt"))
+    return counts if keys else counts.drop("_all")
+
+
+def counted_stats(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """count, sum, mean, std, min and max per key, from :func:`value_counts`."""
+    v, x, n = F.col(value), F.col(value).cast("double"), F.col("cnt")
+    sums = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum("cnt"), F.lit(0)).alias("count"),
+        F.sum(v * n).alias("sum"),
+        F.sum(v * v * n).cast("double").alias("_squares"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+    )
+    total = F.col("sum").cast("double")
+    spread = F.greatest(F.lit(0.0), F.col("_squares") - total * total / F.col("count"))
+    std = F.when(F.col("count") > 1, F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(spread / (F.col("count") - 1))))
+    return sums.select(*keys, "count", "sum", F.try_divide(total, F.col("count")).alias("mean"), std.alias("std"), "min", "max")
 
 
 def ranked_value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -53,13 +80,9 @@ def ranked_value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataF
     """
     keys = list(keys)
     work_keys = keys or ["_all"]
-    base = df if keys else df.withColumn("_all", F.lit(0))
-    counts = (
-        base.where(F.col(value).isNotNull())
-        .groupBy(*work_keys, value)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("_bucket", value_bucket(F.col(value)))
-    )
+    counts = value_counts(df, keys, value).withColumn("_bucket", value_bucket(F.col(value)))
+    if not keys:
+        counts = counts.withColumn("_all", F.lit(0))
     bucket_totals = counts.groupBy(*work_keys, "_bucket").agg(F.sum("cnt").alias("_bcnt"))
     by_bucket = Window.partitionBy(*work_keys).orderBy("_bucket")
     offsets = bucket_totals.select(

@@ -22,7 +22,7 @@ from tillbook.functions.calendar import (
     weekday_name,
     weekday_number,
 )
-from tillbook.functions.stats import exact_quantiles, money_sum, ratio
+from tillbook.functions.stats import counted_stats, exact_quantiles, money_sum, ratio, value_counts
 
 DEFAULT_TARGETS = {"monthly_revenue": 10000.0, "transaction_count": 100.0, "average_transaction": 100.0}
 
@@ -242,14 +242,8 @@ def period_comparison(
         ).alias("_p"),
         F.col(amount).alias("_v"),
     )
-    stats = tagged.groupBy("_p").agg(
-        F.sum("_v").cast("double").alias("total"),
-        F.avg("_v").cast("double").alias("mean"),
-        F.stddev_samp("_v").alias("std"),
-        F.count(F.lit(1)).cast("double").alias("count"),
-        F.min("_v").cast("double").alias("min"),
-        F.max("_v").cast("double").alias("max"),
-    )
+    found = counted_stats(value_counts(tagged, ["_p"], "_v"), ["_p"], "_v")
+    stats = found.select("_p", F.col("sum").cast("double").alias("total"), "mean", "std", F.col("count").cast("double").alias("count"), "min", "max")
     medians = exact_quantiles(tagged, ["_p"], "_v", {"median": 0.5}).drop("n")
     per_period = stats.join(medians, "_p")
     measures = ["total", "mean", "median", "std", "count", "min", "max"]
