@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from tillbook.plans import ledger_import
 from tillbook.plans.statements import load_statements
 from tillbook.sources.landing import landed_tables
 from tillbook.sources.tables import read_runs, read_table
-from tillbook.streaming.loads import stream_ledger_import, stream_statement_load
+from tillbook.streaming.loads import stream_ledger_import, stream_statement_load, streamed_ledger, streamed_log
 
 # Made-up deliveries for these tests.
 FILES_DDL = "file_id long, path string, size_bytes long, modified_at timestamp_ntz, sha256 string, header array<string>"
@@ -72,6 +73,24 @@ def test_stream_keeps_lines_that_arrive_late(spark, tmp_path):
     lines.where("file_id = 1 and line_no = 3").coalesce(1).write.parquet(f"{landing}/part=9")
     streamed = stream_ledger_import(spark, f"{landing}/*", files, log, target, 1)
     assert _rows(streamed) == _rows(ledger_import.import_ledger_files(spark, files, lines, log, str(tmp_path / "batch")))
+    stored = streamed_ledger(spark, target).collect()
+    assert sorted((r.file_id, r.line_no) for r in stored) == [(i, n) for i in (1, 2) for n in (1, 2, 3)]
+    assert len({r.id for r in stored}) == 6
+    assert sorted((r.filename, r.rows_imported) for r in streamed_log(spark, target).collect()) == [("1.csv", 3), ("2.csv", 3)]
+
+
+def test_a_write_that_was_partly_committed_does_not_count(spark, tmp_path):
+    files, lines, log = _deliveries(spark)
+    target = str(tmp_path / "target")
+    # Made up: what a stop inside the commit leaves, some of a run's files in place and no marker.
+    half = "import_run=half"
+    ledger_import.import_ledger_files(spark, files, lines, log, str(tmp_path / "other"), run_id="half")
+    shutil.copytree(f"{tmp_path}/other/ledger_entries/{half}", f"{target}/ledger_entries/{half}", ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    shutil.copytree(f"{tmp_path}/other/rejects", f"{target}/rejects")
+    ledger_import.import_ledger_files(spark, files, lines, log, target)
+    ledger = read_runs(spark, f"{target}/ledger_entries", ledger_import.APPENDED_LEDGER_DDL)
+    logged = read_runs(spark, f"{target}/import_log", ledger_import.RUN_LOG_DDL)
+    assert ledger.count() == 6 and ledger.where("import_run = 'half'").count() == 0 and logged.count() == 2
 
 
 def test_statement_stream_does_not_depend_on_arrival_order(spark, small_dir, tmp_path):

@@ -66,7 +66,7 @@ def write_batch(spark: SparkSession, batch: DataFrame, root: str, mode: str = "a
         rows.write.parquet(f"{root}/batches/{name}")
         written = spark.read.schema(LEDGER_SCHEMA_DDL).parquet(f"{root}/batches/{name}").count()
         current = [(b,) for b in ([*batches, name] if mode == "append" else [name])]
-        spark.createDataFrame(current, "batch STRING").coalesce(1).write.parquet(f"{root}/versions/version={version + 1}")
+        spark.createDataFrame(current, "batch STRING").coalesce(1).write.mode("overwrite").parquet(f"{root}/versions/version={version + 1}")
     total = F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)")
     after = stored_ledger(spark, root).agg(F.count(F.lit(1)).alias("rows_after"), F.count_distinct("id").alias("distinct_ids"), total.alias("amount_after"))
     told = {"mode": mode, "succeeded": not fault, "fault": fault, "rows_before": before.n, "rows_written": written}

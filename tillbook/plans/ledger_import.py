@@ -151,9 +151,8 @@ def import_ledger_files(
         "file_id",
         "line_no",
         F.col("sha256").alias("import_hash"),
-        F.lit(run_id).alias("import_run"),
     )
-    rows.write.mode("append").partitionBy("import_run").parquet(ledger_path)
+    rows.write.mode("errorifexists").parquet(f"{ledger_path}/import_run={run_id}")
     appended = read_runs(spark, ledger_path, APPENDED_LEDGER_DDL).where(F.col("import_run") == run_id)
 
     _complete_run(spark, target_dir, run_id, money.where("converted").select("file_id").join(meta, "file_id"), stamp)

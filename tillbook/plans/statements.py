@@ -77,9 +77,9 @@ def load_statements(
     table_path = f"{target_dir}/income_statement"
     existing = income.unionByName(read_runs(spark, table_path, LOADED_DDL).drop("load_run"))
     new_rows = ops.new_statement_rows(facts, existing).select(
-        "pc_number", "statement_date", "category", "account", "amount", F.lit(run_id).alias("load_run")
+        "pc_number", "statement_date", "category", "account", "amount"
     )
-    new_rows.write.mode("append").partitionBy("load_run").parquet(table_path)
+    new_rows.write.mode("errorifexists").parquet(f"{table_path}/load_run={run_id}")
     inserted = read_runs(spark, table_path, LOADED_DDL).where(F.col("load_run") == run_id).drop("load_run")
     report = facts.agg(F.count(F.lit(1)).alias("facts")).select(
         F.lit(run_id).alias("run_id"), "facts"

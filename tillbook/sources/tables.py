@@ -63,8 +63,11 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_entries")
 
 
-def run_folders(spark: SparkSession, root: str) -> list[str]:
-    """Sub-folders of ``root`` (one per run), listed fresh from the file system."""
+def run_folders(spark: SparkSession, root: str, finished: bool = False) -> list[str]:
+    """Sub-folders of ``root`` (one per run), listed fresh from the file system.
+
+    With ``finished``, only those that a write has completed: Spark leaves a marker there once all files are in place.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -74,6 +77,7 @@ def run_folders(spark: SparkSession, root: str) -> list[str]:
         st.getPath().toString()
         for st in fs.listStatus(hpath)
         if st.isDirectory() and "=" in st.getPath().getName()
+        and not (finished and not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
     )
 
 
@@ -82,9 +86,10 @@ def read_runs(spark: SparkSession, root: str, ddl: str) -> DataFrame:
 
     Jobs append by adding a new folder per run and never rewrite one, so the
     folders are listed afresh here (a session caches the listing of a path it
-    has read) and read as explicit paths, which are stable once written.
+    has read) and read as explicit paths, which are stable once written.  A run
+    whose write was stopped midway doesn't count.
     """
-    folders = run_folders(spark, root)
+    folders = run_folders(spark, root, finished=True)
     if not folders:
         return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).option("basePath", root).parquet(*folders)

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.ledger_import import APPENDED_LEDGER_DDL, import_ledger_files
+from tillbook.plans.ledger_import import APPENDED_LEDGER_DDL, DECISIONS_DDL, RUN_LOG_DDL, import_ledger_files
 from tillbook.plans.statements import LOADED_DDL, load_statements
 from tillbook.sources.tables import read_runs, read_table, table_path
 
@@ -61,6 +61,33 @@ def stage(
     return read_runs(spark, staged, f"{row_ddl}, batch BIGINT")
 
 
+MARKER_DDL = "file_id BIGINT, last_batch BIGINT, import_run STRING, step STRING"
+
+
+def _latest(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The newest marker of each file: how far it was read, and the run that holds its rows."""
+    markers = read_runs(spark, f"{target_dir}/loaded", MARKER_DDL)
+    newest = F.max_by(F.struct("last_batch", "import_run"), F.struct("last_batch", "step")).alias("m")
+    return markers.groupBy("file_id").agg(newest).select("file_id", "m.*")
+
+
+def streamed_ledger(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The ledger that :func:`stream_ledger_import` keeps in ``target_dir``, every row once.
+
+    A file that grew has been imported several times; the rows of its last import count.
+    """
+    rows = read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL)
+    return rows.join(_latest(spark, target_dir), ["file_id", "import_run"], "left_semi")
+
+
+def streamed_log(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The import log of :func:`stream_ledger_import`, one row for each imported file."""
+    imported = read_runs(spark, f"{target_dir}/rejects", DECISIONS_DDL).where("imported").withColumnRenamed("run", "import_run")
+    counting = imported.join(_latest(spark, target_dir), ["file_id", "import_run"], "left_semi")
+    log = read_runs(spark, f"{target_dir}/import_log", RUN_LOG_DDL)
+    return log.join(counting.select(F.col("import_run").alias("run"), F.col("sha256").alias("file_hash")), ["run", "file_hash"], "left_semi").drop("run")
+
+
 def stream_ledger_import(
     spark: SparkSession,
     lines_path: str,
@@ -71,15 +98,7 @@ def stream_ledger_import(
 ) -> DataFrame:
     """Import landed lines as they arrive; returns every row that now counts in the target ledger."""
     staged = stage(spark, lines_path, target_dir, LINES_DDL, max_files_per_trigger)
-    marker_ddl = "file_id BIGINT, last_batch BIGINT, import_run STRING, step STRING"
-
-    def latest() -> DataFrame:
-        """The newest marker of each file: how far it was read, and the run that holds its rows."""
-        markers = read_runs(spark, f"{target_dir}/loaded", marker_ddl)
-        newest = F.max_by(F.struct("last_batch", "import_run"), F.struct("last_batch", "step")).alias("m")
-        return markers.groupBy("file_id").agg(newest).select("file_id", "m.*")
-
-    before = latest()
+    before = _latest(spark, target_dir)
     arrived = staged.groupBy("file_id").agg(F.max("batch").alias("arrived"))
     ready = arrived.join(before, "file_id", "left").where("last_batch is null or arrived > last_batch").select("file_id", "arrived").cache()
     if ready.take(1):
@@ -87,12 +106,11 @@ def stream_ledger_import(
         chosen = ready.select("file_id")
         lines = staged.join(chosen, "file_id", "left_semi").drop("batch")
         import_ledger_files(spark, files, lines, log, target_dir, decide_for=chosen, run_id=run_id, again=chosen)
-        step = read_runs(spark, f"{target_dir}/loaded", marker_ddl).select("step").distinct().count()
+        step = read_runs(spark, f"{target_dir}/loaded", MARKER_DDL).select("step").distinct().count()
         marker = ready.select("file_id", F.col("arrived").alias("last_batch"), F.lit(run_id).alias("import_run"))
         marker.write.mode("overwrite").parquet(f"{target_dir}/loaded/step={step:08d}")
     ready.unpersist()
-    rows = read_runs(spark, f"{target_dir}/ledger_entries", APPENDED_LEDGER_DDL)
-    return rows.join(latest(), ["file_id", "import_run"], "left_semi").select(
+    return streamed_ledger(spark, target_dir).select(
         "file_id", "date", "amount", "category", "subcategory", "description", "store_location", "payment_method"
     )
 
