@@ -83,6 +83,18 @@ def test_main_text_by_markup_and_by_neighbours(spark):
     assert found == {1: "Big & small\nOne two three four\nFive é", 2: "Story 1\nMore of 1", 3: "Story 2\nMore of 2", 4: "Story 3\nMore of 3", 5: "", 6: ""}
 
 
+def test_names_of_blocks_do_not_hide_an_article(spark):
+    pages = [
+        '<div class="content has-sidebar"><article><p>Text</p><p class="share-price">Up 3%</p><div class="share-buttons">Send</div></article></div>',
+        '<div class="sidebar-layout"><main><p>Text</p><span class="social-security">Rates</span><p class="ad">Buy</p></main><div class="related"><article>Card</article></div></div>',
+        '<nav><article>Menu card</article></nav><article class="widget">Text</article>',
+    ]
+    rows = spark.createDataFrame([(i, f"http://h/{i}", html, "x") for i, html in enumerate(pages)], "page_id long, url string, html string, text string")
+    found = {r.page_id: r.text for r in main_text.main_text(rows).collect()}
+    assert found == {0: "Text\nUp 3%", 1: "Text\nRates", 2: "Text"}
+    assert main_text.main_text(rows.limit(0)).collect() == []
+
+
 def test_copies_and_quotes_are_not_taken_for_a_template(spark):
     page = lambda *lines: "<body>" + "".join(f"<div>{line}</div>" for line in ("Site name", *lines, "All about us"))
     bodies = [("Story 1",), ("Story 1",), ("Story 2", "A quote"), ("Story 3", "A quote"), ("Story 4",), ("Story 4",), ("Story 4",)]
