@@ -57,8 +57,17 @@ SAME_WORDS = [
     ("licenc", "licens"), ("organisation", "organization"), ("favour", "favor"), ("judgement", "judgment"), ("acknowledgement", "acknowledgment"),
     ("version", "v"),
 ]
-# A canonical line that only names the owner of the copyright, such as "copyright2020example" or "c2020example".
-_COPYRIGHT_LINE = r"^(?:copyright|c|©)+(?:\d{4}|by|the)"
+# A canonical line that only names the owner of the copyright, such as "copyright2020example", "copyrightcexample" or
+# "c2020example". After the word, licences themselves go on with those listed here.
+_COPYRIGHT_LINE = (
+    r"^(?:(?:copyright|c|©)+(?:\d{4}|by|the)|copyright(?!able|also|and|are|claim|disclaimer|doctrine|ed|holder|if|interest|is|law|licens|like|line|notice"
+    r"|of|on|or|owner|patent|permission|s|statement|th|to|treat|$))"
+)
+# What people write above the terms: the licence's name, and that all rights are reserved.
+_HEADING = (
+    r"^(?:(?:the)?(?:mit|isc|x11|zlib|(?:new|modified|revised|simplified)?bsd(?:[23]clause)?|[23]clausebsd)(?:neworrevised|simplified)?licens[es]*(?:mit|isc)?)?"
+    r"(?:allrightsreserved)?(?=.)"
+)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -72,6 +81,11 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.split(out, "\n"), lambda line: (line != "") & ~line.rlike(_COPYRIGHT_LINE))
 
 
+def text_digest(lines: Column) -> Column:
+    """The digest of a whole text by its canonical lines; a heading before the terms makes no difference."""
+    return F.md5(F.regexp_replace(F.array_join(lines, ""), _HEADING, ""))
+
+
 def stored_licences() -> list[tuple[str, str]]:
     """The full texts in the folder licence_texts: as they are, without instructions after the terms, and unwrapped."""
     out = []
@@ -87,7 +101,7 @@ def stored_licences() -> list[tuple[str, str]]:
 def known_licences(spark: SparkSession, licences: list[tuple[str, str]] | None = None) -> DataFrame:
     """Licences and the digests of their canonical texts, one row for each pair; by default of all that are known here."""
     table = spark.createDataFrame(licences or [*KNOWN_LICENCES, *stored_licences()], "license string, text string")
-    return table.select("license", F.md5(F.array_join(canonical_lines(F.col("text")), "")).alias("digest")).distinct()
+    return table.select("license", text_digest(canonical_lines(F.col("text"))).alias("digest")).distinct()
 
 
 def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -98,7 +112,7 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     them. Texts that are null or have no letters match nothing. Rows that repeat a doc_id add up.
     """
     lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    whole = F.struct(F.lit(True).alias("whole"), F.md5(F.array_join("lines", "")).alias("digest"))
+    whole = F.struct(F.lit(True).alias("whole"), text_digest(F.col("lines")).alias("digest"))
     each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), F.md5(line).alias("digest")))
     found = lines.select("doc_id", F.inline(F.concat(F.array(whole), each))).join(known, "digest")
     return found.groupBy("doc_id", "license").agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("lines"))
