@@ -79,6 +79,22 @@ def test_all_texts_of_a_crowded_bucket_are_compared(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(30)}
 
 
+def test_columns_may_have_any_name_and_few_tables_are_left(spark, tmp_path):
+    rng = random.Random(4)
+    line = " ".join(words(rng, 12))
+    rows = [(i, f"{' '.join(words(rng, 60))}\n{line}", "x", i, "y", "z") for i in range(3)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, removed string, `_id` long, node string, row string")
+    spark.conf.set("spark.tillbook.output.dir", str(tmp_path))
+    try:
+        shorter = lines.drop_repeated_lines(docs).collect()
+        assert sorted(r.text.count("\n") for r in shorter) == [0, 0, 1, 1] and {(r.removed, r.node, r.row) for r in shorter} == {("x", "y", "z")}
+        kept = near_duplicates.drop_near_duplicates(docs).collect()
+        assert sorted(map(tuple, kept)) == sorted(rows)
+    finally:
+        spark.conf.unset("spark.tillbook.output.dir")
+    assert len(list(tmp_path.glob("tillbook/*/run-*"))) <= 14  # the tables that the results are read from
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert near_duplicates.near_duplicates(empty).count() == 0
@@ -208,6 +224,18 @@ def test_licences_in_other_spellings(spark):
     assert found == {(1, "MIT", True, 0), (2, "MIT", False, 1), (6, "LicenseRef-all-rights-reserved", True, 1)}
 
 
+def test_licence_files_with_headings_and_owners(spark):
+    mit, bsd = licences.KNOWN_LICENCES[6][1], dict(licences.stored_licences())["BSD-3-Clause"]
+    # Made-up owners; the headings are the usual ones.
+    files = [
+        "MIT License\n\nCopyright (c) 2020 Example\n\n" + mit, "The MIT License (MIT)\nCopyright © Example Ltd.\n" + mit, "Copyright Example and others\n" + mit,
+        "BSD 3-Clause License\n\nCopyright (c) 2021, Example\nAll rights reserved.\n\n" + bsd, 'BSD 3-Clause "New" or "Revised" License\n' + bsd, "MIT License",
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "x") for i, t in enumerate(files)], DOCUMENTS)
+    found = licences.find_licences(docs, licences.known_licences(spark)).where("whole_text").collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "BSD-3-Clause"), (4, "BSD-3-Clause")}
+
+
 def test_full_licence_texts_are_known(spark):
     texts = {name: text for name, text in licences.stored_licences()}
     assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(texts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,24 @@ from tillbook.session import new_run_dir
 
 SLOTS = 1 << 20
 FILE_ROWS = 1 << 20  # edges in a file; small graphs need no more than one
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that this process has saved
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back, which cuts its lineage."""
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `saved` has returned, once nothing is going to read them any more."""
+    for table in tables:
+        spark, path = table.sparkSession, _folders.pop(table)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -64,9 +77,13 @@ def components(edges: DataFrame) -> DataFrame:
     node hangs on its root alone, which takes a number of steps logarithmic in the size of the largest component.
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root")
+    before = None
     while True:
         size, tangled = _tangled(links)
         if not tangled:
             return links.union(links.select(F.col("root").alias("node"), "root").distinct())
         # A step never adds edges, so their number tells how many files are enough.
         links = saved(_star(_star(links, larger=True), larger=False).coalesce(1 + size // FILE_ROWS), "components")
+        if before is not None:
+            discard(before)
+        before = links

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.llm import near_duplicates
-from tillbook.llm.graph import among, components, saved
+from tillbook.llm.graph import among, components, discard, saved
 from tillbook.llm.words import mix, row_blocks
 
 EDITS = 1  # characters, after lower-casing and reducing white space
@@ -231,6 +231,7 @@ def _similar(keyed: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     # An edit changes the parity of two characters at most.
     close = (index.key == probes.key) & (F.col("a") != F.col("b")) & (F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= 2 * edits)
     pairs = saved(index.join(probes, close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "lines")
+    discard(distinct)
     texts = _texts(pairs, lines)
 
     @F.arrow_udf(T.BooleanType())
@@ -238,7 +239,9 @@ def _similar(keyed: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
         return pa.array([within(a, b, edits) for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.bool_())
 
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("plain").alias("left")), "a").join(texts.select(F.col("line").alias("b"), F.col("plain").alias("right")), "b")
-    return both.where(near("left", "right")).select("a", "b")
+    found = saved(both.where(near("left", "right")).select("a", "b"), "lines")
+    discard(pairs, texts)
+    return found
 
 
 def _alike(keyed: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -261,13 +264,14 @@ def _alike(keyed: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     hubs = distinct.select("n", "line", "by_word", "own", F.explode("own").alias("key")).groupBy("key").agg(hub, F.count("*").alias("members"))
     hubs = hubs.where("members > 1").select("key", "hub.*")
     near = _verified(index.join(hubs, "key").where((F.col("a") != F.col("b")) & few), lines, edits)
-    near = saved(near, "lines")
     roots = components(near.select("a", "b")).withColumnRenamed("node", "line")
     rooted = distinct.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
     left, right = side(rooted, "a", F.col("own")), side(rooted, "b", F.concat("own", "others"))
     apart = (F.col("root_a") != F.col("root_b")) | (F.bit_count(F.col("by_char_a").bitwiseXOR(F.col("by_char_b"))) <= 2 * edits)
     rest = _verified(left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & few & apart), lines, edits)
-    return near.union(rest).distinct()
+    found = saved(near.union(rest).distinct(), "lines")
+    discard(distinct, near, rest)
+    return found
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -284,7 +288,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
         return pa.array(out, pa.int32())
 
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("plain").alias("left")), "a").join(texts.select(F.col("line").alias("b"), F.col("plain").alias("right")), "b")
-    return both.select("a", "b", level("left", "right").alias("level")).where("level > 0").select("a", "b", (F.col("level") > 1).alias("close"))
+    found = both.select("a", "b", level("left", "right").alias("level")).where("level > 0").select("a", "b", (F.col("level") > 1).alias("close"))
+    found = saved(found, "lines")
+    discard(pairs, texts)
+    return found
 
 
 def _texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -312,15 +319,17 @@ def _grouped(documents: DataFrame, edits: int) -> DataFrame:
     short = (blanks < (LEAST_WORDS << 2 * edits - 1) + 2 * edits) | (blanks < (LEAST_WORDS << 3 * edits - 1) + 3 * edits) & F.col("plain").rlike("[\u3040-\u9fff]")
     keyed = occurrences.withColumn("by_words", word_keys("plain")).withColumn("probe", _probe_keys(edits)(F.when(short, F.col("plain")).otherwise("")))
     slim = saved(keyed.select("*", "probe.*", "by_words.*").drop("plain", "probe", "by_words"), "lines")
-    links = _similar(slim, occurrences, edits).withColumn("close", F.lit(True)).union(_alike(slim, occurrences, edits))
-    links = saved(links.distinct(), "lines")
+    by_char, by_word = _similar(slim, occurrences, edits), _alike(slim, occurrences, edits)
+    links = saved(by_char.withColumn("close", F.lit(True)).union(by_word).distinct(), "lines")
     degrees = links.where("close").select("a", "b").distinct().select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("links"))
-    slim = slim.select("doc_id", "node", "line_no", "chars", "line")
+    keyed, slim = slim, saved(slim.select("doc_id", "node", "line_no", "chars", "line"), "lines")
+    discard(by_char, by_word, keyed)
     firsts = slim.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
     rooted = firsts.join(components(links.select("a", "b").distinct()).withColumnRenamed("node", "line"), "line", "left").join(degrees, "line", "left")
     rooted = saved(rooted.select("line", F.coalesce("root", "line").alias("root"), "first", "n", F.coalesce("links", F.lit(0)).alias("links")), "lines")
     # Only classes of several lines need a look at each other; the rest are their own class.
     classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("class_lines"))
+    discard(links)
     info = rooted.select("line", "root", "links").join(classes, "root")
     found = slim.join(info, "line")
     return found.select("doc_id", "node", "line_no", "chars", F.col("first.doc_id").alias("class_doc_id"), F.col("first.line_no").alias("class_line_no"), "class_lines", "links")
@@ -359,7 +368,9 @@ def drop_repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     marked = marked.groupBy("doc_id", "node").agg(F.collect_set("line_no").alias("removed"), F.sum("chars").alias("gone"))
     chosen = marked.join(sizes, ["doc_id", "node"]).where("gone < total").select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"), "removed")
     node = F.xxhash64(F.coalesce("text", F.lit("")))
-    joined = documents.join(chosen, (documents.doc_id == F.col("_id")) & (node == F.col("_node")), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("removed", number)), "\n")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text")
-    return joined.select(*[text if c == "text" else documents[c] for c in documents.columns])
+    # The document's own columns stay in a struct, so that their names can't clash with those used here.
+    rows = documents.select("doc_id", node.alias("node"), F.struct("*").alias("row"))
+    joined = rows.join(chosen, (rows.doc_id == chosen._id) & (rows.node == chosen._node), "left").select("row", "removed")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, number: ~F.array_contains("removed", number)), "\n")
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept).alias("text")
+    return joined.select(*[text if c == "text" else F.col(f"row.`{c}`") for c in documents.columns])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.llm.graph import among, components, saved
+from tillbook.llm.graph import among, components, discard, saved
 from tillbook.llm.words import mix, row_blocks, shingle_hashes, word_hashes
 
 BANDS, ROWS = 21, 6  # texts of similarity 0.8 share a bucket with probability 0.998, of 0.5 with 0.28
@@ -144,7 +144,9 @@ def _still_apart(texts: DataFrame, roots: DataFrame, sets: DataFrame, threshold:
     right = dealt.select("bucket", every.alias("i"), F.col("own").alias("j"), F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
     alike = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
     pairs = left.join(right, ["bucket", "i", "j"]).where((F.col("root_a") < F.col("root_b")) & alike)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-duplicates")
+    discard(members)
+    return found
 
 
 def shingle_sets(documents: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -154,7 +156,9 @@ def shingle_sets(documents: DataFrame, texts: DataFrame, pairs: DataFrame) -> Da
     copy = F.xxhash64("node", "doc_id").alias("copy")
     needed = saved(texts.select("node", copy).join(needed, "node", "left_semi").select("copy"), "near-duplicates")
     found = among(documents.select("doc_id", _node().alias("node"), "text").select("node", copy, "text"), needed, "copy")
-    return saved(found.dropDuplicates(["node"]).select("node", shingle_set("text").alias("set")), "near-duplicates")
+    sets = saved(found.dropDuplicates(["node"]).select("node", shingle_set("text").alias("set")), "near-duplicates")
+    discard(needed)
+    return sets
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -180,8 +184,10 @@ def _classes(documents: DataFrame, threshold: float) -> DataFrame:
     pairs = saved(_candidates(texts), "near-duplicates")
     sets = shingle_sets(documents, texts, pairs)
     links = saved(similar(pairs, sets, threshold), "near-duplicates")
-    apart = saved(_still_apart(texts, components(links), sets, threshold).join(pairs, ["a", "b"], "left_anti"), "near-duplicates")
-    links = saved(links.union(similar(apart, sets, threshold)), "near-duplicates")
+    apart = _still_apart(texts, components(links), sets, threshold)
+    found = similar(apart.join(pairs, ["a", "b"], "left_anti"), sets, threshold)
+    first, links = links, saved(links.union(found), "near-duplicates")
+    discard(pairs, sets, apart, first)
     grouped = texts.select("node", "doc_id").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
     keepers = grouped.groupBy("root").agg(first).select("root", F.col("first.doc_id").alias("class_id"), F.col("first.node").alias("keeper"))
@@ -204,7 +210,8 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) ->
 
     Rows that repeat both the id and the text of another count as one.
     """
-    kept = _classes(documents, threshold).where("node = keeper").select(F.col("node").alias("kept_node"), F.col("doc_id").alias("kept_id"))
-    same = (_node() == F.col("kept_node")) & documents.doc_id.eqNullSafe(F.col("kept_id"))
-    found = documents.join(kept, same).dropDuplicates(["kept_node"])
-    return found.select(*[documents[c] for c in documents.columns])
+    kept = _classes(documents, threshold).where("node = keeper").select("node", "doc_id")
+    # The document's own columns stay in a struct, so that their names can't clash with those used here.
+    rows = documents.select(_node().alias("node"), "doc_id", F.struct("*").alias("row"))
+    same = (rows.node == kept.node) & rows.doc_id.eqNullSafe(kept.doc_id)
+    return rows.join(kept, same, "left_semi").dropDuplicates(["node"]).select("row.*")
