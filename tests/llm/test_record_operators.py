@@ -23,7 +23,7 @@ def tokenizer() -> str:
 
 def test_cached_tokens_are_the_tokenizer_s_own(tokenizer):
     own = WordTokenizer(tokenizer)
-    odd = ["it's **'still' x''s 12_3 don’t é ́b ½a² a\x1cb <|endoftext|> hi", "ΑΣ Σ’s ǅ İi 中文字 テスト", "'", "''re we''ll_'s", "", " \n", "é'S 'LL", "👍🏽'll"]
+    odd = ["it's **'still' x''s 12_3 don’t é ́b ½a² a\x1cb <|endoftext|> hi", "ΑΣ Σ’s ǅ İi 中文字 テスト", "'", "''re we''ll_'s", "", " \n", "é'S 'LL", "👍🏽'll", "Ʋª ÀÞ×÷ß ²¼ Ǆ", "".join(map(chr, range(0xA0, 0x250)))]
     for text in odd * 2:
         assert own.encode(text).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -20,6 +20,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task pe
 
 _END = "\x01"  # stands for the end of a word
 _BLOCK = re.compile(r"(?s).{1,1000000}\S*")  # text encoded at a time, up to the end of a word
+_BEYOND_LATIN = re.compile("[^\x00-\u024f]")
 _ODD = re.compile(f"[{_END}\x1c-\x1fΣ]")  # white space for Python only; and a letter with two small forms
 
 
@@ -50,7 +51,11 @@ class WordTokenizer:
                 ranks[bytes(letters[c] for c in word) + (_END.encode() if word != token else b"")] = rank
         pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern)
-        self.ascii_words = re.compile("[a-z]+|" + pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))  # twice as fast
+        # The same for texts of few kinds of letters, which is twice as fast.
+        self.ascii_words, self.latin_words = (
+            re.compile(f"[{letters}]+|" + pattern.replace(r"\p{L}", letters).replace(r"\p{N}", digits))
+            for letters, digits in (("a-z", "0-9"), ("a-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼-¾"))
+        )
         self.merged = tiktoken.Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
@@ -59,8 +64,9 @@ class WordTokenizer:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         found = [np.zeros(0, np.uint32)]
         for block in _BLOCK.findall(text):
-            pattern = self.ascii_words if block.isascii() else self.words
-            words = pattern.findall(unicodedata.normalize("NFC", block).lower())
+            plain = unicodedata.normalize("NFC", block).lower()
+            pattern = self.ascii_words if plain.isascii() else self.words if _BEYOND_LATIN.search(plain) else self.latin_words
+            words = pattern.findall(plain)
             found.append(np.frombuffer(array("I", self.merged.encode_ordinary(_END.join([*words, ""]))), np.uint32))
         return np.concatenate(found)
 
