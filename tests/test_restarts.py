@@ -105,6 +105,18 @@ def test_statement_stream_does_not_depend_on_arrival_order(spark, small_dir, tmp
     assert _rows(streamed) == _rows(load_statements(spark, cells, stores, income, str(tmp_path / "batch")))
 
 
+def test_a_workbook_that_arrives_again_can_give_a_key_back(spark, small_dir, tmp_path):
+    cells, stores, income = (read_table(spark, small_dir, n) for n in ("statement_cells", "store_map", "income_statement"))
+    landing, target = str(tmp_path / "cells"), str(tmp_path / "stream")
+    # Body rows arrive before the header rows, so that the first load reads less, or other accounts, than the last.
+    parts = ["row_idx > 12 or row_idx < 6", "row_idx between 6 and 9", "row_idx between 10 and 12"]
+    for number, part in enumerate(parts):
+        cells.where(part).coalesce(1).write.parquet(f"{landing}/part={number}")
+        streamed = stream_statement_load(spark, f"{landing}/*", stores, income, target, 1)
+    assert _rows(streamed) == _rows(load_statements(spark, cells, stores, income, str(tmp_path / "batch")))
+    assert _rows(stream_statement_load(spark, f"{landing}/*", stores, income, target, 1)) == _rows(streamed)
+
+
 def test_landing_reader_takes_wide_files_odd_names_and_skips_oversized_ones(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()

@@ -7,8 +7,9 @@ drained, the batch rules run over what has arrived:
 * the ledger import takes every file that got lines since it was last imported,
   with all its lines.  A file that grows after its import is imported again and
   its new rows take the place of the old ones;
-* the statement load takes all workbooks together, because the first workbook by
-  name wins a key, whenever it arrives.
+* the statement load takes the workbooks that got cells since the last load. The
+  first workbook by name wins a key, whenever it arrives, so the winner of each key
+  is stored and can be replaced.
 
 A marker is written last and names the run whose rows count.  A stop before the
 marker leads to the same load again under a new run, and a checkpoint folder under
@@ -23,8 +24,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.statements import STATEMENT_KEY, new_statement_rows, statement_facts, statement_rejects
 from tillbook.plans.ledger_import import APPENDED_LEDGER_DDL, DECISIONS_DDL, RUN_LOG_DDL, import_ledger_files
-from tillbook.plans.statements import LOADED_DDL, load_statements
 from tillbook.sources.tables import read_runs, read_table, table_path
 
 LINES_DDL = "file_id BIGINT, line_no INT, fields ARRAY<STRING>"
@@ -115,6 +116,39 @@ def stream_ledger_import(
     )
 
 
+FACTS_DDL = (
+    "source_file STRING, row_idx INT, pc_number STRING, statement_date DATE, category STRING, account STRING, amount DECIMAL(18,2), is_subtotal BOOLEAN"
+)
+
+
+def streamed_statements(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The rows that :func:`stream_statement_load` has added so far: of each key, the fact that holds it now."""
+    winners = read_runs(spark, f"{target_dir}/winners", f"{FACTS_DDL}, step STRING")
+    newest = winners.groupBy(*STATEMENT_KEY).agg(F.max_by(F.struct("source_file", "category", "amount"), "step").alias("fact"))
+    return newest.where("fact.source_file is not null").select("pc_number", "statement_date", "fact.category", "account", "fact.amount")
+
+
+def _new_winners(facts: DataFrame, books: DataFrame, winners: DataFrame, income: DataFrame, step: str) -> DataFrame:
+    """The fact that holds each key touched by a step's workbooks, or a row without a fact where none does any more.
+
+    A new fact takes a key from the stored winner if its workbook comes first by name.  Only where workbooks arrive again,
+    with more cells, can a winner be gone; then all facts with their keys are looked at.
+    """
+    key = list(STATEMENT_KEY)
+    fresh = books.where(F.col("step") == step).select("source_file").distinct()
+    new = facts.where(F.col("step") == step)
+    if books.where(F.col("step") < step).join(fresh, "source_file", "left_semi").isEmpty():
+        keys = new.select(*key).distinct()
+        held = winners.groupBy(*key).agg(F.max_by(F.struct("source_file", "row_idx", "category", "amount", "is_subtotal"), "step").alias("fact"))
+        held = held.where("fact.source_file is not null").join(keys, key, "left_semi").select(*key, "fact.*")
+        rivals = new.drop("step").unionByName(held)
+    else:
+        keys = facts.join(fresh, "source_file", "left_semi").select(*key).distinct()
+        current = books.groupBy("source_file").agg(F.max("step").alias("step"))
+        rivals = facts.join(current, ["source_file", "step"], "left_semi").join(keys, key, "left_semi").drop("step")
+    return keys.join(new_statement_rows(rivals, income), key, "left").select(*[field.split(" ")[0] for field in FACTS_DDL.split(", ")])
+
+
 def stream_statement_load(
     spark: SparkSession,
     cells_path: str,
@@ -123,23 +157,32 @@ def stream_statement_load(
     target_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Load statement workbooks as their cells arrive; returns every row that the target now adds to ``income``."""
+    """Load statement workbooks as their cells arrive; returns every row that the target now adds to ``income``.
+
+    Only workbooks with new cells are read; what earlier ones gave is kept as facts and as the winner of each key.
+    """
     staged = stage(spark, cells_path, target_dir, CELLS_DDL, max_files_per_trigger)
-    marker_ddl = "last_batch BIGINT, load STRING, step STRING"
-
-    def newest():
-        return read_runs(spark, f"{target_dir}/loaded", marker_ddl).orderBy(F.desc("step")).first()
-
-    done = newest()
-    last_batch = staged.agg(F.max("batch")).first()[0]
-    if last_batch is not None and (done is None or last_batch > done.last_batch):
-        load = f"{target_dir}/loads/{uuid.uuid4().hex[:12]}"
-        load_statements(spark, staged.drop("batch"), store_map, income, load)
-        marker = spark.createDataFrame([(last_batch, load)], "last_batch BIGINT, load STRING")
-        marker.write.mode("overwrite").parquet(f"{target_dir}/loaded/step={int(done.step) + 1 if done else 0:08d}")
-        done = newest()
-    rows = read_runs(spark, f"{done.load if done else target_dir}/income_statement", LOADED_DDL)
-    return rows.select("pc_number", "statement_date", "category", "account", "amount")
+    done = read_runs(spark, f"{target_dir}/loaded", "last_batch BIGINT, step STRING").orderBy(F.desc("step")).first()
+    newest = staged.agg(F.max("batch")).first()[0]
+    if newest is not None and (done is None or newest > done.last_batch):
+        step = f"{int(done.step) + 1 if done else 0:08d}"
+
+        def keep(rows: DataFrame, name: str, ddl: str) -> DataFrame:
+            """Write a table's part of this step, in place of what a stopped attempt left; returns all parts."""
+            rows.write.mode("overwrite").parquet(f"{target_dir}/{name}/step={step}")
+            return read_runs(spark, f"{target_dir}/{name}", f"{ddl}, step STRING").where(F.col("step") <= step)
+
+        arrived = staged.where(F.col("batch") > (done.last_batch if done else -1)).select("source_file", "batch").distinct()
+        books = keep(arrived, "workbooks", "source_file STRING, batch BIGINT")
+        fresh = books.where(F.col("step") == step).select("source_file").distinct()
+        batches = [r.batch for r in books.join(fresh, "source_file", "left_semi").select("batch").distinct().collect()]
+        cells = staged.where(F.col("batch").isin(batches)).join(fresh, "source_file", "left_semi").drop("batch")
+        facts = keep(statement_facts(cells, store_map), "facts", FACTS_DDL)
+        keep(statement_rejects(cells, store_map, facts.where(F.col("step") == step)), "rejects", "source_file STRING, reason STRING")
+        winners = read_runs(spark, f"{target_dir}/winners", f"{FACTS_DDL}, step STRING").where(F.col("step") < step)
+        keep(_new_winners(facts, books, winners, income, step), "winners", FACTS_DDL)
+        spark.createDataFrame([(newest,)], "last_batch BIGINT").write.mode("overwrite").parquet(f"{target_dir}/loaded/step={step}")
+    return streamed_statements(spark, target_dir)
 
 
 def landing_glob(data_dir: str, name: str) -> str:
