@@ -283,3 +283,23 @@ def test_load_report_counts_first_and_second_load(spark, small_dir, tmp_path):
         report = ops.load_report(facts, inserted).collect()
         assert sum(r.facts for r in report) == facts.count() and all(r.facts == r.inserted + r.skipped for r in report)
         assert sum(r.inserted for r in report) == (inserted.count() if expected is None else expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restatements_match_brute_force(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    facts = sorted(((r.source_file, r.row_idx, r.statement_date, r.pc_number, r.account, r.amount) for r in statements.statement_facts(spark, data_dir).collect()))
+    stored, taken_from = {}, {}
+    for r in read_table(spark, data_dir, "income_statement").collect():
+        stored.setdefault((r.pc_number, r.statement_date, r.account), set()).add(r.amount)
+    for file, _, date, store, account, amount in facts:
+        if (store, date, account) not in stored:
+            stored[store, date, account], taken_from[store, date, account] = {amount}, file
+    want = set()
+    for file, row, date, store, account, amount in facts:
+        amounts = stored[store, date, account]
+        if amount not in amounts:
+            kept = next(iter(amounts)) if len(amounts) == 1 else None
+            want.add((file, row, date, store, account, amount, kept, None if kept is None else amount - kept, taken_from.get((store, date, account))))
+    got = [tuple(r) for r in statements.statement_restatements(spark, data_dir).collect()]
+    assert set(got) == want and len(got) == len(want)

@@ -206,6 +206,25 @@ def new_statement_rows(facts: DataFrame, existing: DataFrame) -> DataFrame:
     return firsts.join(present, key, "left_anti")
 
 
+def restatements(facts: DataFrame, income: DataFrame) -> DataFrame:
+    """Facts that contradict what a load of them keeps: those whose amount no stored row with their key has.
+
+    ``income`` is the table before the load.  stored_amount is the amount under the key, NULL if there are several, and
+    stored_from the workbook that the load took it from, NULL if the key was there before.
+    """
+    key = list(STATEMENT_KEY)
+    added = new_statement_rows(facts, income).select(*key, "amount", F.col("source_file").alias("stored_from"))
+    table = income.select(*key, "amount", F.lit(None).cast("string").alias("stored_from")).unionByName(added)
+    amounts = table.groupBy(*key).agg(F.min("amount").alias("_least"), F.max("amount").alias("_most"), F.max("stored_from").alias("stored_from"))
+    stored = F.when(F.col("_least") == F.col("_most"), F.col("_least"))
+    # Copies of a workbook's amount are the usual case, so they go before anything is joined to the amounts.
+    odd = facts.join(table.select(*key, "amount").distinct(), [*key, "amount"], "left_anti").join(amounts, key)
+    return odd.select(
+        "source_file", "row_idx", "statement_date", "pc_number", "account", F.col("amount").alias("workbook_amount"), stored.alias("stored_amount"),
+        (F.col("amount") - stored).cast("decimal(38,2)").alias("difference"), "stored_from",
+    )
+
+
 def statement_summary(
     income: DataFrame, as_of: dt.date | str, like_for_like: bool = True
 ) -> DataFrame:

@@ -189,9 +189,10 @@ def import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with the import's decision: imported, or the first reason it was refused."""
     files, lines, log = _inputs(spark, data_dir)
-    target = new_run_dir(spark, "import_rejects")
-    import_ledger_files(spark, files, lines, log, target)
-    return read_runs(spark, f"{target}/rejects", DECISIONS_DDL).select("file_id", "file_name", "imported", "reason")
+    done = importing.imported_hashes(log)
+    accepted = importing.accept_files(files, done)
+    money = importing.money_decisions(importing.clean_lines(accepted, lines))
+    return importing.file_decisions(files, done, accepted, money).select("file_id", "file_name", "imported", "reason")
 
 
 def cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,11 @@ def statement_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def statement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook amounts that contradict what the load of ``data_dir`` keeps."""
+    return ops.restatements(statement_facts(spark, data_dir), read_table(spark, data_dir, "income_statement"))
+
+
 def statement_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: the facts of one statement load, and how many it inserted and skipped."""
     stores = _stores(spark, data_dir)
