@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_match, data_root, duck_rows
 from tillbook.functions import text
-from tillbook.plans import ledger_import
+from tillbook.plans import ledger_import, ledger_refresh
+from tillbook.sources.tables import read_table
 
 PAIRS = sorted(
     name[: -len("_SQL")].lower()
@@ -338,3 +339,25 @@ def test_typed_cleaning_matches_brute_force(spark, folder):
     found = ledger_import.clean_any_table(spark, data_dir).collect()
     got = {(r.file_id, r.line_no, r.position, r.column_name, r.type, r[f"{r.type}_value"]) for r in found}
     assert got == want and len(found) == len(want) and want
+
+
+def test_refresh_matches_brute_force_and_settles(spark, sf_dir, tmp_path):
+    columns = "date, amount, category, subcategory, description, store_location, payment_method"
+    _, stored = duck_rows(sf_dir, f"SELECT {columns} FROM ledger_entries")
+    imported = [tuple(row[1:]) for row in brute_force_import(sf_dir)]
+    after = set(stored) | set(imported)
+    want = {}
+    for place, rows in enumerate((stored, imported, after)):
+        for row in rows:
+            month = want.setdefault(row[0].strftime("%Y-%m"), [0, 0, 0, 0, 0])
+            month[place] += 1
+            if place != 1:
+                month[3 if place == 0 else 4] += row[1]
+    got = {r.period: r for r in ledger_refresh.ledger_refresh(spark, sf_dir).collect()}
+    assert {p: [r.rows_before, r.rows_imported, r.rows_after, r.net_income_before, r.net_income_after] for p, r in got.items()} == want
+    assert all(r.rows_removed == r.rows_before + r.rows_imported - r.rows_after for r in got.values())
+
+    ledger, files, lines, log = (read_table(spark, sf_dir, t) for t in ("ledger_entries", "import_files", "ledger_lines", "import_log"))
+    first, _ = ledger_refresh.refresh_ledger(spark, ledger, files, lines, log, str(tmp_path))
+    second, _ = ledger_refresh.refresh_ledger(spark, first, files, lines, log, str(tmp_path))
+    assert first.count() == second.count() == len(after)
