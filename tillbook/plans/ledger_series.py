@@ -102,7 +102,8 @@ def transaction_moving_stats(spark: SparkSession, data_dir: str, block_rows: int
     """Trailing means, deviations and volatility over the single transactions of the whole ledger, by date and id."""
     rows = ledger(spark, data_dir).select("id", "date", "amount")
     target = new_run_dir(spark, "transaction_moving_stats")
-    long_series.in_blocks(rows, ["date", "id"], 1 + rows.count() // block_rows).write.parquet(f"{target}/blocks")
+    blocks = max(spark.sparkContext.defaultParallelism, 1 + rows.count() // block_rows)
+    long_series.in_blocks(rows, ["date", "id"], blocks).write.parquet(f"{target}/blocks")
     rolled = long_series.moving_stats(spark.read.parquet(f"{target}/blocks"), ["date", "id"], "amount")
     rolled.write.parquet(f"{target}/windows")
     return long_series.with_running_mean(spark.read.parquet(f"{target}/windows"))
