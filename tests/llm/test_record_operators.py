@@ -103,6 +103,19 @@ def test_copies_and_quotes_are_not_taken_for_a_template(spark):
     assert found == {i: "\n".join(lines) for i, lines in enumerate(bodies)} | dict.fromkeys((10, 11), "Site name\nSame\nAll about us")
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    page = "<body><div>Site name</div><main>{}</main><div>Only {}</div><div>All about us</div>"
+    mains = ["<p>Story 0</p><p>Follow us</p>", "<p>Story 1</p><p>Follow us</p>", "", "<p>Follow us</p><p>Story 3</p>"]
+    pages = [(i, f"http://h/{i}", page.format(main, i)) for i, main in enumerate(mains)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: (r.text, r.shared_blocks) for r in main_text.main_text(rows).collect()}
+    # Page 2 has an empty main element: its text is what the site's other pages don't have.
+    assert found.pop(2) == ("Only 2", 0)
+    assert {i: text for i, (text, _) in found.items()} == {0: "Story 0\nFollow us", 1: "Story 1\nFollow us", 3: "Follow us\nStory 3"}
+    three = spark.createDataFrame([pages[i] for i in (0, 1, 3)], rows.schema).coalesce(1)
+    assert {r.page_id: r.shared_blocks for r in main_text.main_text(three).collect()} == {0: 1, 1: 1, 3: 1}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(300):
