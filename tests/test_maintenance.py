@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_match, duck_rows
 from tillbook.plans import maintenance
@@ -52,9 +53,16 @@ def test_export_round_trip_is_exact(spark, tmp_path, fmt):
     assert got == want
 
 
-def test_delete_and_update_report_counts(spark, sf_dir, tmp_path):
-    from pyspark.sql import functions as F
+def test_csv_export_is_cut_into_small_files(spark, tmp_path):
+    # One task reads a whole file, so its size must not grow with the table.
+    df = spark.range(1050).select("id", F.concat(F.lit("line\nbreak "), "id").alias("text")).coalesce(1)
+    sinks.export_csv(df, str(tmp_path / "csv"), file_rows=100)
+    back = sinks.read_csv_export(spark, str(tmp_path / "csv"), df.schema)
+    assert {r["n"] for r in back.groupBy("_metadata.file_path").agg(F.count("*").alias("n")).collect()} == {100, 50}
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
 
+def test_delete_and_update_report_counts(spark, sf_dir, tmp_path):
     from tillbook.sources.tables import ledger
 
     src = ledger(spark, sf_dir)

@@ -35,16 +35,20 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Rows in one file of a text export.  A CSV file whose values hold line breaks is read by a single task, and so is a
+# compressed file, so files have to stay small however large the table is.
+EXPORT_FILE_ROWS = 250_000
+
 # The writer puts NULL as an unquoted empty field and '' as a quoted "".  On
 # read, an unquoted empty field is NULL by itself; the null token is moved to a
 # control-character text that never occurs, so a quoted "" stays ''.
 _CSV_READ_NULL_TOKEN = "\u0001null"
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row; quoted text keeps commas, quotes, tabs and line breaks, and an
-    empty string stays distinct from NULL."""
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, file_rows: int = EXPORT_FILE_ROWS) -> None:
+    """CSV files of up to ``file_rows`` rows with a header row; quoted text keeps commas, quotes,
+    tabs and line breaks, and an empty string stays distinct from NULL."""
+    df.write.mode("errorifexists").options(**_CSV_OPTIONS, maxRecordsPerFile=file_rows).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
