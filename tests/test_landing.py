@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_match, data_root, duck_rows
 from tillbook.functions import text
+from tillbook.operators import cleaning
 from tillbook.plans import ledger_import, ledger_refresh
 from tillbook.sources.tables import read_table
 
@@ -361,3 +362,11 @@ def test_refresh_matches_brute_force_and_settles(spark, sf_dir, tmp_path):
     first, _ = ledger_refresh.refresh_ledger(spark, ledger, files, lines, log, str(tmp_path))
     second, _ = ledger_refresh.refresh_ledger(spark, first, files, lines, log, str(tmp_path))
     assert first.count() == second.count() == len(after)
+
+
+def test_copies_of_lines_are_found_without_sorting_the_input_as_it_lies(spark):
+    rows = [(i % 3, i % 10, [str(i % 3), str(i % 10)]) for i in range(60)]
+    unique = cleaning.unique_lines(spark.createDataFrame(rows, "file_id long, line_no int, fields array<string>").coalesce(1))
+    plan = unique._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange") :]
+    assert sorted((r["file_id"], r["line_no"]) for r in unique.collect()) == [(f, n) for f in range(3) for n in range(10)]

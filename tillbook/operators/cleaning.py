@@ -60,8 +60,11 @@ def manifest(files: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no): rows stored twice are copies."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    """One row per (file_id, line_no): rows stored twice are copies.
+
+    The lines are dealt out first, since looking for copies sorts whole lines, and a small compressed file can hold very many.
+    """
+    return lines.repartition("file_id", "line_no").dropDuplicates(["file_id", "line_no"])
 
 
 def file_profile(files: DataFrame, lines: DataFrame) -> DataFrame:
