@@ -124,6 +124,16 @@ def test_moving_average_signal_matches_moving_stats(spark, sf_dir):
                 assert r["ma_trend"] == want
 
 
+def test_row_windows_are_not_stored(spark, small_dir, tmp_path):
+    # The windows take several times the disk of the rows themselves.
+    spark.conf.set("spark.tillbook.output.dir", str(tmp_path))
+    try:
+        ledger_series.transaction_moving_stats(spark, small_dir).count()
+    finally:
+        spark.conf.unset("spark.tillbook.output.dir")
+    assert [p.name for p in tmp_path.glob("tillbook/transaction_moving_stats/*/*")] == ["blocks"]
+
+
 @pytest.mark.parametrize("block_rows", [40, 700])
 def test_row_windows_do_not_depend_on_blocks(spark, small_dir, block_rows):
     # Blocks of 40 rows are shorter than the longest window, so that one borrows from several.
