@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import gzip
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,15 @@ def test_csv_export_is_cut_into_small_files(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_json_export_is_compressed_in_small_files(spark, tmp_path):
+    df = spark.range(1050).select("id", F.concat(F.lit("line\nbreak "), "id").alias("text")).coalesce(1)
+    sinks.export_json(df, str(tmp_path / "json"), file_rows=100)
+    files = sorted((tmp_path / "json").glob("part-*"))
+    counts = [len(gzip.decompress(f.read_bytes()).splitlines()) for f in files]
+    assert sorted(counts) == [50] + [100] * 10
+    assert sorted(map(tuple, sinks.read_json_export(spark, str(tmp_path / "json"), df.schema).collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_delete_and_update_report_counts(spark, sf_dir, tmp_path):
     from tillbook.sources.tables import ledger
 

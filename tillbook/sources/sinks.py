@@ -92,9 +92,12 @@ def read_named_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return rows.select("file_id", name.alias("csv_name"), *[c for c in rows.columns if c != "file_id"])
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    """JSON Lines: one object per row, ISO timestamps, decimals written exactly."""
-    df.write.mode("errorifexists").option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT).json(path)
+def export_json(df: DataFrame, path: str, file_rows: int = EXPORT_FILE_ROWS) -> None:
+    """JSON Lines: one object per row, ISO timestamps, decimals written exactly.
+
+    Every row repeats the column names, so the files are compressed with gzip; each has up to ``file_rows`` rows."""
+    options = {"timestampNTZFormat": TIMESTAMP_TEXT_FORMAT, "compression": "gzip", "maxRecordsPerFile": file_rows}
+    df.write.mode("errorifexists").options(**options).json(path)
 
 
 def read_json_export(spark: SparkSession, path: str, schema) -> DataFrame:
