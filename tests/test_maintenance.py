@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_match, duck_rows
+from tillbook.operators.frames import remove_duplicates
 from tillbook.plans import maintenance
 from tillbook.sources import sinks
 from tillbook.sources.tables import LEDGER_SCHEMA_DDL
@@ -72,6 +73,15 @@ def test_json_export_is_compressed_in_small_files(spark, tmp_path):
     assert sorted(map(tuple, sinks.read_json_export(spark, str(tmp_path / "json"), df.schema).collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_repeats_are_removed_without_sorting_the_input_as_it_lies(spark, tmp_path):
+    rows = [(i, f"t{i % 7}", None if i % 2 else "x") for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, a string, b string").coalesce(1)
+    plan = remove_duplicates(df, ["a", "b"], ["id"], 100)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange") :]
+    result = sinks.drop_repeats(df, ["a", "b"], ["id"], str(tmp_path / "kept"))
+    assert sorted(r["id"] for r in result.table.collect()) == list(range(14)) and result.changed_rows == 86
+
+
 def test_delete_and_update_report_counts(spark, sf_dir, tmp_path):
     from tillbook.sources.tables import ledger
 

@@ -41,12 +41,18 @@ def clean_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def remove_duplicates(df: DataFrame, subset: Sequence[str] | None = None, order_by: Sequence[str] | None = None) -> DataFrame:
+# Rows that one task sorts to find repeats among them.
+REPEAT_TASK_ROWS = 500_000
+
+
+def remove_duplicates(df: DataFrame, subset: Sequence[str] | None = None, order_by: Sequence[str] | None = None, rows: int | None = None) -> DataFrame:
     """Keep one row per duplicate group; NULLs compare equal.
 
     Without ``subset`` whole rows are compared.  With ``subset`` the row kept
     is the first by ``order_by`` (required, so the choice never depends on
-    file order), picked by a grouped ``min_by`` that is combined map-side.
+    file order), picked by a grouped ``min_by``.  That sorts whole rows, so they
+    are first dealt out by ``subset``: into tasks of about REPEAT_TASK_ROWS if
+    ``rows``, the size of ``df``, is given, else into the session's number.
     """
     if not subset:
         return df.dropDuplicates()
@@ -56,7 +62,8 @@ def remove_duplicates(df: DataFrame, subset: Sequence[str] | None = None, order_
     if not rest:
         return df.dropDuplicates(list(subset))
     first = F.min_by(F.struct(*rest), F.struct(*order_by)).alias("_first")
-    return df.groupBy(*subset).agg(first).select(*subset, "_first.*").select(*df.columns)
+    tasks = [] if rows is None else [max(df.sparkSession.sparkContext.defaultParallelism, 1 + rows // REPEAT_TASK_ROWS)]
+    return df.repartition(*tasks, *subset).groupBy(*subset).agg(first).select(*subset, "_first.*").select(*df.columns)
 
 
 def _numeric_columns(df: DataFrame) -> list[str]:

@@ -139,11 +139,10 @@ def update_rows(df: DataFrame, predicate: Column, assignments: Mapping[str, Colu
 
 def drop_repeats(df: DataFrame, same: Sequence[str], order_by: Sequence[str], path: str) -> Rewrite:
     """Write ``df`` with the first row only, by ``order_by``, of those that are equal in the columns ``same``."""
-    obs = Observation("repeats")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    remove_duplicates(counted, same, order_by).write.mode("errorifexists").parquet(path)
+    rows = df.count()
+    remove_duplicates(df, same, order_by, rows).write.mode("errorifexists").parquet(path)
     kept = df.sparkSession.read.parquet(path)
-    return Rewrite(kept, int(obs.get["rows"]) - kept.count())
+    return Rewrite(kept, rows - kept.count())
 
 
 def snapshot(df: DataFrame, path: str, name: str) -> DataFrame:
