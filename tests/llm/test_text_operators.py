@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -280,3 +281,17 @@ def test_components_of_chains_stars_and_cycles(spark):
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(101), 0), **dict.fromkeys([*range(200, 240), 299], 200), **dict.fromkeys((300, 301, 302), 300), 400: 400, 401: 400}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_counting_character_runs_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK_CHARS", 1 << 15)
+    rng = random.Random(3)
+    texts = pa.array(["".join(rng.choices("abcdefghijklmnop ", k=20_000)) for _ in range(40)])
+    tracemalloc.start()
+    try:
+        rows, slots, values = toxicity._counted(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(rows) == len(slots) == len(values)
+    assert peak < 32 * len(rows)  # the result itself takes 12 bytes each
