@@ -206,6 +206,14 @@ def test_repeated_lines_and_their_removal(spark):
     assert lines.repeated_lines(docs.limit(0)).count() == lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_like_no_other_are_stored_once(spark, monkeypatch):
+    rng, stored = random.Random(15), []
+    rows = [(i, "\n".join(" ".join(words(rng, n)) for n in (5, 12, 25, 50)), "en", "x") for i in range(20)]
+    save = lines.saved
+    monkeypatch.setattr(lines, "saved", lambda table, name: stored.append(save(table, name).count()) or save(table, name))
+    assert lines.repeated_lines(spark.createDataFrame(rows, DOCUMENTS)).where("class_lines = 1").count() == sum(stored) == 80
+
+
 def test_only_near_duplicates_keep_their_repeated_lines(spark):
     rng = random.Random(12)
     line = lambda n: " ".join(words(rng, n))
