@@ -80,6 +80,19 @@ def test_all_texts_of_a_crowded_bucket_are_compared(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(30)}
 
 
+def test_many_texts_that_are_not_alike_enough_make_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda text: F.array(F.lit(7).cast("long")))
+    compared, similar = [], near_duplicates.similar
+    monkeypatch.setattr(near_duplicates, "similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    rng = random.Random(14)
+    base = words(rng, 100)
+    rows = [(i, " ".join([*base, *(f"own{i}x{n}" for n in range(30))]), "en", "x") for i in range(60)]
+    rows += [(i + 100, f"{rows[i][1]} end", "en", "x") for i in range(20, 25)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {r[0]: r[0] % 100 for r in rows}
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_columns_may_have_any_name_and_few_tables_are_left(spark, tmp_path):
     rng = random.Random(4)
     line = " ".join(words(rng, 12))
