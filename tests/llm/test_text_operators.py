@@ -6,6 +6,7 @@ import random
 import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -316,3 +317,22 @@ def test_counting_character_runs_takes_little_memory(monkeypatch):
         tracemalloc.stop()
     assert len(rows) == len(slots) == len(values)
     assert peak < 32 * len(rows)  # the result itself takes 12 bytes each
+
+
+def test_fitting_holds_only_the_runs_that_tell_texts_apart(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK_CHARS", 1 << 15)
+    rng = random.Random(4)
+    # The same words in every text, and a made-up insult in every fourth.
+    common = words(rng, 6000)
+    texts = pa.array([" ".join(rng.sample(common, len(common))) + " zorkface" * (i % 4 == 0) for i in range(80)])
+    toxic = np.arange(80) % 4 == 0
+    entries = len(toxicity._counted(texts)[0])
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(texts, toxic, steps=20)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    scores = toxicity.raw_scores(texts, model)
+    assert scores[toxic].min() > scores[~toxic].max()
+    assert peak < 12 * entries  # all of them would take 12 bytes each, and more to choose from them
