@@ -228,6 +228,15 @@ def test_lines_like_no_other_are_stored_once(spark, monkeypatch):
     assert lines.repeated_lines(spark.createDataFrame(rows, DOCUMENTS)).where("class_lines = 1").count() == sum(stored) == 80
 
 
+def test_lines_of_repeated_words_are_compared_only_if_about_as_long(spark, monkeypatch):
+    compared, pairs = [], lines._pairs
+    monkeypatch.setattr(lines, "_pairs", lambda met, near: compared.append(pairs(met, near).count()) or pairs(met, near))
+    rows = [(i, " ".join(["word"] * n), "en", "x") for i, n in enumerate([*range(66, 127, 10), 70])]
+    found = {r.doc_id: r.class_doc_id for r in lines.repeated_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert found == {**{i: i for i in range(7)}, 7: 0}
+    assert sum(compared) <= 1
+
+
 def test_only_near_duplicates_keep_their_repeated_lines(spark):
     rng = random.Random(12)
     line = lambda n: " ".join(words(rng, n))
